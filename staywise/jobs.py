@@ -21,6 +21,9 @@ from staywise.sources.sheets import (
     scan_booking_extract as _scan_extract,
 )
 from staywise.sources.storage import new_run_folder
+from staywise.operators.cleaning import TRIM_NULLS_SQL
+from staywise.operators.enrich import MODELLED_CTES_SQL
+from staywise.operators.validation import NIGHTS_SQL, VALIDATED_CTES_SQL
 
 _KEY = ("source_file", "sheet_row")
 
@@ -326,3 +329,247 @@ def load_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     stages = quality.stage_row_counts(raw, load.flagged, load.modelled, load.summary)
     audit = quality.audit_report(load.cleaned, load.property_ids)
     return quality.quality_gates(load.flagged, stages, audit)
+
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above, over the landed tables registered
+# under their names. The tests compare each job with its statement.
+
+_V = f"WITH {VALIDATED_CTES_SQL}"
+_M = f"WITH {MODELLED_CTES_SQL}"
+_BIZ = ", ".join(config.BUSINESS_COLUMNS)
+_MARKERS = ", ".join("'" + m.replace("'", "''") + "'" for m in config.READER_MISSING_MARKERS)
+
+SCAN_BOOKING_EXTRACT_SQL = (
+    "SELECT ROW_NUMBER() OVER (ORDER BY landed_at, source_file, sheet_row) AS row_order, "
+    + ", ".join(f"CASE WHEN {c} IN ({_MARKERS}) THEN NULL ELSE {c} END AS {c}"
+                for c in config.BUSINESS_COLUMNS)
+    + " FROM booking_rows"
+)
+CLEAN_TRIM_NULLS_SQL = f"SELECT source_file, sheet_row, {_BIZ} FROM ({TRIM_NULLS_SQL}) t"
+CLEAN_MIXED_DATES_SQL = f"{_V} SELECT source_file, sheet_row, check_in, check_out, created_at FROM cb"
+CLEAN_MONEY_SQL = f"{_V} SELECT source_file, sheet_row, num_guests, room_rate, revenue FROM cb"
+CLEAN_CURRENCY_SQL = f"{_V} SELECT source_file, sheet_row, currency FROM cb"
+CLEAN_CHANNEL_SQL = f"{_V} SELECT source_file, sheet_row, booking_channel FROM cb"
+CLEAN_BOOKINGS_SQL = f"{_V} SELECT {', '.join(config.CLEAN_BOOKING_COLUMNS)} FROM cb"
+CLEAN_COUNTRY_SQL = f"{_V} SELECT property_id, country FROM cp"
+CLEAN_NUMERIC_SQL = f"{_V} SELECT property_id, room_count FROM cp"
+CLEAN_PROPERTIES_SQL = f"{_V} SELECT property_id, property_name, country, region, room_count FROM cp"
+CLEAN_FX_CODE_SQL = f"{_M} SELECT sheet_row, currency FROM cf"
+CLEAN_FX_SQL = f"{_M} SELECT sheet_row, currency, exchange_rate, rate_date FROM cf"
+
+
+def _rule_sql(hit: str, extra: str = "") -> str:
+    return f"{_V} SELECT source_file, sheet_row, booking_id{extra} FROM vb WHERE h_{hit}"
+
+
+RULE_DUPLICATE_ID_SQL = _rule_sql("duplicate_id")
+RULE_CHECK_IN_NULL_SQL = _rule_sql("check_in_null")
+RULE_CHECK_OUT_NULL_SQL = _rule_sql("check_out_null")
+RULE_DATE_ORDER_SQL = _rule_sql("date_order")
+RULE_MAX_NIGHTS_SQL = _rule_sql("max_nights")
+RULE_REVENUE_NULL_SQL = _rule_sql("revenue_null")
+RULE_REVENUE_NONPOSITIVE_SQL = _rule_sql("revenue_nonpositive")
+RULE_GUESTS_NULL_SQL = _rule_sql("guests_null")
+RULE_MAX_GUESTS_SQL = _rule_sql("max_guests")
+RULE_ORPHAN_PROPERTY_SQL = _rule_sql("orphan_property", ", property_id")
+RULE_UNKNOWN_CURRENCY_SQL = _rule_sql("unknown_currency")
+
+VALIDATE_FIRST_REASON_SQL = f"{_V} SELECT source_file, sheet_row, rejection_reason FROM vb"
+VALIDATE_SPLIT_SQL = (
+    f"{_V} SELECT {', '.join(config.QUARANTINE_COLUMNS)} FROM vb WHERE rejection_reason IS NOT NULL"
+)
+VALIDATE_DEFAULT_CHANNEL_SQL = (
+    f"{_V} SELECT source_file, sheet_row, COALESCE(booking_channel, 'Unknown') AS booking_channel "
+    "FROM vb WHERE rejection_reason IS NULL"
+)
+_RULE_REASONS = [
+    ("duplicate_id", config.REASON_DUPLICATE), ("check_in_null", config.REASON_CHECK_IN),
+    ("check_out_null", config.REASON_CHECK_OUT), ("date_order", config.REASON_DATE_ORDER),
+    ("max_nights", config.reason_max_nights(config.MAX_NIGHTS)),
+    ("revenue_null", config.REASON_REVENUE_NULL),
+    ("revenue_nonpositive", config.REASON_REVENUE_NONPOSITIVE),
+    ("guests_null", config.REASON_GUESTS_NULL),
+    ("max_guests", config.reason_max_guests(config.MAX_GUESTS)),
+    ("orphan_property", config.REASON_ORPHAN), ("unknown_currency", config.REASON_CURRENCY),
+]
+VALIDATE_RULE_HITS_SQL = f"{_V} SELECT reason, hits FROM (" + " UNION ALL ".join(
+    f"SELECT '{text}' AS reason, count(*) FILTER (WHERE h_{name}) AS hits FROM vb"
+    for name, text in _RULE_REASONS
+) + ") t WHERE hits > 0"
+
+VALIDATE_WITH_PROPERTY_LIMITS_SQL = f"""{_V},
+lim AS (
+  SELECT l.property_id, min(l.max_nights) AS max_nights, min(l.max_guests) AS max_guests
+  FROM stay_limits l
+  JOIN (SELECT property_id, max(set_at) AS latest FROM stay_limits GROUP BY property_id) m
+    ON l.property_id = m.property_id AND l.set_at = m.latest
+  GROUP BY l.property_id),
+lv AS (
+  SELECT vb.*, COALESCE(lim.max_nights, 90) AS ln, COALESCE(lim.max_guests, 30) AS lg
+  FROM vb LEFT JOIN lim ON vb.property_id = lim.property_id)
+SELECT source_file, sheet_row, CASE
+  WHEN h_duplicate_id THEN 'Duplicate booking_id – second occurrence removed'
+  WHEN h_check_in_null THEN 'check_in could not be parsed'
+  WHEN h_check_out_null THEN 'check_out could not be parsed'
+  WHEN h_date_order THEN 'check_out on or before check_in'
+  WHEN COALESCE({NIGHTS_SQL} > ln, false) THEN 'Stay length > ' || ln || ' nights (implausible outlier)'
+  WHEN h_revenue_null THEN 'Revenue is missing'
+  WHEN h_revenue_nonpositive THEN 'Revenue is zero or negative'
+  WHEN h_guests_null THEN 'num_guests is missing'
+  WHEN COALESCE(num_guests > lg, false) THEN 'num_guests > ' || lg || ' (implausible)'
+  WHEN h_orphan_property THEN 'property_id not found in properties table'
+  WHEN h_unknown_currency THEN 'Currency unknown or unmappable'
+END AS rejection_reason
+FROM lv
+"""
+
+DERIVE_NUM_NIGHTS_SQL = f"{_V} SELECT source_file, sheet_row, {NIGHTS_SQL} AS num_nights FROM cb"
+_FX_JOIN = """FROM cb LEFT JOIN (
+  SELECT currency AS fx_currency, exchange_rate AS fx_rate_to_zar FROM (
+    SELECT currency, exchange_rate,
+      ROW_NUMBER() OVER (PARTITION BY currency ORDER BY sheet_row DESC) AS rn
+    FROM cf WHERE currency IS NOT NULL) r WHERE rn = 1) fx ON cb.currency = fx.fx_currency"""
+JOIN_FX_RATE_SQL = f"{_M} SELECT source_file, sheet_row, currency, fx_rate_to_zar {_FX_JOIN}"
+DERIVE_REVENUE_ZAR_SQL = (
+    f"{_M} SELECT source_file, sheet_row, revenue, fx_rate_to_zar, "
+    f"round_even(revenue * fx_rate_to_zar * 100, 0) / 100 AS revenue_zar {_FX_JOIN}"
+)
+JOIN_PROPERTIES_SQL = (
+    f"{_V} SELECT cb.source_file, cb.sheet_row, cb.property_id, cp.property_name, cp.country, "
+    "cp.region FROM cb LEFT JOIN cp ON cb.property_id = cp.property_id"
+)
+TRANSFORM_BOOKINGS_SQL = f"{_M} SELECT * FROM mb"
+
+DISTINCT_PROPERTY_IDS_SQL = f"{_V} SELECT DISTINCT property_id FROM cp WHERE property_id IS NOT NULL"
+DISTINCT_CURRENCIES_SQL = (
+    f"{_V} SELECT DISTINCT currency FROM vb WHERE rejection_reason IS NULL ORDER BY currency"
+)
+UNKNOWN_CHANNEL_COUNT_SQL = (
+    f"{_V} SELECT count(*) FILTER (WHERE rejection_reason IS NULL AND booking_channel IS NULL) "
+    "AS unknown_channel_rows FROM vb"
+)
+_REASONS_CTE = """rc AS (
+  SELECT rejection_reason AS issue, n AS count,
+    ROW_NUMBER() OVER (ORDER BY n DESC, landed_at, source_file, sheet_row) AS position
+  FROM (SELECT rejection_reason, landed_at, source_file, sheet_row,
+      ROW_NUMBER() OVER (PARTITION BY rejection_reason ORDER BY landed_at, source_file, sheet_row) AS rn,
+      COUNT(*) OVER (PARTITION BY rejection_reason) AS n
+    FROM vb WHERE rejection_reason IS NOT NULL) q
+  WHERE rn = 1)"""
+REASON_COUNTS_SQL = f"{_V}, {_REASONS_CTE} SELECT issue, count, position FROM rc"
+_SUMMARY_CTE = f"""{_REASONS_CTE},
+summary AS (
+  SELECT 'Total raw rows ingested' AS issue, (SELECT count(*) FROM vb) AS count, '—' AS resolution, 1 AS pos
+  UNION ALL SELECT 'Rows in clean dataset', (SELECT count(*) FROM mb), 'Kept', 2
+  UNION ALL SELECT 'Rows quarantined (total)',
+    (SELECT count(*) FROM vb WHERE rejection_reason IS NOT NULL), 'Quarantined', 3
+  UNION ALL SELECT issue, count, 'Quarantined', position + 3 FROM rc)"""
+DQ_SUMMARY_SQL = f"{_M}, {_SUMMARY_CTE} SELECT issue, count, resolution FROM summary ORDER BY pos"
+SINK_DQ_SUMMARY_CSV_SQL = (
+    f"{_M}, {_SUMMARY_CTE} SELECT CAST(pos AS INTEGER) AS line, issue, count, resolution "
+    "FROM summary ORDER BY pos"
+)
+STAGE_ROW_COUNTS_SQL = f"""{_M}, {_SUMMARY_CTE}
+SELECT 'raw_bookings' AS stage, (SELECT count(*) FROM booking_rows) AS row_count
+UNION ALL SELECT 'raw_properties', (SELECT count(*) FROM property_sheet)
+UNION ALL SELECT 'raw_fx', (SELECT count(*) FROM fx_sheet)
+UNION ALL SELECT 'accepted', (SELECT count(*) FROM vb WHERE rejection_reason IS NULL)
+UNION ALL SELECT 'quarantined', (SELECT count(*) FROM vb WHERE rejection_reason IS NOT NULL)
+UNION ALL SELECT 'modelled', (SELECT count(*) FROM mb)
+UNION ALL SELECT 'dq_summary', (SELECT count(*) FROM summary)
+"""
+
+_AUDIT_CTE = """audit AS (
+  SELECT 'Duplicate booking_id' AS check_name, (SELECT count(*) FROM (
+      SELECT booking_id FROM cb GROUP BY booking_id HAVING count(*) > 1) d) AS issue_count
+  UNION ALL SELECT 'check_out on or before check_in',
+    (SELECT count(*) FROM cb WHERE check_out <= check_in)
+  UNION ALL SELECT 'Orphaned property_id (no match in properties)',
+    (SELECT count(*) FROM cb LEFT JOIN (SELECT DISTINCT property_id FROM cp) p
+       ON cb.property_id = p.property_id WHERE p.property_id IS NULL)
+  UNION ALL SELECT 'Missing or non-positive revenue',
+    (SELECT count(*) FROM cb WHERE revenue IS NULL OR revenue <= 0)
+  UNION ALL SELECT 'Missing num_guests', (SELECT count(*) FROM cb WHERE num_guests IS NULL)
+  UNION ALL SELECT 'num_guests > 30 (implausible)', (SELECT count(*) FROM cb WHERE num_guests > 30)
+  UNION ALL SELECT 'Unknown/unmappable currency',
+    (SELECT count(*) FROM cb WHERE currency IS NULL OR currency NOT IN ('USD', 'EUR', 'GBP', 'ZAR')))"""
+
+
+def _audit_sql(name: str) -> str:
+    return f"{_V}, {_AUDIT_CTE} SELECT check_name, issue_count FROM audit WHERE check_name = '{name}'"
+
+
+AUDIT_DUPLICATE_IDS_SQL = _audit_sql(config.AUDIT_DUPLICATES)
+AUDIT_DATE_ORDER_SQL = _audit_sql(config.AUDIT_DATE_ORDER)
+AUDIT_ORPHANS_SQL = _audit_sql(config.AUDIT_ORPHANS)
+AUDIT_REVENUE_SQL = _audit_sql(config.AUDIT_REVENUE)
+AUDIT_GUESTS_NULL_SQL = _audit_sql(config.AUDIT_GUESTS_NULL)
+AUDIT_GUESTS_MAX_SQL = _audit_sql(config.audit_guests_max_name(config.MAX_GUESTS))
+AUDIT_CURRENCY_SQL = _audit_sql(config.AUDIT_CURRENCY)
+AUDIT_REPORT_SQL = (
+    f"{_V}, {_AUDIT_CTE} SELECT check_name, issue_count FROM audit "
+    "ORDER BY issue_count DESC, check_name"
+)
+LOAD_QUALITY_GATE_SQL = f"""{_V}, {_AUDIT_CTE}
+SELECT 'quarantine_rate' AS gate,
+  (SELECT count(*) FILTER (WHERE rejection_reason IS NOT NULL) / count(*) FROM vb) AS value,
+  0.05::DOUBLE AS "limit",
+  (SELECT count(*) FILTER (WHERE rejection_reason IS NOT NULL) / count(*) FROM vb) <= 0.05 AS passed
+UNION ALL
+SELECT 'audit:' || check_name, issue_count::DOUBLE, 0.0::DOUBLE, issue_count = 0 FROM audit
+"""
+DQ_TESTS_GENERIC_SQL = f"""{_M}
+SELECT 'not_null:booking_id' AS test, count(*) FILTER (WHERE booking_id IS NULL) AS failures FROM mb
+UNION ALL SELECT 'not_null:property_id', count(*) FILTER (WHERE property_id IS NULL) FROM mb
+UNION ALL SELECT 'not_null:check_in', count(*) FILTER (WHERE check_in IS NULL) FROM mb
+UNION ALL SELECT 'not_null:check_out', count(*) FILTER (WHERE check_out IS NULL) FROM mb
+UNION ALL SELECT 'not_null:revenue_zar', count(*) FILTER (WHERE revenue_zar IS NULL) FROM mb
+UNION ALL SELECT 'unique:booking_id', (SELECT count(*) FROM (SELECT booking_id FROM mb
+    WHERE booking_id IS NOT NULL GROUP BY booking_id HAVING count(*) > 1) d)
+UNION ALL SELECT 'accepted_values:booking_channel', count(*) FILTER (WHERE booking_channel IS NULL
+    OR booking_channel NOT IN ('Direct', 'Website', 'OTA', 'Travel Agent', 'Unknown')) FROM mb
+UNION ALL SELECT 'accepted_values:currency', count(*) FILTER (WHERE currency IS NULL
+    OR currency NOT IN ('USD', 'EUR', 'GBP', 'ZAR')) FROM mb
+UNION ALL SELECT 'relationships:property_id', count(*) FILTER (WHERE property_id IS NULL
+    OR property_id NOT IN (SELECT property_id FROM cp WHERE property_id IS NOT NULL)) FROM mb
+"""
+DQ_TESTS_GENERIC_SQL = f"SELECT test, failures, failures = 0 AS passed FROM ({DQ_TESTS_GENERIC_SQL}) t"
+
+_CENTS_SUM = "CAST(SUM(CAST(revenue_zar AS DECIMAL(38,2))) AS DOUBLE)"
+TOP_PROPERTIES_SQL = f"""{_M}
+SELECT property_name, country, {_CENTS_SUM} AS total_revenue_zar, count(booking_id) AS num_bookings
+FROM mb GROUP BY property_name, country
+ORDER BY total_revenue_zar DESC NULLS LAST, property_name ASC NULLS LAST, country ASC NULLS LAST
+LIMIT 5
+"""
+MONTHLY_REVENUE_SQL = f"""{_M}
+SELECT CAST(date_trunc('month', check_in) AS DATE) AS check_in_month,
+  {_CENTS_SUM} AS total_revenue_zar, count(booking_id) AS num_bookings
+FROM mb WHERE year(check_in) = 2025 GROUP BY 1 ORDER BY 1
+"""
+CHANNEL_STATS_SQL = f"""{_M}
+SELECT booking_channel, num_bookings,
+  CASE WHEN n_nights > 0 THEN sign(s_nights) * ((20 * abs(s_nights) + n_nights) // (2 * n_nights)) / 10.0 END
+    AS avg_nights,
+  CASE WHEN n_rev > 0 THEN sign(s_cents) * ((2 * abs(s_cents) + n_rev) // (2 * n_rev)) / 100.0 END
+    AS avg_revenue_zar
+FROM (SELECT booking_channel, count(booking_id) AS num_bookings,
+    CAST(sum(num_nights) AS HUGEINT) AS s_nights, count(num_nights) AS n_nights,
+    sum(CAST(round(revenue_zar * 100) AS HUGEINT)) AS s_cents, count(revenue_zar) AS n_rev
+  FROM mb GROUP BY booking_channel) s
+ORDER BY num_bookings DESC, booking_channel
+"""
+CHANNEL_STATS_SQL = (
+    "SELECT booking_channel, num_bookings, CAST(avg_nights AS DOUBLE) AS avg_nights, "
+    f"CAST(avg_revenue_zar AS DOUBLE) AS avg_revenue_zar FROM ({CHANNEL_STATS_SQL}) c"
+)
+PROPERTY_RANK_IN_COUNTRY_SQL = f"""{_M}
+SELECT country, property_name, total_revenue_zar, num_bookings,
+  RANK() OVER (PARTITION BY country ORDER BY total_revenue_zar DESC NULLS LAST) AS revenue_rank_in_country
+FROM (SELECT property_id, property_name, country, {_CENTS_SUM} AS total_revenue_zar,
+    count(booking_id) AS num_bookings FROM mb GROUP BY property_id, property_name, country) t
+ORDER BY country, revenue_rank_in_country
+"""
+MODELLED_ROWS_SQL = f"{_M} SELECT * FROM mb"

@@ -54,3 +54,96 @@ def clean_fx(fx: DataFrame) -> DataFrame:
         parse_plain_number(strip_whitespace(F.col("exchange_rate"))).alias("exchange_rate"),
         strip_whitespace(F.col("rate_date")).alias("rate_date"),
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the same cleaning over the raw tables, used by
+# the tests as an independent statement of the expected results.
+
+def _sql_text(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+# Unicode white space and the separators U+001C..U+001F, as an RE2 class.
+_SQL_WS = r"[\pZ\t\n\x0b\f\r\x1c-\x1f\x{85}]"
+_SQL_NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+
+
+def _sql_strip(x: str) -> str:
+    return f"regexp_replace({x}, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')"
+
+
+def _sql_number(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match({x}, '{_SQL_NUMBER}') "
+            f"AND isfinite(TRY_CAST({x} AS DOUBLE)) THEN TRY_CAST({x} AS DOUBLE) END")
+
+
+def _sql_money(x: str) -> str:
+    return _sql_number(f"regexp_replace({x}, '[£€$R,{_SQL_WS[1:-1]}]', '', 'g')")
+
+
+def _sql_date(x: str) -> str:
+    return (
+        f"CASE WHEN contains({x}, '/') THEN CASE WHEN regexp_full_match({x}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}') "
+        f"THEN CAST(try_strptime({x}, '%d/%m/%Y') AS TIMESTAMP) END "
+        f"WHEN regexp_full_match({x}, '\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}( \\d{{1,2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?)?') "
+        f"THEN TRY_CAST({x} AS TIMESTAMP) END"
+    )
+
+
+def _sql_trimmed_cells(with_reader_markers: bool) -> str:
+    def cell(c: str) -> str:
+        if with_reader_markers:
+            return f"CASE WHEN {c} IN ({_sql_text(config.READER_MISSING_MARKERS)}) THEN NULL ELSE {c} END"
+        return c
+
+    return (
+        "SELECT source_file, sheet_row, landed_at, "
+        + ", ".join(
+            f"CASE WHEN s_{c} IN ('nan', '<NA>') THEN NULL ELSE s_{c} END AS {c}"
+            for c in config.BUSINESS_COLUMNS
+        )
+        + " FROM (SELECT source_file, sheet_row, landed_at, "
+        + ", ".join(_sql_strip(cell(c)) + f" AS s_{c}" for c in config.BUSINESS_COLUMNS)
+        + " FROM booking_rows) raw_cells"
+    )
+
+
+# Trimming with the text sentinels only, as clean_trim_nulls does.
+TRIM_NULLS_SQL = _sql_trimmed_cells(with_reader_markers=False)
+# Reader markers first, then trimming and sentinels, as clean_bookings does.
+TRIMMED_BOOKINGS_SQL = _sql_trimmed_cells(with_reader_markers=True)
+
+CLEANED_BOOKINGS_SQL = f"""
+SELECT source_file, sheet_row, landed_at, booking_id, property_id,
+  {_sql_date('check_in')} AS check_in,
+  {_sql_date('check_out')} AS check_out,
+  {_sql_money('num_guests')} AS num_guests,
+  {_sql_money('room_rate')} AS room_rate,
+  CASE lower(currency) WHEN 'usd' THEN 'USD' WHEN 'us$' THEN 'USD' WHEN '$' THEN 'USD'
+    WHEN 'eur' THEN 'EUR' WHEN 'euro' THEN 'EUR' WHEN '€' THEN 'EUR'
+    WHEN 'gbp' THEN 'GBP' WHEN '£' THEN 'GBP' WHEN 'zar' THEN 'ZAR' WHEN 'r' THEN 'ZAR' END AS currency,
+  {_sql_money('revenue')} AS revenue,
+  CASE lower(booking_channel) WHEN 'direct' THEN 'Direct' WHEN 'website' THEN 'Website'
+    WHEN 'ota' THEN 'OTA' WHEN 'o.t.a' THEN 'OTA' WHEN 'travel agent' THEN 'Travel Agent'
+    WHEN 'travel  agent' THEN 'Travel Agent' END AS booking_channel,
+  {_sql_date('created_at')} AS created_at,
+  updated_at
+FROM ({TRIMMED_BOOKINGS_SQL}) trimmed
+"""
+
+CLEANED_PROPERTIES_SQL = f"""
+SELECT property_id, property_name,
+  CASE WHEN regexp_full_match(country, 'S\\.{_SQL_WS}*Africa') THEN 'South Africa' ELSE country END AS country,
+  region, {_sql_number('room_count')} AS room_count
+FROM (SELECT {_sql_strip('property_id')} AS property_id, {_sql_strip('property_name')} AS property_name,
+  {_sql_strip('country')} AS country, {_sql_strip('region')} AS region,
+  {_sql_strip('room_count')} AS room_count FROM property_sheet) p
+"""
+
+CLEANED_FX_SQL = f"""
+SELECT sheet_row, upper({_sql_strip('currency')}) AS currency,
+  {_sql_number(_sql_strip('exchange_rate'))} AS exchange_rate,
+  {_sql_strip('rate_date')} AS rate_date
+FROM fx_sheet
+"""

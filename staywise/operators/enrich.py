@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from staywise import config
 from staywise.functions.dates import whole_days_between
 from staywise.functions.money import round_half_even_cents
+from staywise.operators.cleaning import CLEANED_FX_SQL
+from staywise.operators.validation import NIGHTS_SQL, VALIDATED_CTES_SQL
 
 
 def with_num_nights(df: DataFrame) -> DataFrame:
@@ -66,3 +68,32 @@ def transform_bookings(accepted: DataFrame, clean_properties: DataFrame,
     enriched = with_revenue_zar(with_fx_rate(with_num_nights(accepted), clean_fx))
     enriched = with_property_attributes(enriched, clean_properties)
     return enriched.select(*config.MODELLED_COLUMNS)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB): modelled bookings from the validated rows.
+
+LATEST_FX_SQL = """
+SELECT currency, exchange_rate AS rate FROM (
+  SELECT currency, exchange_rate,
+    ROW_NUMBER() OVER (PARTITION BY currency ORDER BY sheet_row DESC) AS rn
+  FROM cf WHERE currency IS NOT NULL) ranked
+WHERE rn = 1
+"""
+
+MODELLED_BOOKINGS_SQL = f"""
+SELECT v.booking_id, v.property_id, p.property_name, p.country, p.region,
+  v.check_in, v.check_out, {NIGHTS_SQL.replace('check_', 'v.check_')} AS num_nights, v.num_guests,
+  COALESCE(v.booking_channel, 'Unknown') AS booking_channel, v.currency, v.room_rate, v.revenue,
+  fx.rate AS fx_rate_to_zar, round_even(v.revenue * fx.rate * 100, 0) / 100 AS revenue_zar,
+  v.created_at
+FROM vb v
+LEFT JOIN ({LATEST_FX_SQL}) fx ON v.currency = fx.currency
+LEFT JOIN cp p ON v.property_id = p.property_id
+WHERE v.rejection_reason IS NULL
+"""
+
+# CTEs cb, cp, vb, cf (cleaned FX) and mb (modelled bookings).
+MODELLED_CTES_SQL = (
+    f"{VALIDATED_CTES_SQL}, cf AS ({CLEANED_FX_SQL}), mb AS ({MODELLED_BOOKINGS_SQL})"
+)

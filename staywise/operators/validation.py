@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from staywise import config
 from staywise.functions.dates import whole_days_between
 from staywise.functions.text import strip_whitespace
+from staywise.operators.cleaning import CLEANED_BOOKINGS_SQL, CLEANED_PROPERTIES_SQL
 from staywise.sources.sheets import ORDER, extract_order
 
 REASON = "rejection_reason"
@@ -221,3 +222,48 @@ def rule_hits(flagged: DataFrame, rules: list[Rule]) -> DataFrame:
         .where(F.col("hits") > 0)
         .select("reason", F.col("hits").cast("long").alias("hits"))
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB): every cleaned row with its rule hits and reason.
+
+NIGHTS_SQL = "CAST(floor((epoch_us(check_out) - epoch_us(check_in)) / 86400000000.0) AS BIGINT)"
+
+_HITS_SQL = f"""
+SELECT cb.*,
+  ROW_NUMBER() OVER (PARTITION BY booking_id ORDER BY landed_at, source_file, sheet_row) > 1 AS h_duplicate_id,
+  check_in IS NULL AS h_check_in_null,
+  check_out IS NULL AS h_check_out_null,
+  COALESCE(check_out <= check_in, false) AS h_date_order,
+  COALESCE({NIGHTS_SQL} > 90, false) AS h_max_nights,
+  revenue IS NULL AS h_revenue_null,
+  COALESCE(revenue <= 0, false) AS h_revenue_nonpositive,
+  num_guests IS NULL AS h_guests_null,
+  COALESCE(num_guests > 30, false) AS h_max_guests,
+  NOT COALESCE(property_id IN (SELECT property_id FROM cp WHERE property_id IS NOT NULL), false) AS h_orphan_property,
+  currency IS NULL AS h_unknown_currency
+FROM cb
+"""
+
+VALIDATED_BOOKINGS_SQL = f"""
+SELECT h.*, CASE
+  WHEN h_duplicate_id THEN 'Duplicate booking_id – second occurrence removed'
+  WHEN h_check_in_null THEN 'check_in could not be parsed'
+  WHEN h_check_out_null THEN 'check_out could not be parsed'
+  WHEN h_date_order THEN 'check_out on or before check_in'
+  WHEN h_max_nights THEN 'Stay length > 90 nights (implausible outlier)'
+  WHEN h_revenue_null THEN 'Revenue is missing'
+  WHEN h_revenue_nonpositive THEN 'Revenue is zero or negative'
+  WHEN h_guests_null THEN 'num_guests is missing'
+  WHEN h_max_guests THEN 'num_guests > 30 (implausible)'
+  WHEN h_orphan_property THEN 'property_id not found in properties table'
+  WHEN h_unknown_currency THEN 'Currency unknown or unmappable'
+END AS rejection_reason
+FROM ({_HITS_SQL}) h
+"""
+
+# CTEs cb (cleaned bookings), cp (cleaned properties) and vb (validated rows).
+VALIDATED_CTES_SQL = (
+    f"cb AS ({CLEANED_BOOKINGS_SQL}), cp AS ({CLEANED_PROPERTIES_SQL}), "
+    f"vb AS ({VALIDATED_BOOKINGS_SQL})"
+)
