@@ -31,14 +31,10 @@ def parse_mixed_timestamp(col: Column) -> Column:
 def whole_days_between(start: Column, end: Column) -> Column:
     """Elapsed 24-hour periods from ``start`` to ``end``, floored, as bigint.
 
-    Both inputs are zone-less timestamps, so the difference is exact and does
-    not depend on the session time zone or daylight-saving changes.
+    Both inputs are zone-less timestamps, so their difference is exact and
+    does not depend on the session time zone or daylight-saving changes. The
+    difference is read as exact seconds (microsecond precision) and floored,
+    so 14:00 to 10:00 next day is 0 and half a day backwards is -1.
     """
-    span = end - start
-    days = F.extract(F.lit("DAY"), span).cast("long")
-    remainder = (
-        F.extract(F.lit("HOUR"), span) * 3600
-        + F.extract(F.lit("MINUTE"), span) * 60
-        + F.extract(F.lit("SECOND"), span)
-    )
-    return (days - F.when(remainder < 0, 1).otherwise(0)).cast("long")
+    seconds = (end - start).cast("interval second").cast("decimal(20,6)")
+    return F.floor(seconds / 86400).cast("long")

@@ -82,7 +82,7 @@ def _sql_money(x: str) -> str:
     return _sql_number(f"regexp_replace({x}, '[£€$R,{_SQL_WS[1:-1]}]', '', 'g')")
 
 
-def _sql_date(x: str) -> str:
+def sql_parse_mixed_timestamp(x: str) -> str:
     return (
         f"CASE WHEN contains({x}, '/') THEN CASE WHEN regexp_full_match({x}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}') "
         f"THEN CAST(try_strptime({x}, '%d/%m/%Y') AS TIMESTAMP) END "
@@ -116,8 +116,8 @@ TRIMMED_BOOKINGS_SQL = _sql_trimmed_cells(with_reader_markers=True)
 
 CLEANED_BOOKINGS_SQL = f"""
 SELECT source_file, sheet_row, landed_at, booking_id, property_id,
-  {_sql_date('check_in')} AS check_in,
-  {_sql_date('check_out')} AS check_out,
+  {sql_parse_mixed_timestamp('check_in')} AS check_in,
+  {sql_parse_mixed_timestamp('check_out')} AS check_out,
   {_sql_money('num_guests')} AS num_guests,
   {_sql_money('room_rate')} AS room_rate,
   CASE lower(currency) WHEN 'usd' THEN 'USD' WHEN 'us$' THEN 'USD' WHEN '$' THEN 'USD'
@@ -127,7 +127,7 @@ SELECT source_file, sheet_row, landed_at, booking_id, property_id,
   CASE lower(booking_channel) WHEN 'direct' THEN 'Direct' WHEN 'website' THEN 'Website'
     WHEN 'ota' THEN 'OTA' WHEN 'o.t.a' THEN 'OTA' WHEN 'travel agent' THEN 'Travel Agent'
     WHEN 'travel  agent' THEN 'Travel Agent' END AS booking_channel,
-  {_sql_date('created_at')} AS created_at,
+  {sql_parse_mixed_timestamp('created_at')} AS created_at,
   updated_at
 FROM ({TRIMMED_BOOKINGS_SQL}) trimmed
 """
