@@ -16,11 +16,6 @@ WHITESPACE_CHARS = "".join(
 )
 
 
-def whitespace_class() -> str:
-    """A Java regex character class body that matches any WHITESPACE_CHARS."""
-    return "".join(f"\\x{{{ord(ch):x}}}" for ch in WHITESPACE_CHARS)
-
-
 def strip_whitespace(col: Column) -> Column:
     """Remove leading and trailing white space (Unicode-aware); null stays null."""
     return F.btrim(col, F.lit(WHITESPACE_CHARS))
@@ -28,7 +23,7 @@ def strip_whitespace(col: Column) -> Column:
 
 def null_if_in(col: Column, values) -> Column:
     """Null where the whole value equals one of ``values`` exactly."""
-    return F.when(~col.isin(*values) | col.isNull(), col)
+    return F.when(col.isin(*values), F.lit(None)).otherwise(col)
 
 
 def reader_missing_to_null(col: Column) -> Column:

@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from staywise import config
 from staywise.functions.codes import map_channel, map_currency, standardise_country, upper_code
 from staywise.functions.dates import parse_mixed_timestamp
-from staywise.functions.numbers import parse_money, parse_plain_number
-from staywise.functions.text import strip_whitespace, trim_and_nullify
+from staywise.functions.numbers import (
+    finite_or_null,
+    parse_plain_number,
+    plain_number_or_null,
+    strip_money_noise,
+)
+from staywise.functions.text import null_if_in, strip_whitespace, trim_and_nullify
 from staywise.sources.sheets import apply_reader_markers
 
 
@@ -18,6 +23,22 @@ def clean_trim_nulls(bookings: DataFrame, columns=config.BUSINESS_COLUMNS) -> Da
     return bookings.withColumns({c: trim_and_nullify(F.col(c)) for c in columns})
 
 
+def _without_sentinels(col):
+    return null_if_in(col, config.CLEANING_SENTINELS)
+
+
+def _staged(df: DataFrame, steps) -> DataFrame:
+    """Apply column steps as separate projections.
+
+    A step that uses a value more than once then reads a column instead of
+    repeating the expression that made it; the optimizer keeps expensive
+    values (regular expressions, parsing) computed once per row.
+    """
+    for step in steps:
+        df = df.withColumns({c: fn(F.col(c)) for c, fn in step.items()})
+    return df
+
+
 def clean_bookings(bookings: DataFrame) -> DataFrame:
     """Typed booking rows, one per raw row, with every other column kept.
 
@@ -26,33 +47,41 @@ def clean_bookings(bookings: DataFrame) -> DataFrame:
     booking_id, property_id and updated_at stay trimmed text. Nothing is
     validated or repaired here.
     """
-    trimmed = clean_trim_nulls(apply_reader_markers(bookings))
-    typed = {c: parse_mixed_timestamp(F.col(c)) for c in config.DATE_COLUMNS}
-    typed.update({c: parse_money(F.col(c)) for c in config.AMOUNT_COLUMNS})
-    typed["currency"] = map_currency(F.col("currency"))
-    typed["booking_channel"] = map_channel(F.col("booking_channel"))
-    return trimmed.withColumns(typed)
+    cols = config.BUSINESS_COLUMNS
+    trimmed = _staged(
+        apply_reader_markers(bookings),
+        [{c: strip_whitespace for c in cols}, {c: _without_sentinels for c in cols}],
+    )
+    amounts = config.AMOUNT_COLUMNS
+    typed = {c: parse_mixed_timestamp for c in config.DATE_COLUMNS}
+    typed.update({c: strip_money_noise for c in amounts})
+    typed["currency"] = map_currency
+    typed["booking_channel"] = map_channel
+    return _staged(
+        trimmed,
+        [typed, {c: plain_number_or_null for c in amounts}, {c: finite_or_null for c in amounts}],
+    )
 
 
 def clean_properties(properties: DataFrame) -> DataFrame:
     """Trimmed property rows (no sentinel step), country standardised, room count numeric."""
     text = ("property_id", "property_name", "country", "region")
-    trimmed = properties.withColumns({c: strip_whitespace(F.col(c)) for c in text})
-    return trimmed.withColumns(
-        {
-            "country": standardise_country(F.col("country")),
-            "room_count": parse_plain_number(strip_whitespace(F.col("room_count"))),
-        }
+    trimmed = _staged(properties, [{c: strip_whitespace for c in (*text, "room_count")}])
+    return _staged(
+        trimmed,
+        [{"country": standardise_country, "room_count": plain_number_or_null},
+         {"room_count": finite_or_null}],
     ).select(*text, "room_count")
 
 
 def clean_fx(fx: DataFrame) -> DataFrame:
     """Upper-cased trimmed codes and numeric rates; rates are not validated."""
-    return fx.select(
-        "sheet_row",
-        upper_code(F.col("currency")).alias("currency"),
-        parse_plain_number(strip_whitespace(F.col("exchange_rate"))).alias("exchange_rate"),
-        strip_whitespace(F.col("rate_date")).alias("rate_date"),
+    trimmed = _staged(
+        fx.select("sheet_row", "currency", "exchange_rate", "rate_date"),
+        [{"currency": upper_code, "exchange_rate": strip_whitespace, "rate_date": strip_whitespace}],
+    )
+    return _staged(
+        trimmed, [{"exchange_rate": plain_number_or_null}, {"exchange_rate": finite_or_null}]
     )
 
 
