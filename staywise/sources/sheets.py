@@ -15,9 +15,23 @@ from staywise.sources.storage import pin
 ORDER = "_order"
 
 
+def spread(df: DataFrame, keys=("source_file", "sheet_row")) -> DataFrame:
+    """Spread rows over at least as many partitions as the cluster has task slots.
+
+    A table that lands as a few large files (or one file with one row group)
+    is otherwise read, cleaned and validated by a handful of tasks. The rows
+    are hash-partitioned on their unique key, so the spread is even and
+    deterministic on retry. Tables already in enough partitions are unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *keys)
+
+
 def read_booking_rows(spark: SparkSession, path: str) -> DataFrame:
     """Landed booking rows with a declared all-text schema for business columns."""
-    return spark.read.schema(config.BOOKING_ROWS_SCHEMA).parquet(path)
+    return spread(spark.read.schema(config.BOOKING_ROWS_SCHEMA).parquet(path))
 
 
 def read_property_sheet(spark: SparkSession, path: str) -> DataFrame:
