@@ -223,7 +223,7 @@ def reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dq_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _load(spark, tables_dir).summary
+    return _load(spark, tables_dir).pinned().summary
 
 
 def _audit(spark, tables_dir, name):

@@ -37,35 +37,42 @@ def with_fx_rate_as_of(bookings: DataFrame, clean_fx: DataFrame,
                        day_col: str = "created_at") -> DataFrame:
     """Replace fx_rate_to_zar and revenue_zar by the rate in force on ``day_col``'s day.
 
-    The as-of lookup becomes an equi-join on (currency, day): the intervals
-    are expanded to one row per day, clipped to the days the bookings need,
-    so every booking finds its rate with one hash lookup. The day table is
-    broadcast only when its counted size is within the limit; otherwise the
-    join shuffles.
+    The as-of lookup becomes equi-joins: every closed interval is expanded to
+    one row per day and joined on (currency, day); days on or after a
+    currency's last rate day take that last rate (at most one row per known
+    currency, broadcast). Both tables come from the FX sheet alone, which is
+    sized by the calendar rather than by the bookings; the day table is
+    broadcast only when its counted size is within the limit, otherwise the
+    join shuffles. A day before a currency's first rate gets null.
     """
     day = F.col(day_col).cast("date")
-    needed = bookings.where(F.col("currency").isNotNull() & day.isNotNull()).groupBy(
-        F.col("currency").alias("_need_currency")
-    ).agg(F.min(day).alias("_lo"), F.max(day).alias("_hi"))
     intervals = fx_rate_intervals(clean_fx).where(F.col("currency").isin(*config.KNOWN_CURRENCIES))
-    clipped = (
-        intervals.join(F.broadcast(needed), F.col("currency") == F.col("_need_currency"))
-        .withColumn("_from", F.greatest("valid_from", "_lo"))
-        .withColumn("_to", F.least(F.coalesce(F.date_sub("valid_to", 1), F.col("_hi")), F.col("_hi")))
-        .where(F.col("_from") <= F.col("_to"))
-    )
-    per_day = clipped.select(
+    per_day = intervals.where(F.col("valid_to").isNotNull()).select(
         F.col("currency").alias("_rate_currency"),
-        F.explode(F.sequence("_from", "_to")).alias("_rate_day"),
+        F.explode(F.sequence("valid_from", F.date_sub("valid_to", 1))).alias("_rate_day"),
         F.col("rate").alias("_day_rate"),
     )
-    joined = bookings.withColumn("_booking_day", day).join(
-        broadcast_if_small(per_day),
-        (F.col("currency") == F.col("_rate_currency")) & (F.col("_booking_day") == F.col("_rate_day")),
-        "left",
+    last = intervals.where(F.col("valid_to").isNull()).select(
+        F.col("currency").alias("_last_currency"),
+        F.col("valid_from").alias("_last_from"),
+        F.col("rate").alias("_last_rate"),
+    )
+    joined = (
+        bookings.withColumn("_booking_day", day)
+        .join(
+            broadcast_if_small(per_day),
+            (F.col("currency") == F.col("_rate_currency")) & (F.col("_booking_day") == F.col("_rate_day")),
+            "left",
+        )
+        .join(F.broadcast(last), F.col("currency") == F.col("_last_currency"), "left")
+    )
+    rate = F.coalesce(
+        F.col("_day_rate"),
+        F.when(F.col("_booking_day") >= F.col("_last_from"), F.col("_last_rate")),
     )
     return (
-        joined.withColumn("fx_rate_to_zar", F.col("_day_rate"))
+        joined.withColumn("fx_rate_to_zar", rate)
         .withColumn("revenue_zar", round_half_even_cents(F.col("revenue") * F.col("fx_rate_to_zar")))
-        .drop("_rate_currency", "_rate_day", "_day_rate", "_booking_day")
+        .drop("_rate_currency", "_rate_day", "_day_rate", "_booking_day",
+              "_last_currency", "_last_from", "_last_rate")
     )

@@ -51,15 +51,20 @@ def reason_counts(flagged: DataFrame) -> DataFrame:
     return per_reason.select("issue", "count", position.cast("long").alias("position"))
 
 
-def dq_summary(flagged: DataFrame, modelled: DataFrame) -> DataFrame:
+def dq_summary(flagged: DataFrame, modelled: DataFrame | int) -> DataFrame:
     """Raw, kept and quarantined totals, then quarantined rows per reason, in order.
 
-    Kept is counted on the modelled rows, after the property join.
+    Kept is counted on the modelled rows, after the property join; pass the
+    count itself when it is already known (for example observed while the
+    modelled rows were written).
     """
     totals = flagged.agg(
         F.count(F.lit(1)).alias("raw"), F.count_if(F.col(REASON).isNotNull()).alias("quarantined")
     )
-    kept = modelled.agg(F.count(F.lit(1)).alias("kept"))
+    if isinstance(modelled, int):
+        kept = flagged.sparkSession.range(1).select(F.lit(modelled).cast("long").alias("kept"))
+    else:
+        kept = modelled.agg(F.count(F.lit(1)).alias("kept"))
     raw_issue, raw_res = config.SUMMARY_RAW
     kept_issue, kept_res = config.SUMMARY_KEPT
     q_issue, q_res = config.SUMMARY_QUARANTINED

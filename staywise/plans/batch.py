@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from staywise import config
 from staywise.operators import cleaning, enrich, quality, validation
@@ -81,9 +82,13 @@ def write_outputs(load: BookingLoad, out_dir: str) -> LoadOutputs:
     modelled = f"{out_dir}/bookings_clean"
     quarantine = f"{out_dir}/bookings_quarantine"
     summary = f"{out_dir}/data_quality_summary"
-    csv_files.write_modelled_csv(load.modelled, modelled)
+    written = Observation("modelled_rows")
+    csv_files.write_modelled_csv(
+        load.modelled.observe(written, F.count(F.lit(1)).alias("rows")), modelled
+    )
     csv_files.write_quarantine_csv(load.quarantine, quarantine)
-    csv_files.write_dq_summary_csv(load.summary, summary)
+    kept = int(written.get["rows"])
+    csv_files.write_dq_summary_csv(quality.dq_summary(load.flagged, kept), summary)
     return LoadOutputs(modelled, quarantine, summary)
 
 
