@@ -40,56 +40,56 @@ def late_landing_rows(cleaned: DataFrame, max_lag_days: int = 30) -> DataFrame:
     )
 
 
-def _swap_day_month(ts: Column) -> Column:
-    """``ts`` with day and month exchanged, when the day is at most 12 and differs."""
+def _swap_shift_days(ts: Column) -> Column:
+    """Days that swapping day and month moves ``ts`` by; null when it cannot be swapped.
+
+    A date can be swapped when its day is at most 12 and differs from its
+    month; the swapped date keeps the year and the time of day.
+    """
     day, month = F.dayofmonth(ts), F.month(ts)
-    midnight = ts.cast("date").cast("timestamp_ntz")
-    swapped_midnight = F.make_timestamp_ntz(
-        F.year(ts), day, month, F.lit(0), F.lit(0), F.lit(0)
-    )
-    return F.when((day <= 12) & (day != month), swapped_midnight + (ts - midnight))
+    swapped = F.make_date(F.year(ts), day, month)
+    return F.when((day <= 12) & (day != month), F.datediff(swapped, ts.cast("date")))
 
 
 def day_month_swap_candidates(cleaned: DataFrame) -> DataFrame:
     """Rows whose nights disagree with revenue / rate but agree after a day-month swap.
 
     Tries check_in alone, check_out alone, then both; reports the first that
-    works. Nothing is repaired. The work is staged in narrow projections so
-    each date expression is computed once per row.
+    works. Nothing is repaired. A swap moves a date by whole days and keeps
+    its time, so the swapped stay length is the stay length plus the shift of
+    check_out minus the shift of check_in.
+
+    The matching rows are kept by exploding a one-element array filtered by
+    the condition, rather than by a filter: a filter would be pushed below
+    the projections and repeat the date parsing inside its condition.
     """
     ci, co = F.col("check_in"), F.col("check_out")
-    ratio = F.col("revenue") / F.col("room_rate")
-    base = cleaned.where(
-        ci.isNotNull() & co.isNotNull() & F.col("revenue").isNotNull()
-        & F.col("room_rate").isNotNull() & (F.col("room_rate") > 0)
-    ).select(
-        "source_file", "sheet_row", "booking_id", "check_in", "check_out",
-        F.when((ratio == F.floor(ratio)) & (ratio >= 1) & (ratio < 1e15), ratio.cast("long"))
-        .alias("billed_nights"),
-    )
-    measured = base.withColumn("num_nights", whole_days_between(ci, co)).where(
-        F.col("billed_nights").isNotNull() & (F.col("billed_nights") != F.col("num_nights"))
-    )
-    swapped_dates = measured.select(
-        "*", _swap_day_month(ci).alias("_ci_s"), _swap_day_month(co).alias("_co_s")
-    )
-    b = F.col("billed_nights")
-    tried = swapped_dates.select(
-        "*",
-        (whole_days_between(F.col("_ci_s"), co) == b).alias("_in_ok"),
-        (whole_days_between(ci, F.col("_co_s")) == b).alias("_out_ok"),
-        (whole_days_between(F.col("_ci_s"), F.col("_co_s")) == b).alias("_both_ok"),
-    )
+    dates = cleaned.select("source_file", "sheet_row", "booking_id", ci, co,
+                           (F.col("revenue") / F.col("room_rate")).alias("_ratio"),
+                           F.col("room_rate"))
+    ratio = F.col("_ratio")
+    measured = dates.select(
+        "source_file", "sheet_row", "booking_id",
+        whole_days_between(ci, co).alias("num_nights"),
+        F.when((F.col("room_rate") > 0) & (ratio == F.floor(ratio)) & (ratio >= 1) & (ratio < 1e15),
+               ratio.cast("long")).alias("billed_nights"),
+        _swap_shift_days(ci).alias("_in_shift"),
+        _swap_shift_days(co).alias("_out_shift"),
+    )
+    nights, b = F.col("num_nights"), F.col("billed_nights")
     swapped = (
-        F.when(F.col("_in_ok"), F.lit("check_in"))
-        .when(F.col("_out_ok"), F.lit("check_out"))
-        .when(F.col("_both_ok"), F.lit("both"))
+        F.when(nights - F.col("_in_shift") == b, F.lit("check_in"))
+        .when(nights + F.col("_out_shift") == b, F.lit("check_out"))
+        .when(nights + F.col("_out_shift") - F.col("_in_shift") == b, F.lit("both"))
     )
-    return (
-        tried.withColumn("swapped", swapped)
-        .where(F.col("swapped").isNotNull())
-        .select("source_file", "sheet_row", "booking_id", "num_nights", "billed_nights", "swapped")
+    row = F.struct("source_file", "sheet_row", "booking_id", "num_nights", "billed_nights",
+                   swapped.alias("swapped"))
+    keep = F.filter(
+        F.array(row),
+        lambda r: r["billed_nights"].isNotNull() & r["num_nights"].isNotNull()
+        & (r["billed_nights"] != r["num_nights"]) & r["swapped"].isNotNull(),
     )
+    return measured.select(F.inline(keep))
 
 
 VERSION_COLUMNS = ("property_id", "check_in", "check_out", "num_guests", "room_rate", "currency",
@@ -167,6 +167,8 @@ def property_limit_suggestions(accepted: DataFrame, min_rows: int = 50,
 
 
 ANOMALY_FEATURES = ("nightly_price_zar", "num_nights", "num_guests")
+# Smallest meaningful difference per feature: one cent, one night, one guest.
+ANOMALY_UNITS = {"nightly_price_zar": 0.01, "num_nights": 1.0, "num_guests": 1.0}
 
 
 def booking_anomaly_scores(accepted_with_zar: DataFrame, min_group_rows: int = 20,
@@ -178,7 +180,9 @@ def booking_anomaly_scores(accepted_with_zar: DataFrame, min_group_rows: int = 2
     deviation (MAD) as spread. Each booking gets a robust z-score per feature,
     |x - median| / (1.4826 * MAD), and its anomaly score is the largest of
     them (a feature that is undefined, such as the nightly price of a
-    zero-night stay, is skipped). Groups with fewer than ``min_group_rows`` rows are scored against
+    zero-night stay, is skipped). The spread is at least 5% of the median and
+    one unit of the feature, so a group whose values are nearly all equal
+    still scores ordinary variation low and a real outlier high. Groups with fewer than ``min_group_rows`` rows are scored against
     the statistics of all accepted bookings instead. Medians and MADs come
     from mergeable quantile sketches, so a hot property is pre-aggregated on
     the map side.
@@ -200,12 +204,10 @@ def booking_anomaly_scores(accepted_with_zar: DataFrame, min_group_rows: int = 2
         return df.groupBy(*keys).agg(*aggs)
 
     def spreads(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-        aggs = []
-        for f in ANOMALY_FEATURES:
-            dev = F.abs(F.col(f) - F.col(f"{prefix}med_{f}"))
-            aggs.append(F.percentile_approx(dev, 0.5, accuracy).cast("double").alias(f"{prefix}mad_{f}"))
-            aggs.append(F.avg(dev).alias(f"{prefix}meanad_{f}"))
-        return df.groupBy(*keys).agg(*aggs)
+        return df.groupBy(*keys).agg(
+            *[F.percentile_approx(F.abs(F.col(f) - F.col(f"{prefix}med_{f}")), 0.5, accuracy)
+              .cast("double").alias(f"{prefix}mad_{f}") for f in ANOMALY_FEATURES]
+        )
 
     with_group = rows.join(medians(rows, group, "g_"), group, "left")
     with_group = with_group.join(spreads(with_group, group, "g_"), group, "left")
@@ -220,14 +222,9 @@ def booking_anomaly_scores(accepted_with_zar: DataFrame, min_group_rows: int = 2
     for f in ANOMALY_FEATURES:
         med = F.when(use_group, F.col(f"g_med_{f}")).otherwise(F.col(f"a_med_{f}"))
         mad = F.when(use_group, F.col(f"g_mad_{f}")).otherwise(F.col(f"a_mad_{f}"))
-        meanad = F.when(use_group, F.col(f"g_meanad_{f}")).otherwise(F.col(f"a_meanad_{f}"))
-        # 1.4826 * MAD estimates the standard deviation; when more than half
-        # the values equal the median (MAD = 0), 1.2533 * mean absolute
-        # deviation is used instead, so a lone outlier still scores high.
-        spread = F.when(mad > 0, mad * 1.4826).when(meanad > 0, meanad * 1.2533)
-        z = F.when(spread.isNotNull(), F.abs(F.col(f) - med) / spread).when(
-            F.col(f).isNotNull() & (F.col(f) == med), F.lit(0.0)
-        )
+        # 1.4826 * MAD estimates the standard deviation of normal data.
+        spread = F.greatest(mad * 1.4826, F.abs(med) * 0.05, F.lit(ANOMALY_UNITS[f]))
+        z = F.abs(F.col(f) - med) / spread
         name = f"{f}_z"
         out = out.withColumn(name, z)
         scores.append(F.col(name))

@@ -144,3 +144,28 @@ def test_property_limits_override_defaults(spark):
     r = {x["sheet_row"]: x[validation.REASON] for x in flagged.collect()}
     assert r == {2: "Stay length > 10 nights (implausible outlier)",
                  3: "num_guests > 12 (implausible)", 4: None}
+
+
+def test_day_month_swap_candidates(spark):
+    from staywise.operators import analysis
+
+    rows = [
+        # 1 night billed as 2; no swap gives 2 nights
+        booking(2, booking_id="a", check_in="2025-02-27 14:00:00", check_out="2025-03-01 10:00:00",
+                room_rate="100", revenue="200"),
+        # 92 nights billed as 5; check_in 4 Jan read as 1 Apr gives 5
+        booking(3, booking_id="b", check_in="2025-01-04 00:00:00", check_out="2025-04-06 00:00:00",
+                room_rate="100", revenue="500"),
+        # 32 nights billed as 2; check_out 3 Apr read as 4 Mar gives 2
+        booking(4, booking_id="e", check_in="2025-03-02 00:00:00", check_out="2025-04-03 00:00:00",
+                room_rate="100", revenue="200"),
+        booking(5, booking_id="c", room_rate="100", revenue="300"),   # agrees already
+        booking(6, booking_id="d", check_in="2025-01-13 00:00:00", check_out="2025-01-20 00:00:00",
+                room_rate="100", revenue="200"),                        # day 13: cannot swap
+        booking(7, booking_id="f", check_in="2025-01-04 00:00:00", check_out="2025-04-06 00:00:00",
+                room_rate="0", revenue="500"),                          # no rate: skipped
+    ]
+    load = plan_load(tables(spark, rows))
+    got = {r["booking_id"]: (r["num_nights"], r["billed_nights"], r["swapped"])
+           for r in analysis.day_month_swap_candidates(load.cleaned).collect()}
+    assert got == {"b": (92, 5, "check_in"), "e": (32, 2, "check_out")}
