@@ -65,7 +65,7 @@ def day_month_swap_candidates(cleaned: DataFrame) -> DataFrame:
     """
     ci, co = F.col("check_in"), F.col("check_out")
     dates = cleaned.select("source_file", "sheet_row", "booking_id", ci, co,
-                           (F.col("revenue") / F.col("room_rate")).alias("_ratio"),
+                           F.try_divide(F.col("revenue"), F.col("room_rate")).alias("_ratio"),
                            F.col("room_rate"))
     ratio = F.col("_ratio")
     measured = dates.select(

@@ -216,7 +216,7 @@ def quality_gates(flagged: DataFrame, stage_counts: DataFrame, audit: DataFrame,
     """
     rate = flagged.agg(
         F.lit("quarantine_rate").alias("gate"),
-        (F.count_if(F.col(REASON).isNotNull()) / F.count(F.lit(1))).cast("double").alias("value"),
+        F.try_divide(F.count_if(F.col(REASON).isNotNull()), F.count(F.lit(1))).cast("double").alias("value"),
         F.lit(float(max_quarantine_rate)).alias("limit"),
     ).withColumn("passed", F.coalesce(F.col("value") <= F.col("limit"), F.lit(True)))
     gates = rate

@@ -169,3 +169,17 @@ def test_day_month_swap_candidates(spark):
     got = {r["booking_id"]: (r["num_nights"], r["billed_nights"], r["swapped"])
            for r in analysis.day_month_swap_candidates(load.cleaned).collect()}
     assert got == {"b": (92, 5, "check_in"), "e": (32, 2, "check_out")}
+
+
+def test_empty_load(spark):
+    load = plan_load(tables(spark, []))
+    assert [(r["issue"], r["count"]) for r in load.summary.collect()] == [
+        ("Total raw rows ingested", 0), ("Rows in clean dataset", 0), ("Rows quarantined (total)", 0)]
+    assert reports.channel_stats(load.modelled).count() == 0
+    assert quality.reason_counts(load.flagged).count() == 0
+    audit = quality.audit_report(load.cleaned, load.property_ids)
+    assert sorted(r["issue_count"] for r in audit.collect()) == [0] * 7
+    stages = quality.stage_row_counts({"raw_bookings": load.raw.bookings}, load.flagged,
+                                      load.modelled, load.summary)
+    gates = {r["gate"]: r["passed"] for r in quality.quality_gates(load.flagged, stages, audit).collect()}
+    assert all(gates.values())
