@@ -212,8 +212,10 @@ def booking_anomaly_scores(accepted_with_zar: DataFrame, min_group_rows: int = 2
     with_group = rows.join(medians(rows, group, "g_"), group, "left")
     with_group = with_group.join(spreads(with_group, group, "g_"), group, "left")
     overall = medians(rows, [], "a_")
-    with_all = with_group.crossJoin(F.broadcast(overall))
-    with_all = with_all.crossJoin(F.broadcast(spreads(with_all, [], "a_")))
+    # The statistics over all bookings are one row, joined on a constant key.
+    one = F.lit(0).alias("_all")
+    with_all = with_group.select("*", one).join(F.broadcast(overall.select("*", one)), "_all")
+    with_all = with_all.join(F.broadcast(spreads(with_all, ["_all"], "a_")), "_all")
 
     use_group = F.col("g_n") >= min_group_rows
     out = with_all.withColumn("stats_level", F.when(use_group, F.lit("property_channel"))

@@ -58,29 +58,27 @@ def dq_summary(flagged: DataFrame, modelled: DataFrame | int) -> DataFrame:
     count itself when it is already known (for example observed while the
     modelled rows were written).
     """
-    totals = flagged.agg(
-        F.count(F.lit(1)).alias("raw"), F.count_if(F.col(REASON).isNotNull()).alias("quarantined")
-    )
-    if isinstance(modelled, int):
-        kept = flagged.sparkSession.range(1).select(F.lit(modelled).cast("long").alias("kept"))
-    else:
-        kept = modelled.agg(F.count(F.lit(1)).alias("kept"))
     raw_issue, raw_res = config.SUMMARY_RAW
     kept_issue, kept_res = config.SUMMARY_KEPT
     q_issue, q_res = config.SUMMARY_QUARANTINED
+
     def entry(issue: str, count: Column, resolution: str, pos: int) -> Column:
         return F.struct(F.lit(issue).alias("issue"), count.cast("long").alias("count"),
                         F.lit(resolution).alias("resolution"), F.lit(pos).cast("long").alias("_pos"))
 
-    head = totals.crossJoin(kept).select(
-        F.inline(
-            F.array(
-                entry(raw_issue, F.col("raw"), raw_res, 1),
-                entry(kept_issue, F.col("kept"), kept_res, 2),
-                entry(q_issue, F.col("quarantined"), q_res, 3),
-            )
-        )
-    )
+    split = flagged.agg(
+        F.count(F.lit(1)).alias("raw"), F.count_if(F.col(REASON).isNotNull()).alias("quarantined")
+    ).select(F.inline(F.array(
+        entry(raw_issue, F.col("raw"), raw_res, 1),
+        entry(q_issue, F.col("quarantined"), q_res, 3),
+    )))
+    if isinstance(modelled, int):
+        kept = flagged.sparkSession.range(1).select(
+            F.inline(F.array(entry(kept_issue, F.lit(modelled), kept_res, 2))))
+    else:
+        kept = modelled.agg(F.count(F.lit(1)).alias("kept")).select(
+            F.inline(F.array(entry(kept_issue, F.col("kept"), kept_res, 2))))
+    head = split.unionByName(kept)
     reasons = reason_counts(flagged).select(
         "issue", "count", F.lit(config.RESOLUTION_QUARANTINED).alias("resolution"),
         (F.col("position") + 3).alias("_pos"),

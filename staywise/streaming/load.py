@@ -148,10 +148,12 @@ class StreamingBookingLoad:
             F.sum(F.col("revenue_zar").cast(CENTS)).alias("revenue_cents"),
             F.count("booking_id").alias("num_bookings"),
         )
+        one = F.lit(0).alias("_one")
         counts = flagged.agg(
+            one,
             F.count(F.lit(1)).alias("raw"),
             F.count_if(F.col(validation.REASON).isNotNull()).alias("quarantined"),
-        ).crossJoin(modelled.agg(F.count(F.lit(1)).alias("kept")))
+        ).join(modelled.agg(one, F.count(F.lit(1)).alias("kept")), "_one").drop("_one")
 
         self._write(modelled, "modelled", batch_id, attempt)
         self._write(validation.quarantine_rows(flagged), "quarantine", batch_id, attempt)
