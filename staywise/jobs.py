@@ -322,13 +322,10 @@ def scan_modelled_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gates after a load: quarantine share, optional stage bounds and the audit checks."""
-    load = _load(spark, tables_dir).pinned()
-    raw = {"raw_bookings": load.raw.bookings, "raw_properties": load.raw.properties,
-           "raw_fx": load.raw.fx}
-    stages = quality.stage_row_counts(raw, load.flagged, load.modelled, load.summary)
-    audit = quality.audit_report(load.cleaned, load.property_ids)
-    return quality.quality_gates(load.flagged, stages, audit)
+    """Gates after a load: quarantine share and the audit checks; outputs publish only on a pass."""
+    out_dir = new_run_folder(spark, "load_quality_gate")
+    _, gates, _ = batch.run_gated_load(read_landed_tables(spark, tables_dir), out_dir)
+    return gates
 
 
 

@@ -91,9 +91,12 @@ def dq_summary(flagged: DataFrame, modelled: DataFrame | int) -> DataFrame:
     )
 
 
-def stage_row_counts(raw: dict[str, DataFrame], flagged: DataFrame, modelled: DataFrame,
+def stage_row_counts(raw: dict[str, DataFrame], flagged: DataFrame, modelled: DataFrame | int,
                      summary: DataFrame) -> DataFrame:
-    """Rows per stage: each raw input, both sides of the split and each output."""
+    """Rows per stage: each raw input, both sides of the split and each output.
+
+    ``modelled`` may be the modelled rows or their count when already known.
+    """
     parts = [
         df.agg(F.lit(name).alias("stage"), F.count(F.lit(1)).alias("row_count"))
         for name, df in raw.items()
@@ -103,7 +106,12 @@ def stage_row_counts(raw: dict[str, DataFrame], flagged: DataFrame, modelled: Da
         F.count_if(F.col(REASON).isNotNull()).alias("quarantined"),
     ).unpivot([], ["accepted", "quarantined"], "stage", "row_count")
     parts.append(split)
-    parts.append(modelled.agg(F.lit("modelled").alias("stage"), F.count(F.lit(1)).alias("row_count")))
+    if isinstance(modelled, int):
+        parts.append(flagged.sparkSession.range(1).select(
+            F.lit("modelled").alias("stage"), F.lit(modelled).cast("long").alias("row_count")))
+    else:
+        parts.append(modelled.agg(F.lit("modelled").alias("stage"),
+                                  F.count(F.lit(1)).alias("row_count")))
     parts.append(summary.agg(F.lit("dq_summary").alias("stage"), F.count(F.lit(1)).alias("row_count")))
     out = parts[0]
     for p in parts[1:]:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from staywise import config
 from staywise.functions.dates import whole_days_between
-from staywise.functions.text import strip_whitespace
 from staywise.operators.cleaning import CLEANED_BOOKINGS_SQL, CLEANED_PROPERTIES_SQL
 from staywise.sources.sheets import ORDER, extract_order
 
@@ -77,7 +76,6 @@ def with_listed_flag(cleaned: DataFrame, property_ids: DataFrame) -> DataFrame:
 
 def latest_stay_limits(limits: DataFrame) -> DataFrame:
     """Per property, the limits of its latest setting (smaller limit on equal set_at)."""
-    limits = limits.withColumn("property_id", strip_whitespace(F.col("property_id")))
     latest = limits.groupBy("property_id").agg(F.max("set_at").alias("_latest"))
     return (
         limits.join(latest, ["property_id"])

@@ -17,7 +17,7 @@ from staywise import config
 from staywise.operators import cleaning, enrich, quality, validation
 from staywise.sources import csv_files
 from staywise.sources.sheets import LandedTables, with_extract_order
-from staywise.sources.storage import pin
+from staywise.sources.storage import commit_version, pin
 
 
 @dataclass
@@ -76,20 +76,46 @@ class LoadOutputs:
     summary_folder: str
 
 
-def write_outputs(load: BookingLoad, out_dir: str) -> LoadOutputs:
-    """Write modelled bookings, quarantine and summary as new versions under ``out_dir``."""
+@dataclass
+class StagedOutputs:
+    """Outputs written as versions that readers do not see until published."""
+
+    folders: LoadOutputs
+    versions: dict[str, str]
+    modelled_rows: int
+
+    def publish(self, spark) -> LoadOutputs:
+        for folder, version in self.versions.items():
+            commit_version(spark, folder, version)
+        return self.folders
+
+
+def stage_outputs(load: BookingLoad, out_dir: str) -> StagedOutputs:
+    """Write modelled bookings, quarantine and summary under ``out_dir`` without publishing.
+
+    The modelled rows are counted while they are written, so the summary's
+    kept total needs no second pass over them.
+    """
     out_dir = out_dir.rstrip("/")
-    modelled = f"{out_dir}/bookings_clean"
-    quarantine = f"{out_dir}/bookings_quarantine"
-    summary = f"{out_dir}/data_quality_summary"
+    folders = LoadOutputs(f"{out_dir}/bookings_clean", f"{out_dir}/bookings_quarantine",
+                          f"{out_dir}/data_quality_summary")
     written = Observation("modelled_rows")
-    csv_files.write_modelled_csv(
-        load.modelled.observe(written, F.count(F.lit(1)).alias("rows")), modelled
-    )
-    csv_files.write_quarantine_csv(load.quarantine, quarantine)
+    versions = {
+        folders.modelled_folder: csv_files.write_modelled_csv(
+            load.modelled.observe(written, F.count(F.lit(1)).alias("rows")),
+            folders.modelled_folder, publish=False),
+        folders.quarantine_folder: csv_files.write_quarantine_csv(
+            load.quarantine, folders.quarantine_folder, publish=False),
+    }
     kept = int(written.get["rows"])
-    csv_files.write_dq_summary_csv(quality.dq_summary(load.flagged, kept), summary)
-    return LoadOutputs(modelled, quarantine, summary)
+    versions[folders.summary_folder] = csv_files.write_dq_summary_csv(
+        quality.dq_summary(load.flagged, kept), folders.summary_folder, publish=False)
+    return StagedOutputs(folders, versions, kept)
+
+
+def write_outputs(load: BookingLoad, out_dir: str) -> LoadOutputs:
+    """Write and publish modelled bookings, quarantine and summary under ``out_dir``."""
+    return stage_outputs(load, out_dir).publish(load.cleaned.sparkSession)
 
 
 def run_batch_load(raw: LandedTables, out_dir: str, max_nights: int = config.MAX_NIGHTS,
@@ -97,3 +123,31 @@ def run_batch_load(raw: LandedTables, out_dir: str, max_nights: int = config.MAX
     """Clean, validate, transform and write one load; safe to rerun on the same input."""
     load = plan_load(raw, max_nights, max_guests).pinned()
     return load, write_outputs(load, out_dir)
+
+
+def run_gated_load(raw: LandedTables, out_dir: str,
+                   max_quarantine_rate: float = 0.05,
+                   row_count_bounds: dict[str, tuple[int, int]] | None = None,
+                   ) -> tuple[BookingLoad, DataFrame, bool]:
+    """Load, evaluate the quality gates, and publish the outputs only if all pass.
+
+    The outputs are written first as unpublished versions; readers keep
+    seeing the previous published load when a gate fails. Returns the load,
+    the gate table and whether the outputs were published.
+    """
+    load = plan_load(raw).pinned()
+    staged = stage_outputs(load, out_dir)
+    raw_counts = {"raw_bookings": raw.bookings, "raw_properties": raw.properties, "raw_fx": raw.fx}
+    kept = staged.modelled_rows
+    stages = quality.stage_row_counts(raw_counts, load.flagged, kept,
+                                      quality.dq_summary(load.flagged, kept))
+    # The validated rows carry every cleaned column and are already materialised.
+    audit = quality.audit_report(load.flagged, load.property_ids)
+    gates = pin(quality.quality_gates(load.flagged, stages, audit, max_quarantine_rate,
+                                      row_count_bounds))
+    try:
+        quality.enforce_gates(gates)
+    except quality.GateFailed:
+        return load, gates, False
+    staged.publish(load.cleaned.sparkSession)
+    return load, gates, True

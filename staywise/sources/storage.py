@@ -55,17 +55,22 @@ def commit_version(spark: SparkSession, target: str, version: str) -> None:
     ).text(f"{target}/{VERSIONS_LOG}")
 
 
+def write_uncommitted(df: DataFrame, target: str, write) -> str:
+    """Write ``df`` as a new version of ``target`` without publishing it; returns the version."""
+    version = _new_version()
+    write(df.write, f"{target}/v-{version}")
+    return version
+
+
 def write_new_version(df: DataFrame, target: str, write) -> str:
     """Write ``df`` as a new version of ``target`` with ``write(writer, path)``.
 
     The version only becomes visible to ``current_version`` once the write has
     fully succeeded. Returns the version folder.
     """
-    version = _new_version()
-    path = f"{target}/v-{version}"
-    write(df.write, path)
+    version = write_uncommitted(df, target, write)
     commit_version(df.sparkSession, target, version)
-    return path
+    return f"{target}/v-{version}"
 
 
 def current_version(spark: SparkSession, target: str) -> str:

@@ -117,3 +117,20 @@ def test_anomaly_scores_flag_an_outlier(spark):
     top = scored.orderBy(F.desc("anomaly_score")).first()
     assert top["booking_id"] == "odd" and top["anomaly_score"] > 3
     assert scored.count() == 39
+
+
+def test_failed_gate_blocks_publishing(spark, scratch):
+    from staywise.plans.batch import run_gated_load
+
+    bad = tables(spark, [booking(2, booking_id="a"), booking(3, booking_id="b", currency="XYZ")])
+    _, gates, published = run_gated_load(bad, scratch)
+    assert not published
+    failed = {r["gate"] for r in gates.where(~F.col("passed")).collect()}
+    assert {"quarantine_rate", "audit:" + config.AUDIT_CURRENCY} <= failed
+    # Nothing is published yet, so readers see no rows.
+    assert csv_files.scan_modelled_csv(spark, f"{scratch}/bookings_clean", view=None).count() == 0
+
+    good = tables(spark, [booking(2, booking_id="a"), booking(3, booking_id="b")])
+    _, gates, published = run_gated_load(good, scratch, row_count_bounds={"accepted": (1, 10)})
+    assert published and gates.where(~F.col("passed")).count() == 0
+    assert csv_files.scan_modelled_csv(spark, f"{scratch}/bookings_clean", view=None).count() == 2
