@@ -236,3 +236,73 @@ def booking_anomaly_scores(accepted_with_zar: DataFrame, min_group_rows: int = 2
         "nightly_price_zar", "num_nights", "num_guests",
         *[f"{f}_z" for f in ANOMALY_FEATURES], "anomaly_score", "stats_level",
     )
+
+
+def property_multiplicity(clean_properties: DataFrame) -> DataFrame:
+    """Rows per cleaned property id: how many modelled rows each booking of it becomes."""
+    return (
+        clean_properties.where(F.col("property_id").isNotNull())
+        .groupBy(F.col("property_id").alias("_mult_id"))
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
+
+
+def load_reconciliation(flagged: DataFrame, clean_properties: DataFrame) -> DataFrame:
+    """Per landed file: raw, accepted, quarantined and modelled rows, and whether they balance.
+
+    modelled_rows counts the rows the property join produces (an accepted
+    booking whose property is listed twice becomes two rows) without
+    performing the join: each accepted row is weighted by its property's
+    number of sheet rows. balanced means raw = accepted + quarantined.
+    """
+    weighted = flagged.join(property_multiplicity(clean_properties),
+                            F.col("property_id") == F.col("_mult_id"), "left")
+    accepted = F.col(REASON).isNull()
+    return (
+        weighted.groupBy("source_file")
+        .agg(
+            F.count(F.lit(1)).alias("raw_rows"),
+            F.count_if(accepted).alias("accepted_rows"),
+            F.count_if(~accepted).alias("quarantined_rows"),
+            F.sum(F.when(accepted, F.coalesce(F.col("_copies"), F.lit(1)))).cast("long")
+            .alias("modelled_rows"),
+        )
+        .withColumn("modelled_rows", F.coalesce(F.col("modelled_rows"), F.lit(0)).cast("long"))
+        .withColumn("extra_modelled_rows", F.col("modelled_rows") - F.col("accepted_rows"))
+        .withColumn("balanced",
+                    F.col("raw_rows") == F.col("accepted_rows") + F.col("quarantined_rows"))
+    )
+
+
+PROPERTY_ATTRIBUTES = ("property_name", "country", "region", "room_count")
+
+
+def property_sheet_conflicts(clean_properties: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Property ids listed more than once, whether the copies differ, and what they cost.
+
+    For each repeated id: its sheet rows, the distinct attribute versions
+    (nulls equal), whether they conflict, its accepted bookings and the extra
+    modelled rows the repetition creates (bookings times copies minus one).
+    """
+    versions = (
+        clean_properties.where(F.col("property_id").isNotNull())
+        .groupBy("property_id", *PROPERTY_ATTRIBUTES)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("property_id")
+        .agg(F.sum("_n").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
+        .where(F.col("n_rows") > 1)
+    )
+    bookings = (
+        flagged.where(F.col(REASON).isNull())
+        .groupBy(F.col("property_id").alias("_booked_id"))
+        .agg(F.count(F.lit(1)).alias("accepted_bookings"))
+    )
+    return (
+        versions.join(bookings, F.col("property_id") == F.col("_booked_id"), "left")
+        .select(
+            "property_id", "n_rows", "n_versions",
+            (F.col("n_versions") > 1).alias("conflicting"),
+            F.coalesce(F.col("accepted_bookings"), F.lit(0)).cast("long").alias("accepted_bookings"),
+        )
+        .withColumn("extra_modelled_rows", F.col("accepted_bookings") * (F.col("n_rows") - 1))
+    )

@@ -51,10 +51,13 @@ CASES = {
     "sink_dq_summary_csv": (jobs.sink_dq_summary_csv, jobs.SINK_DQ_SUMMARY_CSV_SQL),
     "partitioned_booking_write": (jobs.partitioned_booking_write, jobs.PARTITIONED_BOOKING_WRITE_SQL),
     "report_script_run": (jobs.report_script_run, jobs.REPORT_SCRIPT_RUN_SQL),
+    "load_reconciliation": (jobs.load_reconciliation, jobs.LOAD_RECONCILIATION_SQL),
+    "property_sheet_conflicts": (jobs.property_sheet_conflicts, jobs.PROPERTY_SHEET_CONFLICTS_SQL),
 }
 ODD_CASES = ("clean_bookings", "validate_first_reason", "transform_bookings", "dq_summary",
              "channel_stats", "property_rank_in_country", "booking_upsert_latest",
-             "duplicate_conflicts", "validate_with_property_limits")
+             "duplicate_conflicts", "validate_with_property_limits", "load_reconciliation",
+             "property_sheet_conflicts")
 
 
 def _norm(row):
