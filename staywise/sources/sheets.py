@@ -23,8 +23,13 @@ def spread(df: DataFrame, keys=("source_file", "sheet_row")) -> DataFrame:
     are hash-partitioned on their unique key, so the spread is even and
     deterministic on retry. Tables already in enough partitions are unchanged.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as Spark Connect) read as they are.
+        return df
+    if partitions >= slots:
         return df
     return df.repartition(slots, *keys)
 

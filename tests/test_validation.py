@@ -183,3 +183,25 @@ def test_empty_load(spark):
                                       load.modelled, load.summary)
     gates = {r["gate"]: r["passed"] for r in quality.quality_gates(load.flagged, stages, audit).collect()}
     assert all(gates.values())
+
+
+def test_duplicates_with_a_hot_id_match_a_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    rows, landed = [], dt.datetime(2025, 1, 1)
+    for i in range(600):
+        # A third of the rows share one id; some ids are null; the rest repeat rarely.
+        bid = "HOT" if i % 3 == 0 else (None if i % 17 == 0 else f"B{rng.randrange(150)}")
+        f = f"f{rng.randrange(4)}.xlsx"
+        rows.append(booking(i + 2, booking_id=bid, source_file=f,
+                            landed_at=landed + dt.timedelta(days=int(f[1]))))
+    load = plan_load(tables(spark, rows))
+    got = {(r["source_file"], r["sheet_row"]): r["_is_duplicate"]
+           for r in load.flagged.select("source_file", "sheet_row", "_is_duplicate").collect()}
+    ordered = sorted(rows, key=lambda r: (r[2], r[0], r[1]))
+    seen, expected = set(), {}
+    for r in ordered:
+        expected[(r[0], r[1])] = r[3] in seen
+        seen.add(r[3])
+    assert got == expected
