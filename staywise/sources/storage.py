@@ -35,13 +35,16 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 
 
 def pin(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the shared checkpoint folder and cut its lineage.
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 
     Used where one intermediate feeds several outputs or where a result must
-    not be recomputed differently after an executor is lost.
+    not be recomputed differently after an executor is lost. The written
+    table cuts the lineage like a checkpoint, and being columnar, later reads
+    only load the columns they use.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_run_folder(df.sparkSession, "pinned")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _new_version() -> str:
