@@ -392,6 +392,11 @@ def fx_rate_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fx.fx_rate_intervals(_load(spark, tables_dir).fx)
 
 
+def fx_rate_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    load = _load(spark, tables_dir)
+    return fx.fx_rate_gaps(load.fx, load.modelled)
+
+
 def fx_rate_as_of_created(spark: SparkSession, tables_dir: str) -> DataFrame:
     load = _load(spark, tables_dir)
     return fx.with_fx_rate_as_of(load.modelled, load.fx).select(*config.MODELLED_COLUMNS)
@@ -802,3 +807,17 @@ FROM (SELECT property_id, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_versio
 LEFT JOIN (SELECT property_id, count(*) AS accepted_bookings FROM vb
   WHERE rejection_reason IS NULL GROUP BY property_id) b ON v.property_id = b.property_id
 """
+
+FX_RATE_GAPS_SQL = f"""{_M}, {_INTERVALS_CTE},
+known AS (SELECT * FROM iv WHERE currency IN ('USD', 'EUR', 'GBP', 'ZAR')),
+gaps AS (SELECT currency, unnest(generate_series(valid_from + 1, valid_to - 1, INTERVAL 1 DAY)) AS d
+  FROM known WHERE valid_to - valid_from > 1)
+SELECT k.currency, k.first_rate_day, k.last_rate_day, k.days_with_rate,
+  COALESCE(g.gap_days, 0) AS gap_days, COALESCE(b.n, 0) AS bookings_on_gap_days
+FROM (SELECT currency, min(valid_from) AS first_rate_day, max(valid_from) AS last_rate_day,
+    count(*) AS days_with_rate FROM known GROUP BY currency) k
+LEFT JOIN (SELECT currency, count(*) AS gap_days FROM gaps GROUP BY currency) g ON k.currency = g.currency
+LEFT JOIN (SELECT mb.currency, count(*) AS n FROM mb JOIN gaps
+    ON mb.currency = gaps.currency AND CAST(mb.created_at AS DATE) = CAST(gaps.d AS DATE)
+  GROUP BY mb.currency) b ON k.currency = b.currency
+"""

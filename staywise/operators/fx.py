@@ -76,3 +76,42 @@ def with_fx_rate_as_of(bookings: DataFrame, clean_fx: DataFrame,
         .drop("_rate_currency", "_rate_day", "_day_rate", "_booking_day",
               "_last_currency", "_last_from", "_last_rate")
     )
+
+
+def fx_rate_gaps(clean_fx: DataFrame, modelled: DataFrame, day_col: str = "created_at") -> DataFrame:
+    """Per known currency: its rate history span, days with and without a rate, and
+    the modelled bookings made on a day without one (they use an earlier day's rate).
+
+    Gap days come from expanding each validity interval longer than one day;
+    the day table is sized by the FX calendar, and is broadcast only when its
+    counted size is within the limit.
+    """
+    intervals = fx_rate_intervals(clean_fx).where(F.col("currency").isin(*config.KNOWN_CURRENCIES))
+    spans = intervals.groupBy("currency").agg(
+        F.min("valid_from").alias("first_rate_day"),
+        F.max("valid_from").alias("last_rate_day"),
+        F.count(F.lit(1)).alias("days_with_rate"),
+    )
+    gaps = intervals.where(F.datediff("valid_to", "valid_from") > 1).select(
+        F.col("currency").alias("_gap_currency"),
+        F.explode(F.sequence(F.date_add("valid_from", 1), F.date_sub("valid_to", 1))).alias("_gap_day"),
+    )
+    gap_days = gaps.groupBy(F.col("_gap_currency").alias("currency")).agg(
+        F.count(F.lit(1)).alias("gap_days"))
+    booked = (
+        modelled.select("currency", F.col(day_col).cast("date").alias("_day"))
+        .join(broadcast_if_small(gaps),
+              (F.col("currency") == F.col("_gap_currency")) & (F.col("_day") == F.col("_gap_day")))
+        .groupBy(F.col("currency").alias("_booked_currency"))
+        .agg(F.count(F.lit(1)).alias("bookings_on_gap_days"))
+    )
+    return (
+        spans.join(gap_days, "currency", "left")
+        .join(booked, F.col("currency") == F.col("_booked_currency"), "left")
+        .select(
+            "currency", "first_rate_day", "last_rate_day", "days_with_rate",
+            F.coalesce(F.col("gap_days"), F.lit(0)).cast("long").alias("gap_days"),
+            F.coalesce(F.col("bookings_on_gap_days"), F.lit(0)).cast("long")
+            .alias("bookings_on_gap_days"),
+        )
+    )

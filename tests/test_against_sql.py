@@ -53,6 +53,7 @@ CASES = {
     "report_script_run": (jobs.report_script_run, jobs.REPORT_SCRIPT_RUN_SQL),
     "load_reconciliation": (jobs.load_reconciliation, jobs.LOAD_RECONCILIATION_SQL),
     "property_sheet_conflicts": (jobs.property_sheet_conflicts, jobs.PROPERTY_SHEET_CONFLICTS_SQL),
+    "fx_rate_gaps": (jobs.fx_rate_gaps, jobs.FX_RATE_GAPS_SQL),
 }
 ODD_CASES = ("clean_bookings", "validate_first_reason", "transform_bookings", "dq_summary",
              "channel_stats", "property_rank_in_country", "booking_upsert_latest",
