@@ -1,4 +1,4 @@
-"""Constants that define the cleaning, validation and output contract."""
+"""Constants that define the cleaning, validation and output layouts."""
 
 from __future__ import annotations
 

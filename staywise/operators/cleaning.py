@@ -86,7 +86,7 @@ def clean_fx(fx: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating the same cleaning over the raw tables, used by
+# DuckDB SQL stating the same cleaning over the raw tables, used by
 # the tests as an independent statement of the expected results.
 
 def _sql_text(values) -> str:

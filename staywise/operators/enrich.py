@@ -71,7 +71,7 @@ def transform_bookings(accepted: DataFrame, clean_properties: DataFrame,
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB): modelled bookings from the validated rows.
+# DuckDB SQL: modelled bookings from the validated rows.
 
 LATEST_FX_SQL = """
 SELECT currency, exchange_rate AS rate FROM (

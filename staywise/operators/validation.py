@@ -223,7 +223,7 @@ def rule_hits(flagged: DataFrame, rules: list[Rule]) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB): every cleaned row with its rule hits and reason.
+# DuckDB SQL: every cleaned row with its rule hits and reason.
 
 NIGHTS_SQL = "CAST(floor((epoch_us(check_out) - epoch_us(check_in)) / 86400000000.0) AS BIGINT)"
 
