@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from staywise.operators import quality, reports
-from staywise.sources.csv_files import scan_modelled_csv
+from staywise.sources.csv_files import scan_modelled_csv, write_csv_folder
 
 
 @dataclass
@@ -19,6 +19,18 @@ class ReportRun:
     property_rank_in_country: DataFrame
     audit: DataFrame
 
+    def write(self, out_dir: str) -> dict[str, str]:
+        """Write every report as a CSV folder under ``out_dir``; returns the folders."""
+        out_dir = out_dir.rstrip("/")
+        outputs = {
+            "top_properties": self.top_properties,
+            "monthly_revenue": self.monthly_revenue,
+            "channel_stats": self.channel_stats,
+            "property_rank_in_country": self.property_rank_in_country,
+            "audit": self.audit,
+        }
+        return {name: write_csv_folder(df, f"{out_dir}/{name}") for name, df in outputs.items()}
+
 
 def run_reports(spark: SparkSession, modelled_folder: str, property_ids: DataFrame,
                 year: int = 2025, top_n: int = 5) -> ReportRun:
