@@ -117,8 +117,10 @@ class StreamingBookingLoad:
         attempt = uuid.uuid4().hex
         cleaned = with_extract_order(cleaning.clean_bookings(batch))
 
-        firsts = cleaned.groupBy(F.col("booking_id").alias("_dup_id")).agg(F.min(ORDER).alias("_first"))
-        seen = self.committed(spark, "seen_ids").select(
+        firsts = pin(
+            cleaned.groupBy(F.col("booking_id").alias("_dup_id")).agg(F.min(ORDER).alias("_first"))
+        )
+        seen = self._seen_ids_in_range(spark, firsts).select(
             F.col("booking_id").alias("_seen_id"), F.lit(True).alias("_seen")
         )
         with_dups = (
@@ -157,7 +159,7 @@ class StreamingBookingLoad:
 
         self._write(modelled, "modelled", batch_id, attempt)
         self._write(validation.quarantine_rows(flagged), "quarantine", batch_id, attempt)
-        self._write(new_ids, "seen_ids", batch_id, attempt)
+        self._write(new_ids.sortWithinPartitions("booking_id"), "seen_ids", batch_id, attempt)
         self._write(reasons, "reason_counts", batch_id, attempt)
         self._write(revenue, "revenue_by_month", batch_id, attempt)
         self._write(counts, "load_counts", batch_id, attempt)
@@ -165,6 +167,24 @@ class StreamingBookingLoad:
             "append"
         ).parquet(self._path(COMMITS))
 
+    def _seen_ids_in_range(self, spark: SparkSession, firsts: DataFrame) -> DataFrame:
+        """Seen ids that can match this batch: within its id range, or null.
+
+        The range is exact (no id outside it can match), and because seen
+        ids are written sorted, the Parquet reader skips row groups whose
+        min/max statistics fall outside it; with ids issued roughly in time
+        order, a batch reads a small part of the history.
+        """
+        bounds = firsts.agg(F.min("_dup_id").alias("lo"), F.max("_dup_id").alias("hi"),
+                            F.count_if(F.col("_dup_id").isNull()).alias("nulls")).first()
+        seen = self.committed(spark, "seen_ids")
+        in_range = F.lit(False)
+        if bounds["lo"] is not None:
+            in_range = F.col("booking_id").between(F.lit(bounds["lo"]), F.lit(bounds["hi"]))
+        if bounds["nulls"]:
+            in_range = in_range | F.col("booking_id").isNull()
+        return seen.where(in_range)
+
     def start(self, landing_glob: str, checkpoint_dir: str, max_files_per_trigger: int = 1,
               available_now: bool = True) -> StreamingQuery:
         """Start reading landed booking files (in landing order) into the load."""
