@@ -298,7 +298,7 @@ def booking_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sink_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "sink_clean_csv")
-    csv_files.write_modelled_csv(_load(spark, tables_dir).pinned().modelled, folder)
+    csv_files.write_modelled_csv(_load(spark, tables_dir).modelled, folder)
     return csv_files.scan_modelled_csv(spark, folder, view=None)
 
 
@@ -414,7 +414,7 @@ def booking_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def partitioned_booking_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = new_run_folder(spark, "partitioned_booking_write")
-    layout.write_partitioned_bookings(_load(spark, tables_dir).pinned().modelled, target)
+    layout.write_partitioned_bookings(_load(spark, tables_dir).modelled, target)
     return layout.read_partitioned_bookings(spark, target)
 
 

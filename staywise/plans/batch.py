@@ -53,9 +53,13 @@ class BookingLoad:
         return validation.booking_rules(self.max_nights, self.max_guests)
 
     def pinned(self) -> "BookingLoad":
-        """The same load with its validated rows materialised once."""
+        """The same load with its validated rows materialised once.
+
+        The per-rule flag columns are left out; the reason is kept.
+        """
+        kept = [c for c in self.flagged.columns if not c.startswith(validation.HIT_PREFIX)]
         return BookingLoad(self.raw, self.cleaned, self.properties, self.fx, self.property_ids,
-                           pin(self.flagged), self.max_nights, self.max_guests)
+                           pin(self.flagged.select(*kept)), self.max_nights, self.max_guests)
 
 
 def plan_load(raw: LandedTables, max_nights: int = config.MAX_NIGHTS,
