@@ -15,11 +15,8 @@ from staywise import config
 from staywise.operators import analysis, cleaning, enrich, fx, quality, reports, upsert, validation
 from staywise.plans import batch, layout, report_run
 from staywise.sources import csv_files
-from staywise.sources.sheets import (
-    apply_reader_markers,
-    read_landed_tables,
-    scan_booking_extract as _scan_extract,
-)
+from staywise.sources.sheets import read_landed_tables
+from staywise.sources.sheets import scan_booking_extract as _scan_extract
 from staywise.sources.storage import new_run_folder
 from staywise.operators.cleaning import TRIM_NULLS_SQL, sql_parse_mixed_timestamp
 from staywise.operators.enrich import MODELLED_CTES_SQL

@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 from staywise import config
 from staywise.functions.codes import map_channel, map_currency, standardise_country, upper_code
 from staywise.functions.dates import parse_mixed_timestamp
-from staywise.functions.numbers import (
-    finite_or_null,
-    parse_plain_number,
-    plain_number_or_null,
-    strip_money_noise,
-)
+from staywise.functions.numbers import finite_or_null, plain_number_or_null, strip_money_noise
 from staywise.functions.text import null_if_in, strip_whitespace, trim_and_nullify
 from staywise.sources.sheets import apply_reader_markers
 

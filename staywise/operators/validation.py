@@ -51,11 +51,6 @@ def with_duplicate_flag(cleaned: DataFrame, id_col: str = "booking_id") -> DataF
     )
 
 
-def listed_property_ids(clean_properties: DataFrame) -> DataFrame:
-    """Distinct non-null cleaned property ids: the set of valid keys."""
-    return clean_properties.select("property_id").where(F.col("property_id").isNotNull()).distinct()
-
-
 def with_listed_flag(cleaned: DataFrame, property_ids: DataFrame) -> DataFrame:
     """Add ``_listed``: the booking's property id is among ``property_ids``.
 
@@ -183,10 +178,6 @@ def validate(cleaned: DataFrame, property_ids: DataFrame,
     return apply_rules(df, rules)
 
 
-def helper_columns(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c.startswith("_")]
-
-
 def accepted_rows(flagged: DataFrame) -> DataFrame:
     """Rows without a reason, channel defaulted to 'Unknown', without the reason column."""
     return (

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
 from staywise import config
-from staywise.functions.money import CENTS, exact_cents_sum
+from staywise.functions.money import CENTS
 from staywise.operators import cleaning, enrich, quality, validation
 from staywise.sources.sheets import ORDER, with_extract_order
 from staywise.sources.storage import pin
@@ -257,6 +257,3 @@ class StreamingBookingLoad:
         return head.unionByName(reasons).orderBy("_pos").drop("_pos")
 
 
-def revenue_zar_total(modelled: DataFrame) -> DataFrame:
-    """Exact ZAR total of a modelled table (for reconciliation)."""
-    return modelled.agg(exact_cents_sum(F.col("revenue_zar")).alias("total_revenue_zar"))

@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from staywise import config
 from staywise.operators import quality, reports, validation
 from staywise.plans.batch import plan_load
