@@ -14,7 +14,9 @@ PARTITIONED_SCHEMA = T.StructType(
 )
 
 
-def write_partitioned_bookings(modelled: DataFrame, target: str, files_per_month_hint: int | None = None) -> str:
+def write_partitioned_bookings(modelled: DataFrame, target: str,
+                               range_partitions: int | None = None,
+                               max_records_per_file: int = 5_000_000) -> str:
     """Write a new version of the table, one folder per check_in_month, rows sorted by property.
 
     Rows are range-partitioned on (check_in_month, property_id), so a busy
@@ -25,12 +27,14 @@ def write_partitioned_bookings(modelled: DataFrame, target: str, files_per_month
     """
     month = F.trunc(F.col("check_in").cast("date"), "month")
     rows = modelled.select(*config.MODELLED_COLUMNS).withColumn("check_in_month", month)
-    n = files_per_month_hint or modelled.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    n = range_partitions or modelled.sparkSession.conf.get("spark.sql.shuffle.partitions")
     laid_out = rows.repartitionByRange(int(n), "check_in_month", "property_id").sortWithinPartitions(
         "check_in_month", "property_id"
     )
     return write_new_version(
-        laid_out, target, lambda writer, path: writer.partitionBy("check_in_month").parquet(path)
+        laid_out, target,
+        lambda writer, path: writer.option("maxRecordsPerFile", max_records_per_file)
+        .partitionBy("check_in_month").parquet(path),
     )
 
 

@@ -39,3 +39,19 @@ def test_year_filter_reaches_the_scan_of_a_table(spark, small_dir, scratch):
     table = layout.read_partitioned_bookings(spark, scratch)
     text = plan_text(reports.monthly_revenue(table, 2025))
     assert "PushedFilters: [IsNotNull(check_in), GreaterThanOrEqual(check_in" in text
+
+
+def test_rank_in_country_has_no_window_by_country(spark, small_dir):
+    load = plan_load(read_landed_tables(spark, small_dir))
+    ranked = reports.property_rank_in_country(load.modelled)
+    text = ranked._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in text.splitlines() if "Window [" in line]
+    assert all("country" not in line for line in windows)
+
+
+def test_session_settings():
+    from staywise.session import RECOMMENDED_CONF, shuffle_partitions_for
+
+    assert RECOMMENDED_CONF["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert shuffle_partitions_for(100 * 2**40) == 409600
+    assert shuffle_partitions_for(10) == 8
