@@ -26,6 +26,7 @@ from pyspark.errors import AnalysisException
 from staywise import config
 from staywise.functions.money import CENTS
 from staywise.operators import cleaning, enrich, quality, validation
+from staywise.operators.joins import broadcast_if_small
 from staywise.sources.sheets import ORDER, with_extract_order
 from staywise.sources.storage import pin
 
@@ -100,7 +101,9 @@ class StreamingBookingLoad:
             rows = spark.read.schema(full).parquet(self._path(table))
         except AnalysisException:
             return spark.createDataFrame([], schema)
-        return rows.join(F.broadcast(self.commits(spark)), ["batch_id", "attempt"], "left_semi").select(
+        # One commit row per micro-batch ever run: checked before broadcasting.
+        commits = broadcast_if_small(self.commits(spark))
+        return rows.join(commits, ["batch_id", "attempt"], "left_semi").select(
             *[f.name for f in schema.fields]
         )
 
