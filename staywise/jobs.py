@@ -349,6 +349,10 @@ def duplicate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.duplicate_conflicts(_cleaned(spark, tables_dir))
 
 
+def duplicate_amendment_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.duplicate_amendment_diff(_cleaned(spark, tables_dir))
+
+
 def property_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     load = _load(spark, tables_dir)
     with_zar = enrich.with_revenue_zar(enrich.with_fx_rate(load.flagged, load.fx))
@@ -819,3 +823,16 @@ LEFT JOIN (SELECT mb.currency, count(*) AS n FROM mb JOIN gaps
     ON mb.currency = gaps.currency AND CAST(mb.created_at AS DATE) = CAST(gaps.d AS DATE)
   GROUP BY mb.currency) b ON k.currency = b.currency
 """
+
+DUPLICATE_AMENDMENT_DIFF_SQL = f"""{_V},
+ranked AS (SELECT *,
+    ROW_NUMBER() OVER (PARTITION BY booking_id ORDER BY landed_at, source_file, sheet_row) AS up,
+    ROW_NUMBER() OVER (PARTITION BY booking_id ORDER BY landed_at DESC, source_file DESC,
+      sheet_row DESC) AS down,
+    COUNT(*) OVER (PARTITION BY booking_id) AS n_rows
+  FROM cb WHERE booking_id IS NOT NULL)
+SELECT f.booking_id, f.n_rows, d.changed AS changed_columns, d.changed <> '' AS amended
+FROM ranked f JOIN ranked l ON f.booking_id = l.booking_id AND f.up = 1 AND l.down = 1,
+  LATERAL (SELECT concat_ws(',', CASE WHEN f.property_id IS DISTINCT FROM l.property_id THEN 'property_id' END, CASE WHEN f.check_in IS DISTINCT FROM l.check_in THEN 'check_in' END, CASE WHEN f.check_out IS DISTINCT FROM l.check_out THEN 'check_out' END, CASE WHEN f.num_guests IS DISTINCT FROM l.num_guests THEN 'num_guests' END, CASE WHEN f.room_rate IS DISTINCT FROM l.room_rate THEN 'room_rate' END, CASE WHEN f.currency IS DISTINCT FROM l.currency THEN 'currency' END, CASE WHEN f.revenue IS DISTINCT FROM l.revenue THEN 'revenue' END, CASE WHEN f.booking_channel IS DISTINCT FROM l.booking_channel THEN 'booking_channel' END, CASE WHEN f.created_at IS DISTINCT FROM l.created_at THEN 'created_at' END) AS changed) d
+WHERE f.n_rows >= 2
+"""

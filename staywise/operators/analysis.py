@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from staywise.functions.dates import whole_days_between
 from staywise.functions.money import exact_cents_sum
 from staywise.operators.validation import REASON
+from staywise.sources.sheets import ORDER, extract_order
 
 
 def quarantine_rate_by_file(flagged: DataFrame) -> DataFrame:
@@ -306,3 +307,30 @@ def property_sheet_conflicts(clean_properties: DataFrame, flagged: DataFrame) ->
         )
         .withColumn("extra_modelled_rows", F.col("accepted_bookings") * (F.col("n_rows") - 1))
     )
+
+
+def duplicate_amendment_diff(cleaned: DataFrame, content=VERSION_COLUMNS) -> DataFrame:
+    """For each repeated non-null booking id, the columns that differ between its
+    first and its latest row in extract order (comma-separated, in column
+    order; empty when the latest row is an unchanged re-send).
+
+    First and latest rows come from min_by and max_by over the extract order,
+    combined on the map side, so a hot id is reduced before the shuffle.
+    """
+    rows = cleaned if ORDER in cleaned.columns else cleaned.withColumn(ORDER, extract_order())
+    payload = F.struct(*[F.col(c) for c in content])
+    versions = (
+        rows.where(F.col("booking_id").isNotNull())
+        .groupBy("booking_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.min_by(payload, F.col(ORDER)).alias("_first"),
+            F.max_by(payload, F.col(ORDER)).alias("_latest"),
+        )
+        .where(F.col("n_rows") >= 2)
+    )
+    changed = F.concat_ws(",", *[
+        F.when(~F.col(f"_first.{c}").eqNullSafe(F.col(f"_latest.{c}")), F.lit(c)) for c in content
+    ])
+    return versions.select("booking_id", "n_rows", changed.alias("changed_columns"),
+                           (changed != "").alias("amended"))
