@@ -134,3 +134,21 @@ def test_failed_gate_blocks_publishing(spark, scratch):
     _, gates, published = run_gated_load(good, scratch, row_count_bounds={"accepted": (1, 10)})
     assert published and gates.where(~F.col("passed")).count() == 0
     assert csv_files.scan_modelled_csv(spark, f"{scratch}/bookings_clean", view=None).count() == 2
+
+
+def test_partitioned_files_are_sorted_by_property(spark, small_dir, scratch):
+    from staywise.sources.sheets import read_landed_tables
+    from staywise.sources.storage import current_version
+
+    load = plan_load(read_landed_tables(spark, small_dir))
+    layout.write_partitioned_bookings(load.modelled, scratch)
+    files = (
+        spark.read.parquet(current_version(spark, scratch))
+        .select(F.input_file_name().alias("file"), "property_id", "check_in_month")
+        .toPandas()
+    )
+    assert files["file"].nunique() > 1
+    for _, part in files.groupby("file", sort=False):
+        ids = list(part["property_id"])
+        assert ids == sorted(ids)
+        assert part["check_in_month"].nunique() == 1

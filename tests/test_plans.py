@@ -55,3 +55,15 @@ def test_session_settings():
     assert RECOMMENDED_CONF["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert shuffle_partitions_for(100 * 2**40) == 409600
     assert shuffle_partitions_for(10) == 8
+
+
+def test_configure_applies_settings():
+    from pyspark.sql import SparkSession
+
+    from staywise.session import RECOMMENDED_CONF, configure
+
+    builder = configure(SparkSession.builder, checkpoint_dir="/shared/ckpt", input_bytes=2**30)
+    options = builder._options
+    assert all(options[k] == v for k, v in RECOMMENDED_CONF.items())
+    assert options["spark.checkpoint.dir"] == "/shared/ckpt"
+    assert options["spark.sql.shuffle.partitions"] == "8"
