@@ -91,3 +91,22 @@ def test_job_matches_sql(spark, small_dir, name):
 @pytest.mark.parametrize("name", ODD_CASES)
 def test_job_matches_sql_on_odd_rows(spark, data_root, name):
     _compare(spark, os.path.join(data_root, "odd"), name)
+
+
+def test_results_do_not_depend_on_partitioning_or_time_zone(spark, small_dir):
+    def snapshot():
+        return {name: sorted((_norm(r) for r in CASES[name][0](spark, small_dir).collect()), key=_key)
+                for name in ("transform_bookings", "dq_summary", "property_rank_in_country",
+                             "channel_stats", "late_landing_rows")}
+
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        first = snapshot()
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+        assert snapshot() == first
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
