@@ -39,15 +39,20 @@ def with_duplicate_flag(cleaned: DataFrame, id_col: str = "booking_id") -> DataF
     Null ids are equal to each other. The first row per id comes from a
     grouped minimum, which Spark pre-aggregates on the map side, and is joined
     back on the id; a hot id (even a third of all rows) is split by adaptive
-    skew-join handling instead of landing in one window partition.
+    skew-join handling instead of landing in one window partition. The
+    grouping and the join use the same null-safe key columns, so the grouped
+    minimum is already partitioned for the join and is not shuffled again.
     """
     if ORDER not in cleaned.columns:
         cleaned = cleaned.withColumn(ORDER, extract_order())
-    firsts = cleaned.groupBy(F.col(id_col).alias("_dup_id")).agg(F.min(ORDER).alias("_first"))
+    keyed = cleaned.withColumns(
+        {"_id_key": F.coalesce(F.col(id_col), F.lit("")), "_id_null": F.col(id_col).isNull()}
+    )
+    firsts = keyed.groupBy("_id_key", "_id_null").agg(F.min(ORDER).alias("_first"))
     return (
-        cleaned.join(firsts, F.col(id_col).eqNullSafe(F.col("_dup_id")), "inner")
+        keyed.join(firsts, ["_id_key", "_id_null"])
         .withColumn("_is_duplicate", F.col(ORDER) > F.col("_first"))
-        .drop("_dup_id", "_first")
+        .drop("_id_key", "_id_null", "_first")
     )
 
 
