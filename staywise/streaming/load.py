@@ -120,18 +120,17 @@ class StreamingBookingLoad:
         attempt = uuid.uuid4().hex
         cleaned = with_extract_order(cleaning.clean_bookings(batch))
 
-        firsts = pin(
-            cleaned.groupBy(F.col("booking_id").alias("_dup_id")).agg(F.min(ORDER).alias("_first"))
-        )
-        seen = self._seen_ids_in_range(spark, firsts).select(
+        ids = cleaned.select(F.col("booking_id").alias("_batch_id")).distinct()
+        seen = self._seen_ids_in_range(spark, ids).select(
             F.col("booking_id").alias("_seen_id"), F.lit(True).alias("_seen")
         )
+        # Duplicates within the batch, then ids already seen in earlier batches.
         with_dups = (
-            cleaned.join(firsts, F.col("booking_id").eqNullSafe(F.col("_dup_id")))
+            validation.with_duplicate_flag(cleaned)
             .join(seen, F.col("booking_id").eqNullSafe(F.col("_seen_id")), "left")
             .withColumn("_is_duplicate",
-                        F.coalesce(F.col("_seen"), F.lit(False)) | (F.col(ORDER) > F.col("_first")))
-            .drop("_dup_id", "_first", "_seen_id", "_seen")
+                        F.col("_is_duplicate") | F.coalesce(F.col("_seen"), F.lit(False)))
+            .drop("_seen_id", "_seen")
         )
         flagged = validation.apply_rules(
             validation.with_listed_flag(with_dups, self.property_ids),
@@ -139,8 +138,8 @@ class StreamingBookingLoad:
         )
         flagged = pin(flagged)
         modelled = pin(enrich.transform_bookings(validation.accepted_rows(flagged), self.properties, self.fx))
-        new_ids = firsts.join(seen, F.col("_dup_id").eqNullSafe(F.col("_seen_id")), "left_anti").select(
-            F.col("_dup_id").alias("booking_id")
+        new_ids = ids.join(seen, F.col("_batch_id").eqNullSafe(F.col("_seen_id")), "left_anti").select(
+            F.col("_batch_id").alias("booking_id")
         )
         reasons = (
             flagged.where(F.col(validation.REASON).isNotNull())
@@ -170,7 +169,7 @@ class StreamingBookingLoad:
             "append"
         ).parquet(self._path(COMMITS))
 
-    def _seen_ids_in_range(self, spark: SparkSession, firsts: DataFrame) -> DataFrame:
+    def _seen_ids_in_range(self, spark: SparkSession, ids: DataFrame) -> DataFrame:
         """Seen ids that can match this batch: within its id range, or null.
 
         The range is exact (no id outside it can match), and because seen
@@ -178,8 +177,8 @@ class StreamingBookingLoad:
         min/max statistics fall outside it; with ids issued roughly in time
         order, a batch reads a small part of the history.
         """
-        bounds = firsts.agg(F.min("_dup_id").alias("lo"), F.max("_dup_id").alias("hi"),
-                            F.count_if(F.col("_dup_id").isNull()).alias("nulls")).first()
+        bounds = ids.agg(F.min("_batch_id").alias("lo"), F.max("_batch_id").alias("hi"),
+                         F.count_if(F.col("_batch_id").isNull()).alias("nulls")).first()
         seen = self.committed(spark, "seen_ids")
         in_range = F.lit(False)
         if bounds["lo"] is not None:
