@@ -67,3 +67,11 @@ def test_configure_applies_settings():
     assert all(options[k] == v for k, v in RECOMMENDED_CONF.items())
     assert options["spark.checkpoint.dir"] == "/shared/ckpt"
     assert options["spark.sql.shuffle.partitions"] == "8"
+
+
+def test_broadcast_only_under_the_row_limit(spark):
+    from staywise.operators.joins import broadcast_if_small
+
+    small = spark.range(3)
+    assert "broadcast" in broadcast_if_small(small, max_rows=3)._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in broadcast_if_small(small, max_rows=2)._jdf.queryExecution().logical().toString().lower()
