@@ -81,6 +81,17 @@ def shingle_set(text: str, hashes: dict[str, int]) -> np.ndarray:
     return np.unique(_mix(shingles))
 
 
+def packed_set(shingles: np.ndarray) -> bytes:
+    """The upper six bytes of each hash, enough to tell the elements of two sets apart."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def unpacked_set(content: bytes) -> np.ndarray:
+    wide = np.zeros((len(content) // 6, 8), dtype=np.uint8)
+    wide[:, 2:] = np.frombuffer(content, dtype=np.uint8).reshape(-1, 6)
+    return wide.view("<u8").ravel()
+
+
 def parity_sketch(shingles: np.ndarray) -> bytes:
     """Bit i tells whether an odd number of elements fall on i.
 
@@ -152,7 +163,7 @@ def _make_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             shingles = shingle_set(text or "", hashes)
-            content = shingles.tobytes()
+            content = packed_set(shingles)
             entry = seen.setdefault(xxhash.xxh3_128_digest(content), next_row) if len(shingles) else next_row
             first = entry == next_row and len(shingles) > 0
             rows.append((doc_id, next_row, entry, len(shingles), content if first else None,
@@ -174,7 +185,7 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        made = [signatures(np.frombuffer(content, dtype=np.uint64)) for content in batch.column(1).to_pylist()]
+        made = [signatures(unpacked_set(content)) for content in batch.column(1).to_pylist()]
         if made:
             owners = np.repeat(batch.column(0).to_numpy(), [len(x) for x in made])
             yield pa.RecordBatch.from_arrays(
@@ -226,7 +237,7 @@ def _may_be_similar(size_a: pd.Series, sketch_a: pd.Series, size_b: pd.Series, s
 def _is_similar(set_a: pd.Series, set_b: pd.Series) -> pd.Series:
     result = []
     for a, b in zip(set_a, set_b):
-        a, b = np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64)
+        a, b = unpacked_set(a), unpacked_set(b)
         common = len(np.intersect1d(a, b, assume_unique=True))
         result.append(100 * common >= PERCENT * (len(a) + len(b) - common))
     return pd.Series(result, dtype=bool)
@@ -246,6 +257,9 @@ def _links(pairs: DataFrame, entries: DataFrame, sketched: bool = False) -> Data
     if not sketched:
         close = _joined(pairs, entries, "sketch").filter(_may_be_similar("n_a", "x_a", "n_b", "x_b"))
         pairs = pin(close.select("a", "b"))
+    # Few sets are left to compare; the others need not be shuffled.
+    needed = pin(pairs.select(F.explode(F.array("a", "b")).alias("entry_id")).distinct())
+    entries = entries.join(broadcast_if_small(needed), "entry_id", "left_semi")
     return pin(_joined(pairs, entries, "shingles").filter(_is_similar("x_a", "x_b")).select("a", "b"))
 
 
@@ -340,9 +354,8 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = pin(docs.select(F.col(f"`{id_col}`").cast("long"), F.col(f"`{text_col}`")).mapInArrow(_make_sets, SETS_SCHEMA))
     entries = rows.filter(F.col("shingles").isNotNull()).select("entry_id", "n_shingles", "shingles", "sketch")
     signed = entries.select("entry_id", "shingles").mapInArrow(_sign, "signature long, entry_id long")
-    # A leader of its own for each bucket, so that similar sets meet several.
     buckets = pin(
-        signed.repartition("signature").sortWithinPartitions("signature", F.xxhash64("entry_id", "signature"))
+        signed.repartition("signature").sortWithinPartitions("signature", "entry_id")
         .mapInArrow(_buckets, "signature long, entry_id long, leader long")
     )
     stars = buckets.filter("entry_id <> leader").select(
