@@ -32,7 +32,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 # Words that a task remembers before it starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 
 PIECES_SCHEMA = "doc_id long, ids array<int>, starts array<long>, ends array<long>"
 DIGEST_SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, covered_bytes long"

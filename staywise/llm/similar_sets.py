@@ -50,7 +50,9 @@ LARGE_SET = 100
 # Sets of a bucket that are compared with each other in one piece of work.
 BLOCK_SETS = 4096
 # Word hashes that a task remembers before it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
+# Documents whose sets are made at a time.
+DOCUMENTS_AT_ONCE = 1000
 
 SETS_SCHEMA = "doc_id long, row_id long, entry_id long, n_shingles long, shingles binary, sketch binary"
 
@@ -160,18 +162,20 @@ def _make_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     next_row = TaskContext.get().partitionId() << 36
     hashes, seen = _WordHashes(), {}
     for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            shingles = shingle_set(text or "", hashes)
-            content = packed_set(shingles)
-            entry = seen.setdefault(xxhash.xxh3_128_digest(content), next_row) if len(shingles) else next_row
-            first = entry == next_row and len(shingles) > 0
-            rows.append((doc_id, next_row, entry, len(shingles), content if first else None,
-                         parity_sketch(shingles) if first else None))
-            next_row += 1
-        if len(hashes) > REMEMBERED_WORDS:
-            hashes, seen = _WordHashes(), {}
-        yield _batch(rows, SETS_SCHEMA)
+        for start in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
+            part = batch.slice(start, DOCUMENTS_AT_ONCE)
+            rows = []
+            for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                shingles = shingle_set(text or "", hashes)
+                content = packed_set(shingles)
+                entry = seen.setdefault(xxhash.xxh3_128_digest(content), next_row) if content else next_row
+                first = entry == next_row and len(content) > 0
+                rows.append((doc_id, next_row, entry, len(shingles), content if first else None,
+                             parity_sketch(shingles) if first else None))
+                next_row += 1
+                if len(hashes) > REMEMBERED_WORDS:
+                    hashes.clear()
+            yield _batch(rows, SETS_SCHEMA)
 
 
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
@@ -185,9 +189,10 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        made = [signatures(unpacked_set(content)) for content in batch.column(1).to_pylist()]
-        if made:
-            owners = np.repeat(batch.column(0).to_numpy(), [len(x) for x in made])
+        for start in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
+            part = batch.slice(start, DOCUMENTS_AT_ONCE)
+            made = [signatures(unpacked_set(content)) for content in part.column(1).to_pylist()]
+            owners = np.repeat(part.column(0).to_numpy(), [len(x) for x in made])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(made).view(np.int64)), pa.array(owners)], names=["signature", "entry_id"]
             )

@@ -31,7 +31,7 @@ HELD_OUT = (3, 1)
 
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 20.0, 1.0
 PASSES = 4
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 250_000
 
 
 class WordHashes(dict):
