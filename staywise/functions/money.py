@@ -7,6 +7,18 @@ from pyspark.sql import functions as F
 
 # Exact cents: sums of cents never lose precision up to 36 integer digits.
 CENTS = "decimal(38,2)"
+# From here on, a double can't tell single cents apart, so nothing is lost by adding doubles.
+LARGE = 1e15
+
+
+def is_large(value: Column) -> Column:
+    """Whether an amount is summed as a double, since it may not fit exact cents."""
+    return F.abs(value) >= LARGE
+
+
+def with_large(exact: Column, large: Column) -> Column:
+    """Total of an exact sum and a sum of large amounts, either of which may be null."""
+    return F.when(large.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + large)
 
 
 def round_half_even_cents(value: Column) -> Column:
@@ -19,8 +31,9 @@ def round_half_even_cents(value: Column) -> Column:
 
 
 def exact_cents_sum(value: Column) -> Column:
-    """Exact sum of values that are whole cents, as double; null when all are null."""
-    return F.sum(value.cast(CENTS)).cast("double")
+    """Sum of values that are whole cents, as double, exact without large ones; null when all are null."""
+    exact = F.sum(F.when(~is_large(value), value.cast(CENTS))).cast("double")
+    return with_large(exact, F.sum(F.when(is_large(value), value)))
 
 
 def half_up_mean(total: Column, count: Column, decimals: int) -> Column:

@@ -17,7 +17,7 @@ from staywise.plans import batch, layout, report_run
 from staywise.sources import csv_files
 from staywise.sources.sheets import read_landed_tables
 from staywise.sources.sheets import scan_booking_extract as _scan_extract
-from staywise.sources.storage import new_run_folder
+from staywise.sources.storage import new_run_folder, pin
 from staywise.operators.cleaning import TRIM_NULLS_SQL, sql_parse_mixed_timestamp
 from staywise.operators.enrich import MODELLED_CTES_SQL
 from staywise.operators.validation import NIGHTS_SQL, VALIDATED_CTES_SQL
@@ -34,9 +34,19 @@ def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _flags(spark: SparkSession, tables_dir: str, rule: str) -> DataFrame:
-    """Rows one rule flags: key and cleaned booking_id."""
-    flagged = _load(spark, tables_dir).flagged
-    return flagged.where(F.col(validation.HIT_PREFIX + rule)).select(*_KEY, "booking_id")
+    """Rows one rule flags: key, cleaned booking_id and property_id.
+
+    Only the rules on repeated ids and unlisted properties look beyond the row.
+    """
+    raw = read_landed_tables(spark, tables_dir)
+    rows = cleaning.clean_bookings(raw.bookings)
+    if rule == "duplicate_id":
+        rows = validation.with_duplicate_flag(rows)
+    if rule == "orphan_property":
+        rows = validation.with_listed_flag(
+            rows, pin(quality.distinct_property_ids(cleaning.clean_properties(raw.properties))))
+    predicate = next(r.predicate for r in validation.booking_rules() if r.name == rule)
+    return rows.where(predicate).select(*_KEY, "booking_id", "property_id")
 
 
 # ------------------------------------------------------------------ sources
@@ -96,50 +106,47 @@ def clean_fx(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------- validation
 
 def rule_duplicate_id(spark, tables_dir):
-    return _flags(spark, tables_dir, "duplicate_id")
+    return _flags(spark, tables_dir, "duplicate_id").drop("property_id")
 
 
 def rule_check_in_null(spark, tables_dir):
-    return _flags(spark, tables_dir, "check_in_null")
+    return _flags(spark, tables_dir, "check_in_null").drop("property_id")
 
 
 def rule_check_out_null(spark, tables_dir):
-    return _flags(spark, tables_dir, "check_out_null")
+    return _flags(spark, tables_dir, "check_out_null").drop("property_id")
 
 
 def rule_date_order(spark, tables_dir):
-    return _flags(spark, tables_dir, "date_order")
+    return _flags(spark, tables_dir, "date_order").drop("property_id")
 
 
 def rule_max_nights(spark, tables_dir):
-    return _flags(spark, tables_dir, "max_nights")
+    return _flags(spark, tables_dir, "max_nights").drop("property_id")
 
 
 def rule_revenue_null(spark, tables_dir):
-    return _flags(spark, tables_dir, "revenue_null")
+    return _flags(spark, tables_dir, "revenue_null").drop("property_id")
 
 
 def rule_revenue_nonpositive(spark, tables_dir):
-    return _flags(spark, tables_dir, "revenue_nonpositive")
+    return _flags(spark, tables_dir, "revenue_nonpositive").drop("property_id")
 
 
 def rule_guests_null(spark, tables_dir):
-    return _flags(spark, tables_dir, "guests_null")
+    return _flags(spark, tables_dir, "guests_null").drop("property_id")
 
 
 def rule_max_guests(spark, tables_dir):
-    return _flags(spark, tables_dir, "max_guests")
+    return _flags(spark, tables_dir, "max_guests").drop("property_id")
 
 
 def rule_unknown_currency(spark, tables_dir):
-    return _flags(spark, tables_dir, "unknown_currency")
+    return _flags(spark, tables_dir, "unknown_currency").drop("property_id")
 
 
 def rule_orphan_property(spark: SparkSession, tables_dir: str) -> DataFrame:
-    flagged = _load(spark, tables_dir).flagged
-    return flagged.where(F.col(validation.HIT_PREFIX + "orphan_property")).select(
-        *_KEY, "booking_id", "property_id"
-    )
+    return _flags(spark, tables_dir, "orphan_property")
 
 
 def validate_first_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -819,8 +826,10 @@ SELECT k.currency, k.first_rate_day, k.last_rate_day, k.days_with_rate,
 FROM (SELECT currency, min(valid_from) AS first_rate_day, max(valid_from) AS last_rate_day,
     count(*) AS days_with_rate FROM known GROUP BY currency) k
 LEFT JOIN (SELECT currency, count(*) AS gap_days FROM gaps GROUP BY currency) g ON k.currency = g.currency
-LEFT JOIN (SELECT mb.currency, count(*) AS n FROM mb JOIN gaps
-    ON mb.currency = gaps.currency AND CAST(mb.created_at AS DATE) = CAST(gaps.d AS DATE)
+LEFT JOIN (SELECT mb.currency, count(*) AS n FROM mb
+  JOIN (SELECT currency, max(valid_from) AS last_day FROM known GROUP BY currency) l ON mb.currency = l.currency
+  LEFT JOIN gaps ON mb.currency = gaps.currency AND CAST(mb.created_at AS DATE) = CAST(gaps.d AS DATE)
+  WHERE gaps.d IS NOT NULL OR CAST(mb.created_at AS DATE) > l.last_day
   GROUP BY mb.currency) b ON k.currency = b.currency
 """
 

@@ -82,6 +82,9 @@ def fx_rate_gaps(clean_fx: DataFrame, modelled: DataFrame, day_col: str = "creat
     """Per known currency: its rate history span, days with and without a rate, and
     the modelled bookings made on a day without one (they use an earlier day's rate).
 
+    Days after a currency's last rate count for the bookings, but not as gap
+    days, since their number has no end.
+
     Gap days come from expanding each validity interval longer than one day;
     the day table is sized by the FX calendar, and is broadcast only when its
     counted size is within the limit.
@@ -98,12 +101,15 @@ def fx_rate_gaps(clean_fx: DataFrame, modelled: DataFrame, day_col: str = "creat
     )
     gap_days = gaps.groupBy(F.col("_gap_currency").alias("currency")).agg(
         F.count(F.lit(1)).alias("gap_days"))
+    last = spans.select(F.col("currency").alias("_last_currency"), "last_rate_day")
     booked = (
-        modelled.select("currency", F.col(day_col).cast("date").alias("_day"))
+        modelled.groupBy("currency", F.col(day_col).cast("date").alias("_day")).agg(F.count(F.lit(1)).alias("_bookings"))
+        .join(F.broadcast(last), F.col("currency") == F.col("_last_currency"))
         .join(broadcast_if_small(gaps),
-              (F.col("currency") == F.col("_gap_currency")) & (F.col("_day") == F.col("_gap_day")))
+              (F.col("currency") == F.col("_gap_currency")) & (F.col("_day") == F.col("_gap_day")), "left")
+        .where(F.col("_gap_day").isNotNull() | (F.col("_day") > F.col("last_rate_day")))
         .groupBy(F.col("currency").alias("_booked_currency"))
-        .agg(F.count(F.lit(1)).alias("bookings_on_gap_days"))
+        .agg(F.sum("_bookings").alias("bookings_on_gap_days"))
     )
     return (
         spans.join(gap_days, "currency", "left")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywise.functions.money import CENTS, exact_cents_sum, half_up_mean
+from staywise.functions.money import CENTS, exact_cents_sum, half_up_mean, is_large, with_large
 from staywise.sources.sheets import with_dense_rank
 
 
@@ -56,14 +56,17 @@ def channel_stats(modelled: DataFrame) -> DataFrame:
         F.count("booking_id").alias("num_bookings"),
         F.sum("num_nights").alias("_nights"),
         F.count("num_nights").alias("_n_nights"),
-        F.sum(F.col("revenue_zar").cast(CENTS)).alias("_revenue"),
+        F.sum(F.when(~is_large(F.col("revenue_zar")), F.col("revenue_zar").cast(CENTS))).alias("_revenue"),
+        F.sum(F.when(is_large(F.col("revenue_zar")), F.col("revenue_zar"))).alias("_large"),
         F.count("revenue_zar").alias("_n_revenue"),
     )
+    exact_mean = half_up_mean(F.col("_revenue"), F.col("_n_revenue"), 2)
+    large_mean = with_large(F.col("_revenue").cast("double"), F.col("_large")) / F.nullif("_n_revenue", F.lit(0))
     return stats.select(
         "booking_channel",
         "num_bookings",
         half_up_mean(F.col("_nights"), F.col("_n_nights"), 1).alias("avg_nights"),
-        half_up_mean(F.col("_revenue"), F.col("_n_revenue"), 2).alias("avg_revenue_zar"),
+        F.when(F.col("_large").isNull(), exact_mean).otherwise(large_mean).alias("avg_revenue_zar"),
     ).orderBy(F.desc("num_bookings"), F.asc_nulls_last("booking_channel"))
 
 

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from staywise import config
 from staywise.functions.dates import whole_days_between
 from staywise.operators.cleaning import CLEANED_BOOKINGS_SQL, CLEANED_PROPERTIES_SQL
+from staywise.operators.joins import broadcast_if_small
 from staywise.sources.sheets import ORDER, extract_order
+from staywise.sources.storage import pin
 
 REASON = "rejection_reason"
 HIT_PREFIX = "_hit_"
@@ -36,22 +38,26 @@ class Rule:
 def with_duplicate_flag(cleaned: DataFrame, id_col: str = "booking_id") -> DataFrame:
     """Add ``_is_duplicate``: an earlier row in extract order has the same id.
 
-    Null ids are equal to each other. The first row per id comes from a
-    grouped minimum, which Spark pre-aggregates on the map side, and is joined
-    back on the id; a hot id (even a third of all rows) is split by adaptive
-    skew-join handling instead of landing in one window partition. The
-    grouping and the join use the same null-safe key columns, so the grouped
-    minimum is already partitioned for the join and is not shuffled again.
+    Null ids are equal to each other. The first row of each id that occurs
+    more than once comes from a grouped minimum, which Spark pre-aggregates on
+    the map side. These few ids are stored and joined back: as a broadcast while
+    their counted number is small, so that the bookings need no shuffle, and
+    otherwise by a shuffle of two plain tables, where adaptive execution can
+    split an id that very many rows share.
     """
     if ORDER not in cleaned.columns:
         cleaned = cleaned.withColumn(ORDER, extract_order())
     keyed = cleaned.withColumns(
         {"_id_key": F.coalesce(F.col(id_col), F.lit("")), "_id_null": F.col(id_col).isNull()}
     )
-    firsts = keyed.groupBy("_id_key", "_id_null").agg(F.min(ORDER).alias("_first"))
+    repeated = pin(
+        keyed.groupBy("_id_key", "_id_null")
+        .agg(F.min(ORDER).alias("_first"), F.count(F.lit(1)).alias("_rows"))
+        .where("_rows > 1").drop("_rows")
+    )
     return (
-        keyed.join(firsts, ["_id_key", "_id_null"])
-        .withColumn("_is_duplicate", F.col(ORDER) > F.col("_first"))
+        keyed.join(broadcast_if_small(repeated), ["_id_key", "_id_null"], "left")
+        .withColumn("_is_duplicate", F.coalesce(F.col(ORDER) > F.col("_first"), F.lit(False)))
         .drop("_id_key", "_id_null", "_first")
     )
 
@@ -116,7 +122,6 @@ def booking_rules(max_nights: int | Column = config.MAX_NIGHTS,
     """
     check_in, check_out = F.col("check_in"), F.col("check_out")
     revenue, guests = F.col("revenue"), F.col("num_guests")
-    both_dates = check_in.isNotNull() & check_out.isNotNull()
     if isinstance(max_nights, Column):
         nights_reason = F.concat(
             F.lit("Stay length > "), max_nights.cast("string"), F.lit(" nights (implausible outlier)")
@@ -138,14 +143,14 @@ def booking_rules(max_nights: int | Column = config.MAX_NIGHTS,
     rules += [
         Rule("check_in_null", config.REASON_CHECK_IN, check_in.isNull()),
         Rule("check_out_null", config.REASON_CHECK_OUT, check_out.isNull()),
-        Rule("date_order", config.REASON_DATE_ORDER, both_dates & (check_out <= check_in)),
+        Rule("date_order", config.REASON_DATE_ORDER, check_out <= check_in),
         Rule("max_nights", nights_reason,
-             both_dates & (whole_days_between(check_in, check_out) > nights_limit)),
+             whole_days_between(check_in, check_out) > nights_limit),
         Rule("revenue_null", config.REASON_REVENUE_NULL, revenue.isNull()),
         Rule("revenue_nonpositive", config.REASON_REVENUE_NONPOSITIVE,
-             revenue.isNotNull() & (revenue <= 0)),
+             revenue <= 0),
         Rule("guests_null", config.REASON_GUESTS_NULL, guests.isNull()),
-        Rule("max_guests", guests_reason, guests.isNotNull() & (guests > guests_limit)),
+        Rule("max_guests", guests_reason, guests > guests_limit),
         Rule("orphan_property", config.REASON_ORPHAN, ~F.col("_listed")),
         Rule("unknown_currency", config.REASON_CURRENCY, F.col("currency").isNull()),
     ]

@@ -68,7 +68,8 @@ def plan_load(raw: LandedTables, max_nights: int = config.MAX_NIGHTS,
     cleaned = with_extract_order(cleaning.clean_bookings(raw.bookings))
     properties = cleaning.clean_properties(raw.properties)
     fx = cleaning.clean_fx(raw.fx)
-    property_ids = quality.distinct_property_ids(properties)
+    # Stored, so that a property with very many bookings can be split in the joins with it.
+    property_ids = pin(quality.distinct_property_ids(properties))
     flagged = validation.validate(cleaned, property_ids, max_nights, max_guests)
     return BookingLoad(raw, cleaned, properties, fx, property_ids, flagged, max_nights, max_guests)
 

@@ -19,16 +19,16 @@ def write_partitioned_bookings(modelled: DataFrame, target: str,
                                max_records_per_file: int = 5_000_000) -> str:
     """Write a new version of the table, one folder per check_in_month, rows sorted by property.
 
-    Rows are range-partitioned on (check_in_month, property_id), so a busy
-    month is spread over several tasks and files instead of one, and every
-    file holds its rows in property order for efficient property filters.
+    Rows are range-partitioned on (check_in_month, property_id, booking_id), so
+    a busy month, or one property's month, is spread over several tasks and
+    files instead of one, and every file holds its rows in property order for efficient property filters.
     The new version replaces the whole table for readers; no stale month
     survives. Returns the version folder.
     """
     month = F.trunc(F.col("check_in").cast("date"), "month")
     rows = modelled.select(*config.MODELLED_COLUMNS).withColumn("check_in_month", month)
     n = range_partitions or modelled.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    laid_out = rows.repartitionByRange(int(n), "check_in_month", "property_id").sortWithinPartitions(
+    laid_out = rows.repartitionByRange(int(n), "check_in_month", "property_id", "booking_id").sortWithinPartitions(
         "check_in_month", "property_id"
     )
     return write_new_version(

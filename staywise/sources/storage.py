@@ -13,6 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,11 @@ def shared_root(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because its path doesn't exist, rather than for any other reason."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the shared root, unique to this call."""
     return f"{shared_root(spark)}/staywise/{label}-{time.time_ns()}-{uuid.uuid4().hex[:8]}"

@@ -7,15 +7,17 @@ batch or earlier in the same batch, so the set of seen ids is kept as a table
 next to the outputs.
 
 Exactly once: each batch writes its outputs to a folder unique to its
-attempt and then appends (batch_id, attempt) to a commit log. Readers only
-see committed attempts, and a batch found in the log is skipped when the
-stream replays it after a restart, so no row is lost or written twice and no
+attempt and then appends (batch_id, attempt, stream) to a commit log. Readers
+only see committed attempts, and a batch that the log has for the same stream is
+skipped when the stream replays it after a restart, so no row is lost or written twice and no
 file is ever deleted.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,11 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
 from staywise import config
-from staywise.functions.money import CENTS
+from staywise.functions.money import CENTS, is_large, with_large
 from staywise.operators import cleaning, enrich, quality, validation
 from staywise.operators.joins import broadcast_if_small
 from staywise.sources.sheets import ORDER, with_extract_order
-from staywise.sources.storage import pin
+from staywise.sources.storage import is_missing, pin
 
 COMMITS = "_commits"
 ORDER_TYPE = T.StructType(
@@ -54,6 +56,7 @@ TABLE_SCHEMAS = {
         [
             T.StructField("check_in_month", T.DateType()),
             T.StructField("revenue_cents", T.DecimalType(38, 2)),
+            T.StructField("large_revenue", T.DoubleType()),
             T.StructField("num_bookings", T.LongType()),
         ]
     ),
@@ -68,6 +71,8 @@ TABLE_SCHEMAS = {
 COMMIT_SCHEMA = T.StructType(
     [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
 )
+# Batch numbers start anew for each stream, so the log also names the stream.
+LOG_SCHEMA = T.StructType([*COMMIT_SCHEMA.fields, T.StructField("stream", T.StringType())])
 
 
 class StreamingBookingLoad:
@@ -89,9 +94,11 @@ class StreamingBookingLoad:
 
     def commits(self, spark: SparkSession) -> DataFrame:
         try:
-            return spark.read.schema(COMMIT_SCHEMA).parquet(self._path(COMMITS))
-        except AnalysisException:
-            return spark.createDataFrame([], COMMIT_SCHEMA)
+            return spark.read.schema(LOG_SCHEMA).parquet(self._path(COMMITS))
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
+            return spark.createDataFrame([], LOG_SCHEMA)
 
     def committed(self, spark: SparkSession, table: str) -> DataFrame:
         """Rows of ``table`` written by committed batch attempts only."""
@@ -99,7 +106,9 @@ class StreamingBookingLoad:
         full = T.StructType(list(schema.fields) + list(COMMIT_SCHEMA.fields))
         try:
             rows = spark.read.schema(full).parquet(self._path(table))
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return spark.createDataFrame([], schema)
         # One commit row per micro-batch ever run: checked before broadcasting.
         commits = broadcast_if_small(self.commits(spark))
@@ -112,10 +121,14 @@ class StreamingBookingLoad:
     def _write(self, df: DataFrame, table: str, batch_id: int, attempt: str) -> None:
         df.write.mode("append").parquet(f"{self._path(table)}/batch_id={batch_id}/attempt={attempt}")
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Validate one micro-batch against all earlier ones and commit its outputs."""
+    def process_batch(self, batch: DataFrame, batch_id: int, stream: str = "") -> None:
+        """Validate one micro-batch against all earlier ones and commit its outputs.
+
+        ``stream`` tells streams apart that write to the same folder.
+        """
         spark = batch.sparkSession
-        if self.commits(spark).where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+        same = (F.col("batch_id") == batch_id) & (F.coalesce("stream", F.lit("")) == stream)
+        if not self.commits(spark).where(same).isEmpty():
             return
         attempt = uuid.uuid4().hex
         cleaned = with_extract_order(cleaning.clean_bookings(batch))
@@ -149,7 +162,8 @@ class StreamingBookingLoad:
         revenue = modelled.groupBy(
             F.trunc(F.col("check_in").cast("date"), "month").alias("check_in_month")
         ).agg(
-            F.sum(F.col("revenue_zar").cast(CENTS)).alias("revenue_cents"),
+            F.sum(F.when(~is_large(F.col("revenue_zar")), F.col("revenue_zar").cast(CENTS))).alias("revenue_cents"),
+            F.sum(F.when(is_large(F.col("revenue_zar")), F.col("revenue_zar"))).alias("large_revenue"),
             F.count("booking_id").alias("num_bookings"),
         )
         one = F.lit(0).alias("_one")
@@ -165,7 +179,7 @@ class StreamingBookingLoad:
         self._write(reasons, "reason_counts", batch_id, attempt)
         self._write(revenue, "revenue_by_month", batch_id, attempt)
         self._write(counts, "load_counts", batch_id, attempt)
-        spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA).coalesce(1).write.mode(
+        spark.createDataFrame([(batch_id, attempt, stream)], LOG_SCHEMA).coalesce(1).write.mode(
             "append"
         ).parquet(self._path(COMMITS))
 
@@ -196,7 +210,9 @@ class StreamingBookingLoad:
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(landing_glob)
         )
-        writer = stream.writeStream.foreachBatch(self.process_batch).option(
+        # A stream is known by its checkpoint, which it keeps over restarts.
+        name = hashlib.sha256(checkpoint_dir.rstrip("/").encode()).hexdigest()[:16]
+        writer = stream.writeStream.foreachBatch(partial(self.process_batch, stream=name)).option(
             "checkpointLocation", checkpoint_dir
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -222,7 +238,7 @@ class StreamingBookingLoad:
             self.committed(spark, "revenue_by_month")
             .groupBy("check_in_month")
             .agg(
-                F.sum("revenue_cents").cast("double").alias("total_revenue_zar"),
+                with_large(F.sum("revenue_cents").cast("double"), F.sum("large_revenue")).alias("total_revenue_zar"),
                 F.sum("num_bookings").cast("long").alias("num_bookings"),
             )
             .orderBy("check_in_month")

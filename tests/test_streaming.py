@@ -39,6 +39,11 @@ def test_stream_keeps_seen_ids_across_batches_and_restarts(spark, scratch):
                            ("Rows quarantined (total)", 3)]
 
     # A replayed batch that was already committed writes nothing.
-    committed = load.commits(spark).agg(F.max("batch_id")).first()[0]
-    load.process_batch(spark.createDataFrame(second, config.BOOKING_ROWS_SCHEMA), committed)
+    last = load.commits(spark).orderBy(F.desc("batch_id")).first()
+    load.process_batch(spark.createDataFrame(second, config.BOOKING_ROWS_SCHEMA), last["batch_id"], last["stream"])
     assert load.quarantine(spark).count() == 3
+
+    # Another stream's batch with the same number is loaded.
+    other = [booking(2, booking_id="d", source_file="f3", landed_at=day2)]
+    load.process_batch(spark.createDataFrame(other, config.BOOKING_ROWS_SCHEMA), last["batch_id"], "other")
+    assert sorted(r["booking_id"] for r in load.modelled(spark).collect()) == ["a", "b", "d"]

@@ -203,3 +203,17 @@ def test_duplicates_with_a_hot_id_match_a_brute_force(spark):
         expected[(r[0], r[1])] = r[3] in seen
         seen.add(r[3])
     assert got == expected
+
+
+def test_huge_amounts_are_summed(spark):
+    from staywise.operators import reports
+
+    # Made-up amounts, one beyond the range of exact cents.
+    rows = spark.createDataFrame(
+        [("b1", "OTA", 1e37, 2, "Lodge", "South Africa"), ("b2", "OTA", 0.1, 4, "Lodge", "South Africa"),
+         ("b3", "Direct", 0.2, 1, "Inn", "South Africa"), ("b4", "Direct", 0.1, 2, "Inn", "South Africa")],
+        "booking_id string, booking_channel string, revenue_zar double, num_nights long, property_name string, country string")
+    top = [(r["property_name"], r["total_revenue_zar"]) for r in reports.top_properties(rows).collect()]
+    assert top == [("Lodge", 1e37), ("Inn", 0.3)]
+    means = {r["booking_channel"]: r["avg_revenue_zar"] for r in reports.channel_stats(rows).collect()}
+    assert means == {"OTA": 5e36, "Direct": 0.15}
