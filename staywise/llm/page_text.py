@@ -285,8 +285,11 @@ def main_texts(pages: list[str], labeller: Labeller, hashes: dict[str, int]) ->
 
 def page_texts(pages: DataFrame) -> DataFrame:
     """page_id, url and the main text of every row of ``pages`` (page_id, url, html)."""
-    sample = pages.filter(F.length("html") > 0).orderBy(F.xxhash64("page_id"), "page_id").select("html").limit(TRAINING_PAGES)
-    shared = pages.sparkSession.sparkContext.broadcast(fit_labeller([row["html"] for row in sample.collect()]))
+    # Only ids are ranked, as each task sends its share of the first ones to the driver.
+    chosen = pages.filter(F.length("html") > 0).select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES)
+    sample = pages.join(F.broadcast(chosen), "page_id", "left_semi").select("html").collect()
+    labeller = fit_labeller(sorted(row["html"] or "" for row in sample))
+    shared = pages.sparkSession.sparkContext.broadcast(labeller)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
