@@ -584,20 +584,21 @@ UNION ALL SELECT 'modelled', (SELECT count(*) FROM mb)
 UNION ALL SELECT 'dq_summary', (SELECT count(*) FROM summary)
 """
 
-_AUDIT_CTE = """audit AS (
-  SELECT 'Duplicate booking_id' AS check_name, (SELECT count(*) FROM (
-      SELECT booking_id FROM cb GROUP BY booking_id HAVING count(*) > 1) d) AS issue_count
-  UNION ALL SELECT 'check_out on or before check_in',
-    (SELECT count(*) FROM cb WHERE check_out <= check_in)
-  UNION ALL SELECT 'Orphaned property_id (no match in properties)',
-    (SELECT count(*) FROM cb LEFT JOIN (SELECT DISTINCT property_id FROM cp) p
-       ON cb.property_id = p.property_id WHERE p.property_id IS NULL)
-  UNION ALL SELECT 'Missing or non-positive revenue',
-    (SELECT count(*) FROM cb WHERE revenue IS NULL OR revenue <= 0)
-  UNION ALL SELECT 'Missing num_guests', (SELECT count(*) FROM cb WHERE num_guests IS NULL)
-  UNION ALL SELECT 'num_guests > 30 (implausible)', (SELECT count(*) FROM cb WHERE num_guests > 30)
-  UNION ALL SELECT 'Unknown/unmappable currency',
-    (SELECT count(*) FROM cb WHERE currency IS NULL OR currency NOT IN ('USD', 'EUR', 'GBP', 'ZAR')))"""
+_AUDIT_CTE = f"""audit AS (
+UNPIVOT (
+  SELECT
+    count_if(nth_row = 2) AS "{config.AUDIT_DUPLICATES}",
+    count_if(check_in >= check_out) AS "{config.AUDIT_DATE_ORDER}",
+    count_if(NOT listed) AS "{config.AUDIT_ORPHANS}",
+    count_if(coalesce(revenue, 0) <= 0) AS "{config.AUDIT_REVENUE}",
+    count_if(num_guests IS NULL) AS "{config.AUDIT_GUESTS_NULL}",
+    count_if(num_guests > {config.MAX_GUESTS}) AS "{config.audit_guests_max_name(config.MAX_GUESTS)}",
+    count_if(currency IS NULL) AS "{config.AUDIT_CURRENCY}"
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY booking_id) AS nth_row,
+      EXISTS (FROM cp WHERE cp.property_id = cb.property_id) AS listed
+    FROM cb)
+) ON COLUMNS(*) INTO NAME check_name VALUE issue_count)"""
 
 
 def _audit_sql(name: str) -> str:
