@@ -100,7 +100,7 @@ def parity_sketch(shingles: np.ndarray) -> bytes:
     Two sketches of the same length never differ in more bits than their sets
     differ in elements.
     """
-    bits = max(64, 1 << (4 * len(shingles) - 1).bit_length())
+    bits = max(64, 1 << (2 * len(shingles) - 1).bit_length())
     counts = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
 
