@@ -199,32 +199,38 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (signature, entry_id), sorted, with the first entry of their bucket; single rows go."""
-    kept_signature = kept_entry = np.empty(0, dtype=np.int64)  # the last row, whose bucket may go on
-    last_leader = None  # of that row, if its bucket has more rows before it
+    """Rows (signature, entry_id), sorted, with the first entry of their bucket and whether it has over two members.
+
+    Single rows go, and so does the first row of a pair, which the other names.
+    """
+    held = np.empty((2, 0), dtype=np.int64)  # the last bucket's rows while it has at most two, as it may go on
+    crowded, first = None, None  # signature and first entry of the last bucket if it has more
+
+    def marked(rows: np.ndarray, leader: np.ndarray, members: np.ndarray) -> pa.RecordBatch:
+        kept = (members > 2) | ((members == 2) & (rows[1] != leader))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(x[kept]) for x in (*rows, leader, members > 2)], names=["signature", "entry_id", "leader", "crowded"]
+        )
+
     for batch in batches:
-        signature = np.concatenate([kept_signature, batch.column(0).to_numpy()])
-        entry = np.concatenate([kept_entry, batch.column(1).to_numpy()])
-        if not len(signature):
+        rows = np.concatenate([held, np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])], axis=1)
+        if not rows.size:
             continue
-        starts = np.flatnonzero(np.append(True, signature[1:] != signature[:-1]))
-        sizes = np.diff(np.append(starts, len(signature)))
-        leader = entry[starts]
-        shared = sizes > 1
-        if last_leader is not None:
-            leader[0], shared[0] = last_leader, True
-        leader, shared = np.repeat(leader, sizes), np.repeat(shared, sizes)
-        last_leader = int(leader[-1]) if shared[-1] else None
-        kept_signature, kept_entry = signature[-1:], entry[-1:]
-        shared[-1] = False
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(x[shared]) for x in (signature, entry, leader)], names=["signature", "entry_id", "leader"]
-        )
-    if last_leader is not None:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(kept_signature), pa.array(kept_entry), pa.array([last_leader], pa.int64())],
-            names=["signature", "entry_id", "leader"],
-        )
+        starts = np.flatnonzero(np.append(True, rows[0, 1:] != rows[0, :-1]))
+        lengths = np.diff(np.append(starts, rows.shape[1]))
+        leader, members = rows[1, starts], lengths.copy()
+        if rows[0, 0] == crowded:
+            leader[0] = first
+            members[0] += 2
+        stop = rows.shape[1]
+        if members[-1] > 2:
+            crowded, first = rows[0, -1], leader[-1]
+        else:
+            stop = starts[-1]
+        held = rows[:, stop:]
+        yield marked(rows[:, :stop], np.repeat(leader, lengths)[:stop], np.repeat(members, lengths)[:stop])
+    members = np.full(held.shape[1], held.shape[1])
+    yield marked(held, held[1, :1].repeat(held.shape[1]), members)
 
 
 @F.pandas_udf(BooleanType())
@@ -333,13 +339,13 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _unconnected_pairs(buckets: DataFrame, labels: DataFrame, entries: DataFrame) -> DataFrame:
     """Pairs that share a bucket, aren't connected yet and may be similar, each once."""
     members = pin(
-        buckets.join(labels.withColumnRenamed("id", "entry_id"), "entry_id", "left")
+        # With two members, the comparison with the leader was all there is.
+        buckets.filter("crowded").join(labels.withColumnRenamed("id", "entry_id"), "entry_id", "left")
         .select("signature", "entry_id", F.coalesce("label", "entry_id").alias("label"))
     )
-    # With two members, the comparison with the leader was all there is.
     mixed = pin(members.groupBy("signature").agg(
         F.count(F.lit(1)).alias("members"), F.min("label").alias("least"), F.max("label").alias("most")
-    ).filter("members > 2 AND least < most").select(
+    ).filter("least < most").select(
         "signature", F.ceil(F.col("members") / BLOCK_SETS).cast("int").alias("blocks")))
     placed = members.join(mixed, "signature").withColumn("block", F.pmod(F.xxhash64("entry_id"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
@@ -361,7 +367,7 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = entries.select("entry_id", "shingles").mapInArrow(_sign, "signature long, entry_id long")
     buckets = pin(
         signed.repartition("signature").sortWithinPartitions("signature", "entry_id")
-        .mapInArrow(_buckets, "signature long, entry_id long, leader long")
+        .mapInArrow(_buckets, "signature long, entry_id long, leader long, crowded boolean")
     )
     stars = buckets.filter("entry_id <> leader").select(
         F.least("entry_id", "leader").alias("a"), F.greatest("entry_id", "leader").alias("b")).distinct()
