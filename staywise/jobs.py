@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from staywise import config
 from staywise.operators import analysis, cleaning, enrich, fx, occupancy, quality, reports, upsert, validation
-from staywise.plans import batch, layout, report_run
+from staywise.plans import batch, current_state, layout, report_run
 from staywise.sources import csv_files
 from staywise.sources.sheets import read_landed_tables
 from staywise.sources.sheets import scan_booking_extract as _scan_extract
@@ -431,11 +431,12 @@ def fx_rate_as_of_created(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------- tables and reports
 
 def booking_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge all landed rows into an empty current-state table and return it."""
+    """Merge all landed rows into a new stored current-state table and return its bookings."""
     load = _load(spark, tables_dir)
     flagged = validation.validate(load.cleaned, load.property_ids, check_duplicates=False)
-    merged = upsert.merge_latest(None, upsert.upsert_candidates(flagged, load.fx))
-    return merged.select(*upsert.STATE_COLUMNS)
+    target = new_run_folder(spark, "current-state")
+    current_state.merge_into_current_state(upsert.upsert_candidates(flagged, load.fx), target)
+    return current_state.read_current_state(spark, target)
 
 
 def partitioned_booking_write(spark: SparkSession, tables_dir: str) -> DataFrame:

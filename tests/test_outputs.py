@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from staywise import config
 from staywise.operators import analysis, enrich, upsert, validation
-from staywise.plans import layout
+from staywise.plans import current_state, layout
 from staywise.plans.batch import plan_load, run_batch_load
 from staywise.sources import csv_files
 from tests.helpers import booking, prop, tables
@@ -65,7 +65,7 @@ def test_partitioned_write_one_month_and_overwrite(spark, scratch):
     assert [r["booking_id"] for r in again.collect()] == ["b"]
 
 
-def test_upsert_file_by_file_equals_all_at_once(spark):
+def test_upsert_file_by_file_equals_all_at_once(spark, scratch):
     rows = [
         booking(2, booking_id="a", revenue="100", updated_at="2025-01-02 00:00:00", source_file="f1"),
         booking(3, booking_id="b", revenue="100", updated_at=None, source_file="f1"),
@@ -79,11 +79,12 @@ def test_upsert_file_by_file_equals_all_at_once(spark):
     load = plan_load(tables(spark, rows))
     flagged = validation.validate(load.cleaned, load.property_ids, check_duplicates=False)
     candidates = upsert.upsert_candidates(flagged, load.fx)
-    at_once = upsert.merge_latest(None, candidates)
-    state = None
-    for f in ("f1", "f2"):
-        state = upsert.merge_latest(state, candidates.where(F.col("_order.source_file") == f))
-    assert sorted(at_once.collect()) == sorted(state.collect())
+    at_once = upsert.merge_latest(None, candidates).select(*upsert.STATE_COLUMNS)
+    # The last merge repeats an older file, which must not replace anything.
+    for f in ("f1", "f2", "f1"):
+        current_state.merge_into_current_state(candidates.where(F.col("_order.source_file") == f), scratch)
+    state = current_state.read_current_state(spark, scratch)
+    assert sorted(at_once.collect(), key=str) == sorted(state.collect(), key=str)
     latest = {r["booking_id"]: r["revenue"] for r in at_once.collect()}
     assert latest == {"a": 150.0, "b": 120.0}
 
