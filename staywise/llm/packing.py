@@ -4,10 +4,11 @@ A document's tokens end with a separator. Documents longer than a sequence are
 cut into full pieces, where the first may be shorter; all other documents stay
 whole. Only the number of pieces of each length matters for how well they fill
 sequences, and there are no more lengths than a sequence has tokens. The plan
-is made from these counts: branch and bound enumerates the undominated fillings
-around the longest piece left, and a chosen filling is repeated for as long as
-its pieces last. The pieces themselves never leave the executors; each finds
-its place from its rank among those of equal length.
+is made from these counts: branch and bound over the undominated fillings
+around the longest piece left and over how often each is repeated, until no
+plan can have fewer sequences or a fixed number of steps is used up. The pieces
+themselves never leave the executors; each finds its place from its rank among
+those of equal length.
 
 Nulls and odd rows: a null text counts as empty and takes one separator token;
 repeated rows are packed each; an empty table gives an empty result.
@@ -16,10 +17,15 @@ repeated rows are packed each; an empty table gives an empty result.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
+from itertools import count, islice
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -37,6 +43,8 @@ SEPARATOR = 0
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Nodes that the search for one filling may visit before it takes the best found.
 SEARCH_NODES = 1000
+# Steps that the search for a packing with fewer sequences may take: some ten seconds.
+SEARCH_STEPS = 10_000
 
 # Bits of a packed (length, rank) key that hold the rank.
 RANK_BITS = 48
@@ -86,6 +94,20 @@ def tokenised_pieces(docs: DataFrame, ranks_path: str, limit: int = SEQUENCE_TOK
     return docs.mapInArrow(pieces, PIECE_SCHEMA)
 
 
+def reachable(counts: np.ndarray, lengths: list[int], space: int) -> list[int]:
+    """Sums up to ``space`` that the first 0, 1, 2, ... of ``lengths`` can make, as the bits of a number each."""
+    sums, mask = [1], (2 << space) - 1
+    for length in lengths:
+        now, more, step = sums[-1], min(int(counts[length]), space // length), 1
+        while more:
+            step = min(step, more)
+            now |= now << step * length
+            more -= step
+            step *= 2
+        sums.append(now & mask)
+    return sums
+
+
 def complete_bin(counts: np.ndarray, space: int) -> list[int]:
     """Lengths that fill ``space`` as far as pieces allow, by branch and bound.
 
@@ -122,32 +144,187 @@ def complete_bin(counts: np.ndarray, space: int) -> list[int]:
     return best
 
 
+def _smeared(bits: int, width: int) -> int:
+    """``bits``, each also set at the next ``width`` places."""
+    done = 0
+    while done < width:
+        step = min(done + 1, width - done)
+        bits |= bits << step
+        done += step
+    return bits
+
+
+def undominated_fillings(counts: np.ndarray, space: int, steps: Iterator[int]) -> Iterator[list[int]]:
+    """All fillings of ``space`` worth a try, the fullest first, for as long as there are ``steps``.
+
+    A filling is dominated if a piece left over could take the place of one or
+    more of its pieces that are together no longer, or fits in beside them:
+    whatever is packed after it can be packed after the other one too.
+    """
+    lengths = np.flatnonzero(counts[:space + 1]).tolist()
+    sums = reachable(counts, lengths, space)
+    stock = sum(1 << length for length in lengths)
+    for waste in range(space + 1):
+        if not sums[-1] >> (space - waste) & 1:
+            continue
+        # What is left to fill, lengths to choose from, pieces chosen, lengths left over, and
+        # sums of one and of several of the chosen pieces.
+        stack = [(space - waste, len(lengths), (), stock, 0, 0)]
+        while stack:
+            if next(steps, None) is None:
+                return
+            left, n, chosen, over, one, several = stack.pop()
+            if not left:
+                if not over & ((2 << waste) - 2):
+                    yield list(chosen)
+                continue
+            n = min(n, bisect_right(lengths, left))
+            if not sums[n] >> left & 1:
+                continue
+            piece = lengths[n - 1]
+            stack.append((left, n - 1, chosen, over, one, several))
+            used = chosen.count(piece) + 1
+            if used > counts[piece]:
+                continue
+            if used == counts[piece]:
+                over &= ~(1 << piece)
+            several |= (one | several) << piece
+            one |= 1 << piece
+            if not over & (_smeared(several, waste) | (_smeared(one << 1, waste - 1) if waste else 0)):
+                stack.append((left - piece, n, (*chosen, piece), over, one, several))
+
+
+def fewest_sequences(counts: np.ndarray) -> int:
+    """A number of sequences that no packing can go below.
+
+    Pieces over half a sequence need one each. For every least length, the
+    shorter half's pieces from there on must fit beside those long ones that
+    leave as much room, or need further sequences.
+    """
+    limit = len(counts) - 1
+    half = limit // 2
+    pieces, tokens = np.cumsum(counts), np.cumsum(counts * np.arange(limit + 1))
+    least = np.arange(1, half + 2)
+    longest = np.maximum(limit - least, half)
+    room = (pieces[longest] - pieces[half]) * limit - (tokens[longest] - tokens[half])
+    more = -((room - tokens[half] + tokens[least - 1]) // limit)
+    return int(pieces[-1] - pieces[half] + max(0, more.max()))
+
+
+class Run(NamedTuple):
+    """A filling that ``times`` successive sequences have, after those of the runs before."""
+
+    before: Run | None
+    filling: list[int]
+    times: int
+    sequences: int  # with all before
+
+
+def _times(left: np.ndarray, filling: list[int]) -> int:
+    sizes, uses = np.unique(filling, return_counts=True)
+    return int((left[sizes] // uses).min())
+
+
+def _choice(left: np.ndarray, rank: int, steps: Iterator[int]) -> tuple[list[int], int] | None:
+    """The filling around the longest piece left, and its repeats, that are tried at place ``rank``.
+
+    Better fillings and more repeats come first. Repeats are halved down to
+    one; as a filling can be chosen again, that allows for every number.
+    """
+    longest = int(np.flatnonzero(left)[-1])
+    others = left.copy()
+    others[longest] -= 1
+    source = undominated_fillings(others, len(left) - 1 - longest, steps)
+    found: list[tuple[list[int], int]] = []
+    while True:
+        found += [([longest, *rest], _times(left, [longest, *rest])) for rest in islice(source, 1)]
+        tries = [(filling, times >> age) for age, (filling, times) in enumerate(reversed(found)) if times >> age]
+        if not tries:
+            return None
+        if rank < len(tries):
+            return tries[rank]
+        rank -= len(tries)
+
+
+def best_runs(counts: np.ndarray) -> Run | None:
+    """The packing with the fewest sequences that the search finds, as its last run.
+
+    The first packing takes the fullest sequence around the longest piece left,
+    as often as pieces allow, until none is left. Further ones depart from an
+    earlier packing at one place and go on in the same way; those with few and
+    early departures come first. A packing is given up once it can't need fewer
+    sequences than the best one. The search ends when that is proven for all,
+    or after SEARCH_STEPS.
+    """
+    best, fewest, least = None, int(counts.sum()) + 1, fewest_sequences(counts)
+    steps = iter(range(SEARCH_STEPS))
+    seen: dict[bytes, int] = {}
+    serial = count()
+    # Departures so far, order of arrival, the runs before, and which choice comes next.
+    queue: list[tuple[int, int, Run | None, int]] = [(0, next(serial), None, 0)]
+    while queue and fewest > least:
+        departures, _, run, rank = heappop(queue)
+        left = counts.copy()
+        before = run
+        while before:
+            np.subtract.at(left, before.filling, before.times)
+            before = before.before
+        sequences = run.sequences if run else 0
+        if best and sequences + fewest_sequences(left) >= fewest:
+            continue
+        if rank:
+            chosen = _choice(left, rank - 1, steps)
+            if not chosen:
+                continue
+            heappush(queue, (departures + 1, next(serial), run, rank + 1))
+        else:
+            chosen = None
+        while left.any():
+            if not chosen:
+                heappush(queue, (departures + 1, next(serial), run, 1))
+                longest = int(np.flatnonzero(left)[-1])
+                left[longest] -= 1
+                filling = [longest, *complete_bin(left, len(left) - 1 - longest)]
+                left[longest] += 1
+                chosen = filling, _times(left, filling)
+            filling, times = chosen
+            chosen = None
+            np.subtract.at(left, filling, times)
+            sequences += times
+            run = Run(run, filling, times, sequences)
+            if best:
+                state = hashlib.sha256(left.tobytes()).digest()
+                if next(steps, None) is None:
+                    return best
+                if sequences + fewest_sequences(left) >= fewest or seen.get(state, fewest) <= sequences:
+                    break
+                seen[state] = sequences
+        else:
+            if sequences < fewest:
+                best, fewest = run, sequences
+    return best
+
+
 def packing_plan(counts: np.ndarray) -> tuple[np.ndarray, int]:
     """Places for all pieces, given how many have each length.
 
     Returns rows (length, first rank, last rank + 1, first sequence, offset)
     and the number of sequences. The ranks of a row go to successive sequences.
     """
-    left = counts.copy()
-    used = np.zeros_like(left)
+    runs: list[Run] = []
+    run = best_runs(counts)
+    while run:
+        runs.append(run)
+        run = run.before
+    used = np.zeros_like(counts)
     plan: list[tuple[int, int, int, int, int]] = []
-    sequences = 0
-    limit = len(counts) - 1
-    for longest in range(limit, 0, -1):
-        while left[longest]:
-            left[longest] -= 1
-            filling = [longest, *complete_bin(left, limit - longest)]
-            left[longest] += 1
-            sizes, uses = np.unique(filling, return_counts=True)
-            times = int((left[sizes] // uses).min())
-            offset = 0
-            for size in filling:
-                plan.append((size, used[size], used[size] + times, sequences, offset))
-                used[size] += times
-                left[size] -= times
-                offset += size
-            sequences += times
-    return np.array(plan, dtype=np.int64).reshape(-1, 5), sequences
+    for _, filling, times, sequences in reversed(runs):
+        offset = 0
+        for size in filling:
+            plan.append((size, used[size], used[size] + times, sequences - times, offset))
+            used[size] += times
+            offset += size
+    return np.array(plan, dtype=np.int64).reshape(-1, 5), runs[0].sequences if runs else 0
 
 
 def pack(pieces: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
