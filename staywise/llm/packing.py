@@ -39,6 +39,8 @@ from staywise.sources.storage import pin
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
+# Where a text has this string, it stands for the one token.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 # The split pattern that belongs to the vocabulary.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Nodes that the search for one filling may visit before it takes the best found.
@@ -55,10 +57,10 @@ PIECE_COLUMNS = [column.split()[0] for column in PIECE_SCHEMA.split(", ")]
 
 @lru_cache(maxsize=2)
 def load_vocabulary(path: str) -> tiktoken.Encoding:
-    """Byte-level BPE from a file of ranks; the strings of special tokens are ordinary text."""
+    """Byte-level BPE from a file of ranks, with the special token of the vocabulary."""
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def cut(length: int, limit: int = SEQUENCE_TOKENS) -> list[int]:
@@ -79,7 +81,7 @@ def tokenised_pieces(docs: DataFrame, ranks_path: str, limit: int = SEQUENCE_TOK
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.concatenate([vocabulary.encode_to_numpy(text or "", disallowed_special=()), end]).astype("<u4")
+                ids = np.concatenate([vocabulary.encode_to_numpy(text or "", allowed_special="all"), end]).astype("<u4")
                 bounds = cut(len(ids), limit)
                 for n, (start, stop) in enumerate(zip(bounds, bounds[1:])):
                     length = stop - start
