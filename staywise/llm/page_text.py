@@ -34,9 +34,13 @@ from staywise.llm.toxicity import WordHashes
 # Pages that the labeller is fitted on at most, chosen by a hash of their id.
 TRAINING_PAGES = 300
 
+# Elements that have no main text are matched as a whole. Where the end tag of a title, drawing or template
+# is missing, the page goes on after its start tag. Only the title has text in a head, which needs no end tag.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head|svg)\b(?:[^>]*)>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<svg(?=[\s/>])[^>]*/>|<(?P<hidden>svg|noscript|template)(?=[\s/>])[^>]*>(?:.*?</(?P=hidden)\s*>)?"
+    r"|<title(?=[\s/>])[^>]*>(?:.*?</title\s*>|[^<]*)"
+    r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -76,7 +80,7 @@ class Block(NamedTuple):
 
 
 def blocks(page: str) -> list[Block]:
-    """The text blocks of ``page``, in order, without scripts, styles, comments and the head."""
+    """The text blocks of ``page``, in order, without scripts, styles, comments and the title."""
     found: list[Block] = []
     path: list[tuple[str, str]] = []  # name, and name with classes and id
     parts: list[str] = []
@@ -95,21 +99,22 @@ def blocks(page: str) -> list[Block]:
             parts.append(page[done:match.start()])
             linked += in_links and match.start() - done
         done = match.end()
-        if match[3] is None:
+        if match["name"] is None:
             continue
-        name = match[3].lower()
+        name = match["name"].lower()
         if name == "br":
             parts.append(" ")
         if name not in INLINE:
             close()
-        if match[2]:
+        if match["end"]:
             places = [i for i, (open_name, _) in enumerate(path) if open_name == name]
             if places:
                 del path[places[-1]:]
-        elif name not in EMPTY:
+        elif name not in EMPTY and name != "head":
             if name == "p" and any(open_name == "p" for open_name, _ in path):
                 del path[max(i for i, (open_name, _) in enumerate(path) if open_name == "p"):]
-            words = ".".join(" ".join(filter(None, names)) for names in NAMES.findall(match[4])) if "=" in match[4] else ""
+            given = match["attributes"]
+            words = ".".join(" ".join(filter(None, names)) for names in NAMES.findall(given)) if "=" in given else ""
             path.append((name, f"{name}.{words.lower()}" if words else name))
         in_links = any(open_name == "a" for open_name, _ in path)
     parts.append(page[done:])
