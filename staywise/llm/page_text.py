@@ -6,15 +6,15 @@ words, both hashed, and by a few numbers. A small bidirectional LSTM reads the
 whole sequence, so that a block's label depends on the blocks around it, and
 the blocks that it labels as main text are joined.
 
-The network learns from a bounded sample of the pages themselves. There, blocks
-inside article elements are main text. The sample is varied: article elements
-get other usual names, and menus, notices, forms, sidebars and comments are put
-in between, with texts of other pages.
+The network learns from a bounded sample of those pages that mark their main
+text by article or main elements. The sample is varied: these elements get
+other usual names, and menus, notices, forms, sidebars and comments are put in
+between, with texts of other pages. Where few pages are marked, composed ones
+are added, so that a table without any can be read too.
 
 Nulls and odd rows: a null page counts as empty and has the empty text, as has
-a page without main text; repeated rows are labelled each; without a page that
-has an article element, the network learns from the added blocks alone; an
-empty table gives an empty result.
+a page without main text; repeated rows are labelled each; an empty table gives
+an empty result.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ from staywise.llm.toxicity import WordHashes
 
 # Pages that the labeller is fitted on at most, chosen by a hash of their id.
 TRAINING_PAGES = 300
+# With fewer marked pages than this, composed ones are added.
+LEAST_PAGES = 150
+MARKED = r"(?i)<(article|main)[\s/>]"
 
 # Elements that have no main text are matched as a whole. Where the end tag of a title, drawing or template
 # is missing, the page goes on after its start tag. Only the title has text in a head, which needs no end tag.
@@ -238,8 +241,36 @@ def padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return inputs, mask
 
 
+def composed_pages(number: int) -> list[str]:
+    """Pages of invented words, with an article between the usual other parts."""
+    random = np.random.default_rng(19)
+    syllables = "an ba con de er fi go ha in ka lo men no or pa ri so ta un ve".split()
+    words = ["".join(random.choice(syllables, random.integers(1, 5))) for _ in range(2000)]
+
+    def line(least: int, most: int) -> str:
+        return " ".join(random.choice(words, random.integers(least, most))).capitalize()
+
+    def prose() -> str:
+        return " ".join(f"{line(3, 12)}, {line(3, 12).lower()}." for _ in range(random.integers(1, 7)))
+
+    def links() -> str:
+        return "<ul>" + "".join(f"<li><a href='/'>{line(1, 4)}</a></li>" for _ in range(random.integers(2, 9))) + "</ul>"
+
+    pages = []
+    for _ in range(number):
+        parts = [f"<h1>{line(2, 10)}</h1>"]
+        for _ in range(random.integers(1, 12)):
+            kind = random.integers(8)
+            parts.append(f"<h2>{line(1, 7)}</h2>" if kind == 0 else f"<ul><li>{line(3, 15)}<li>{line(3, 15)}</ul>" if kind == 1
+                         else f"<blockquote>{prose()}</blockquote>" if kind == 2 else f"<p>{prose()}</p>")
+        before = random.choice([f"<nav>{links()}</nav>", f"<div class='menu'>{links()}</div>", f"<header>{line(1, 5)}</header>", ""])
+        after = random.choice([f"<aside>{links()}</aside>", f"<div class='comments'><p>{prose()}</p></div>", ""])
+        pages.append(f"<html><body>{before}<article>{''.join(parts)}</article>{after}<footer>{line(2, 9)}</footer></body></html>")
+    return pages
+
+
 def varied_pages(pages: list[str]) -> Iterator[tuple[list[Block], list[int]]]:
-    """Labelled block sequences: each page as it is, and twice with other names and added parts."""
+    """Labelled block sequences: each marked page as it is, and twice with other names and added parts."""
     random = np.random.default_rng(17)
     sequences = [x for x in map(blocks, pages) if x]
     texts = [block.text for sequence in sequences for block in sequence] or ["Text."]
@@ -249,11 +280,15 @@ def varied_pages(pages: list[str]) -> Iterator[tuple[list[Block], list[int]]]:
                 and not any(name.partition(".")[0] in OTHER_PARTS for name in block.path))
             for block in sequence
         ]
+        if not any(main):
+            continue
         yield sequence, main
+        names = {x.partition(".")[0] for block in sequence for x in block.path}
+        marked = "article" if "article" in names else "main"
         for _ in range(2):
             name = MAIN_NAMES[random.integers(len(MAIN_NAMES))]
             pairs = [
-                (block._replace(path=tuple(name if x.partition(".")[0] == "article" else x for x in block.path)), label)
+                (block._replace(path=tuple(name if x.partition(".")[0] == marked else x for x in block.path)), label)
                 for block, label in zip(sequence, main)
             ]
             for _ in range(random.integers(1, 6)):
@@ -271,6 +306,8 @@ def varied_pages(pages: list[str]) -> Iterator[tuple[list[Block], list[int]]]:
 
 def fit_labeller(pages: list[str]) -> Labeller:
     hashes, labeller = WordHashes(), Labeller()
+    marked = sum(re.search(MARKED, page) is not None for page in pages)
+    pages = pages + composed_pages(max(0, LEAST_PAGES - marked))
     labeller.fit([(describe(sequence, hashes), np.array(labels)) for sequence, labels in varied_pages(pages)])
     return labeller
 
@@ -291,9 +328,10 @@ def main_texts(pages: list[str], labeller: Labeller, hashes: dict[str, int]) ->
 def page_texts(pages: DataFrame) -> DataFrame:
     """page_id, url and the main text of every row of ``pages`` (page_id, url, html)."""
     # Only ids are ranked, as each task sends its share of the first ones to the driver.
-    chosen = pages.filter(F.length("html") > 0).select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES)
-    sample = pages.join(F.broadcast(chosen), "page_id", "left_semi").select("html").collect()
-    labeller = fit_labeller(sorted(row["html"] or "" for row in sample))
+    marked = pages.filter(F.col("html").rlike(MARKED))
+    chosen = marked.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES)
+    sample = marked.join(F.broadcast(chosen), "page_id", "left_semi").select("html").collect()
+    labeller = fit_labeller(sorted(row["html"] for row in sample))
     shared = pages.sparkSession.sparkContext.broadcast(labeller)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
