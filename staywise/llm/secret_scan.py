@@ -4,8 +4,8 @@ Three kinds of secrets are looked for: values assigned to a telling name
 (assign), access key ids (access) and long hexadecimal strings (hex). A text is
 scanned as it is; then its encoded parts are decoded in place, and the new
 layer is scanned too, until nothing is left to decode or a layer comes back.
-URL escapes, Unicode escapes, base64 and base64 of gzip or zlib data are
-decoded, in any nesting. Every character of a layer knows which characters of
+URL escapes, Unicode escapes, base64, also wrapped into lines, and base64 of
+gzip or zlib data are decoded, in any nesting. Every character of a layer knows which characters of
 the original text it came from, so all spans refer to the original.
 
 Nulls and odd rows: a null text counts as empty and has no secrets; repeated
@@ -20,7 +20,7 @@ import binascii
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 from urllib.parse import unquote_to_bytes
 
@@ -41,6 +41,7 @@ MIN_VALUE, MIN_ACCESS = 6, 20
 URL_ESCAPES = re.compile("(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile("[A-Za-z0-9+/_-]{16,}={0,2}")
+BASE64_LINES = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[A-Za-z0-9+/_-]{16,})*+(?:\r?\n[A-Za-z0-9+/_-]+)?={0,2}")
 GZIP_OR_ZLIB = 32 + zlib.MAX_WBITS
 MAX_UNFOLDED_BYTES = 64 * 1024 * 1024
 
@@ -105,20 +106,52 @@ def _from_base64(part: str) -> str | None:
     return _readable(data)
 
 
-DECODERS = ((URL_ESCAPES, "%", _from_url), (UNICODE_ESCAPES, "\\", _from_unicode), (BASE64, "", _from_base64))
+def _wrapped_base64(text: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and content of base64 that goes over several lines.
+
+    All lines but the first and the last are equally long. Lines of other text
+    may stand right before and after, so the first and last are also left out.
+    """
+    for match in BASE64_LINES.finditer(text):
+        lines = [(match.start() + line.start(), match.start() + line.end()) for line in re.finditer(r"[^\r\n]+", match[0])]
+        sizes = [len(text[a:b].rstrip("=")) for a, b in lines]
+        first = 0
+        while first < len(lines) - 1:
+            last = first + 1
+            while last < len(lines) - 1 and sizes[last + 1] == sizes[first + 1]:
+                last += 1
+            ends = [last + 1, last] if last < len(lines) - 1 and sizes[last + 1] < sizes[last] else [last, last - 1]
+            for i, j in ((i, j) for i in (first, first + 1) for j in ends if i < j):
+                a, b = lines[i][0], lines[j][1]
+                decoded = _from_base64("".join(text[a:b].split()))
+                if decoded is not None:
+                    yield a, b, decoded
+                    last = j + 1
+                    break
+            first = last
+
+
+def _each(pattern: re.Pattern, decode: Callable[[str], str | None]) -> Callable[[str], Iterator[tuple[int, int, str]]]:
+    def found(text: str) -> Iterator[tuple[int, int, str]]:
+        for match in pattern.finditer(text):
+            decoded = decode(match[0])
+            if decoded is not None:
+                yield *match.span(), decoded
+
+    return found
+
+
+DECODERS = (("%", _each(URL_ESCAPES, _from_url)), ("\\", _each(UNICODE_ESCAPES, _from_unicode)), ("\n", _wrapped_base64),
+            ("", _each(BASE64, _from_base64)))
 
 
 def _decoded_layer(layer: Layer) -> Iterator[Layer]:
     """The layers that one kind of decoding, applied wherever it can be, makes of ``layer``."""
-    for pattern, sign, decode in DECODERS:
+    for sign, decode in DECODERS:
         if sign not in layer.text:
             continue
         texts, starts, ends, done = [], [], [], 0
-        for match in pattern.finditer(layer.text):
-            decoded = decode(match[0])
-            if decoded is None:
-                continue
-            a, b = match.span()
+        for a, b, decoded in decode(layer.text):
             texts += [layer.text[done:a], decoded]
             starts += [layer.starts[done:a], np.full(len(decoded), layer.starts[a])]
             ends += [layer.ends[done:a], np.full(len(decoded), layer.ends[b - 1])]
