@@ -10,13 +10,15 @@ the original text it came from, so all spans refer to the original.
 
 Nulls and odd rows: a null text counts as empty and has no secrets; repeated
 rows are scanned each; an empty table gives an empty result. Compressed data
-that unfolds to more than 64 MB is left encoded.
+that unfolds to more than 64 MB is scanned in overlapping pieces, and only what
+holds secrets is kept of it.
 """
 
 from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import hashlib
 import re
 import zlib
@@ -44,6 +46,12 @@ BASE64 = re.compile("[A-Za-z0-9+/_-]{16,}={0,2}")
 BASE64_LINES = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[A-Za-z0-9+/_-]{16,})*+(?:\r?\n[A-Za-z0-9+/_-]+)?={0,2}")
 GZIP_OR_ZLIB = 32 + zlib.MAX_WBITS
 MAX_UNFOLDED_BYTES = 64 * 1024 * 1024
+# Larger data is read in pieces of so many bytes, with so many characters of the one before.
+PIECE_BYTES, OVERLAP = 4 * 1024 * 1024, 1024 * 1024
+
+# Characters that texts have few of, and what shows that bytes are UTF-16: any pair of them is a character there.
+CONTROLS = re.compile("[\x00-\x08\x0e-\x1f\x7f-\x9f\ufffd]")
+PLAIN = re.compile("[\t-~]{6}")
 
 SPANS_SCHEMA = "doc_id long, spans array<struct<kind: string, start: long, end: long, layer: int>>"
 
@@ -68,12 +76,21 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
+def _encoding(data: bytes, errors: str = "strict") -> str | None:
+    """The encoding in which ``data`` is text with at most a tenth of control characters."""
+    for encoding in ("utf-8", "utf-16-le", "utf-16-be"):
+        try:
+            text = data.decode(encoding, errors)
+        except UnicodeDecodeError:
+            continue
+        if text and 10 * len(CONTROLS.findall(text)) <= len(text) and (encoding == "utf-8" or PLAIN.search(text)):
+            return encoding
+    return None
+
+
 def _readable(data: bytes) -> str | None:
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(x.isprintable() or x in "\t\r\n" for x in text) else None
+    encoding = _encoding(data)
+    return data.decode(encoding) if encoding else None
 
 
 def _from_url(part: str) -> str | None:
@@ -100,12 +117,31 @@ def _from_base64(part: str) -> str | None:
         unfolding = zlib.decompressobj(GZIP_OR_ZLIB)
         try:
             unfolded = unfolding.decompress(data, MAX_UNFOLDED_BYTES)
+            if len(unfolded) == MAX_UNFOLDED_BYTES and not unfolding.eof:
+                del unfolded
+                return _secret_parts(data)
         except zlib.error:
             return _readable(data)
         return _readable(unfolded) if unfolding.eof else None
     return _readable(data)
 
 
+def _secret_parts(data: bytes) -> str | None:
+    """One part with a secret of each kind from large compressed data, as all of it has the same place in the text."""
+    unfolding = zlib.decompressobj(GZIP_OR_ZLIB)
+    piece = unfolding.decompress(data, PIECE_BYTES)
+    decoder = codecs.getincrementaldecoder(_encoding(piece, "replace") or "utf-8")("replace")
+    found: dict[str, tuple[int, str]] = {}
+    text = ""
+    while piece:
+        text = text[-OVERLAP:] + decoder.decode(piece)
+        for kind, start, end, depth in scan(text):
+            if kind not in found or depth < found[kind][0]:
+                found[kind] = depth, text[start:end]
+        piece = unfolding.decompress(unfolding.unconsumed_tail, PIECE_BYTES)
+    return " ; ".join(part for _, part in found.values()) or None
+
+
 def _wrapped_base64(text: str) -> Iterator[tuple[int, int, str]]:
     """Start, end and content of base64 that goes over several lines.
 
