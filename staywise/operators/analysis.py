@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from staywise.functions.dates import whole_days_between
 from staywise.functions.money import exact_cents_sum
+from staywise.operators.quality import property_multiplicity
 from staywise.operators.validation import REASON
 from staywise.sources.sheets import ORDER, extract_order
 
@@ -239,15 +240,6 @@ def booking_anomaly_scores(accepted_with_zar: DataFrame, min_group_rows: int = 2
     )
 
 
-def property_multiplicity(clean_properties: DataFrame) -> DataFrame:
-    """Rows per cleaned property id: how many modelled rows each booking of it becomes."""
-    return (
-        clean_properties.where(F.col("property_id").isNotNull())
-        .groupBy(F.col("property_id").alias("_mult_id"))
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
-
-
 def load_reconciliation(flagged: DataFrame, clean_properties: DataFrame) -> DataFrame:
     """Per landed file: raw, accepted, quarantined and modelled rows, and whether they balance.
 

@@ -43,80 +43,85 @@ def reason_counts(flagged: DataFrame) -> DataFrame:
     """
     per_reason = (
         flagged.where(F.col(REASON).isNotNull())
-        .groupBy(F.col(REASON).alias("issue"))
-        .agg(F.count(F.lit(1)).alias("count"), F.min(ORDER).alias("_first"))
+        .groupBy(REASON)
+        .agg(F.count(F.lit(1)).alias("row_count"), F.min(ORDER).alias("first_row"))
     )
-    # At most one row per distinct reason text, so an unpartitioned window is cheap.
-    position = F.row_number().over(Window.orderBy(F.desc("count"), F.asc("_first")))
-    return per_reason.select("issue", "count", position.cast("long").alias("position"))
+    return _ranked_reasons(per_reason)
 
 
-def dq_summary(flagged: DataFrame, modelled: DataFrame | int) -> DataFrame:
-    """Raw, kept and quarantined totals, then quarantined rows per reason, in order.
+def _ranked_reasons(outcomes: DataFrame) -> DataFrame:
+    # At most one row per distinct reason text, so an unpartitioned window is cheap.
+    position = F.row_number().over(Window.orderBy(F.desc("row_count"), F.asc("first_row")))
+    return outcomes.where(F.col(REASON).isNotNull()).select(
+        F.col(REASON).alias("issue"), F.col("row_count").alias("count"), position.cast("long").alias("position"))
 
-    Kept is counted on the modelled rows, after the property join; pass the
-    count itself when it is already known (for example observed while the
-    modelled rows were written).
-    """
-    raw_issue, raw_res = config.SUMMARY_RAW
-    kept_issue, kept_res = config.SUMMARY_KEPT
-    q_issue, q_res = config.SUMMARY_QUARANTINED
-
-    def entry(issue: str, count: Column, resolution: str, pos: int) -> Column:
-        return F.struct(F.lit(issue).alias("issue"), count.cast("long").alias("count"),
-                        F.lit(resolution).alias("resolution"), F.lit(pos).cast("long").alias("_pos"))
-
-    split = flagged.agg(
-        F.count(F.lit(1)).alias("raw"), F.count_if(F.col(REASON).isNotNull()).alias("quarantined")
-    ).select(F.inline(F.array(
-        entry(raw_issue, F.col("raw"), raw_res, 1),
-        entry(q_issue, F.col("quarantined"), q_res, 3),
-    )))
-    if isinstance(modelled, int):
-        kept = flagged.sparkSession.range(1).select(
-            F.inline(F.array(entry(kept_issue, F.lit(modelled), kept_res, 2))))
-    else:
-        kept = modelled.agg(F.count(F.lit(1)).alias("kept")).select(
-            F.inline(F.array(entry(kept_issue, F.col("kept"), kept_res, 2))))
-    head = split.unionByName(kept)
-    reasons = reason_counts(flagged).select(
-        "issue", "count", F.lit(config.RESOLUTION_QUARANTINED).alias("resolution"),
-        (F.col("position") + 3).alias("_pos"),
-    )
+
+def property_multiplicity(clean_properties: DataFrame) -> DataFrame:
+    """Rows per cleaned property id: how many modelled rows each booking of it becomes."""
     return (
-        head.unionByName(reasons)
-        .withColumn("count", F.col("count").cast("long"))
-        .orderBy("_pos")
-        .drop("_pos")
+        clean_properties.where(F.col("property_id").isNotNull())
+        .groupBy(F.col("property_id").alias("_mult_id"))
+        .agg(F.count(F.lit(1)).alias("_copies"))
     )
 
 
-def stage_row_counts(raw: dict[str, DataFrame], flagged: DataFrame, modelled: DataFrame | int,
-                     summary: DataFrame) -> DataFrame:
-    """Rows per stage: each raw input, both sides of the split and each output.
+def outcome_counts(flagged: DataFrame, clean_properties: DataFrame) -> DataFrame:
+    """Per rejection reason (null: accepted), its rows, their modelled rows and the first in extract order.
 
-    ``modelled`` may be the modelled rows or their count when already known.
+    The bookings are read once and shuffle only counts. The modelled rows are
+    counted without making them: accepted rows of a property weigh as much as
+    the property has rows in its sheet.
     """
-    parts = [
-        df.agg(F.lit(name).alias("stage"), F.count(F.lit(1)).alias("row_count"))
-        for name, df in raw.items()
+    accepted = F.col(REASON).isNull()
+    counted = flagged.groupBy(REASON, F.when(accepted, F.col("property_id")).alias("_booked_id")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(ORDER).alias("_first"))
+    weighted = counted.join(property_multiplicity(clean_properties), F.col("_booked_id") == F.col("_mult_id"), "left")
+    modelled = F.when(accepted, F.col("_n") * F.coalesce("_copies", F.lit(1))).otherwise(0)
+    return weighted.groupBy(REASON).agg(
+        F.sum("_n").alias("row_count"), F.sum(modelled).alias("modelled_rows"), F.min("_first").alias("first_row"))
+
+
+def _total(value: Column) -> Column:
+    return F.coalesce(F.sum(value), F.lit(0)).cast("long")
+
+
+def dq_summary(outcomes: DataFrame) -> DataFrame:
+    """Raw, kept and quarantined totals, then quarantined rows per reason, in order.
+
+    ``outcomes`` comes from ``outcome_counts``. Kept counts the modelled rows,
+    after the property join.
+    """
+    totals = outcomes.agg(
+        _total(F.col("row_count")).alias("raw"), _total(F.col("modelled_rows")).alias("kept"),
+        _total(F.when(F.col(REASON).isNotNull(), F.col("row_count"))).alias("quarantined"))
+    entries = [
+        F.struct(F.lit(issue).alias("issue"), F.col(name).alias("count"), F.lit(resolution).alias("resolution"),
+                 F.lit(position).cast("long").alias("_pos"))
+        for position, (name, (issue, resolution)) in enumerate(
+            {"raw": config.SUMMARY_RAW, "kept": config.SUMMARY_KEPT, "quarantined": config.SUMMARY_QUARANTINED}.items(), 1)
     ]
-    split = flagged.agg(
-        F.count_if(F.col(REASON).isNull()).alias("accepted"),
-        F.count_if(F.col(REASON).isNotNull()).alias("quarantined"),
-    ).unpivot([], ["accepted", "quarantined"], "stage", "row_count")
-    parts.append(split)
-    if isinstance(modelled, int):
-        parts.append(flagged.sparkSession.range(1).select(
-            F.lit("modelled").alias("stage"), F.lit(modelled).cast("long").alias("row_count")))
-    else:
-        parts.append(modelled.agg(F.lit("modelled").alias("stage"),
-                                  F.count(F.lit(1)).alias("row_count")))
-    parts.append(summary.agg(F.lit("dq_summary").alias("stage"), F.count(F.lit(1)).alias("row_count")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("stage", F.col("row_count").cast("long"))
+    reasons = _ranked_reasons(outcomes).select(
+        "issue", "count", F.lit(config.RESOLUTION_QUARANTINED).alias("resolution"), (F.col("position") + 3).alias("_pos"))
+    return totals.select(F.inline(F.array(*entries))).unionByName(reasons).orderBy("_pos").drop("_pos")
+
+
+def stage_row_counts(raw: dict[str, DataFrame], outcomes: DataFrame) -> DataFrame:
+    """Rows per stage: each raw input, both sides of the split, and each output.
+
+    ``outcomes`` comes from ``outcome_counts``; the summary has three totals
+    and a row per reason.
+    """
+    rejected = F.col(REASON).isNotNull()
+    stages = outcomes.agg(
+        _total(F.when(~rejected, F.col("row_count"))).alias("accepted"),
+        _total(F.when(rejected, F.col("row_count"))).alias("quarantined"),
+        _total(F.col("modelled_rows")).alias("modelled"),
+        (F.count_if(rejected) + 3).alias("dq_summary"),
+    )
+    counts = stages.unpivot([], stages.columns, "stage", "row_count")
+    for name, df in raw.items():
+        counts = counts.unionByName(df.agg(F.lit(name).alias("stage"), F.count(F.lit(1)).alias("row_count")))
+    return counts
 
 
 # ---------------------------------------------------------------- audit checks
@@ -125,12 +130,10 @@ def _row_checks(max_guests: int) -> dict[str, Column]:
     check_in, check_out = F.col("check_in"), F.col("check_out")
     revenue, guests, currency = F.col("revenue"), F.col("num_guests"), F.col("currency")
     return {
-        config.AUDIT_DATE_ORDER: F.count_if(
-            check_in.isNotNull() & check_out.isNotNull() & (check_out <= check_in)
-        ),
+        config.AUDIT_DATE_ORDER: F.count_if(check_in >= check_out),
         config.AUDIT_REVENUE: F.count_if(revenue.isNull() | (revenue <= 0)),
         config.AUDIT_GUESTS_NULL: F.count_if(guests.isNull()),
-        config.audit_guests_max_name(max_guests): F.count_if(guests.isNotNull() & (guests > max_guests)),
+        config.audit_guests_max_name(max_guests): F.count_if(guests > max_guests),
         config.AUDIT_CURRENCY: F.count_if(
             currency.isNull() | ~currency.isin(*config.KNOWN_CURRENCIES)
         ),
@@ -149,9 +152,13 @@ def audit_duplicate_ids(bookings: DataFrame) -> DataFrame:
 
 
 def audit_orphans(bookings: DataFrame, property_ids: DataFrame) -> DataFrame:
-    """Rows whose property id is null or matches none of ``property_ids``."""
-    orphans = bookings.select("property_id").join(property_ids, "property_id", "left_anti")
-    return _single(config.AUDIT_ORPHANS, F.count(F.lit(1)), orphans)
+    """Rows whose property id is null or matches none of ``property_ids``.
+
+    Bookings are counted per property first, so a property with very many of
+    them is one row in the join.
+    """
+    booked = bookings.groupBy("property_id").agg(F.count(F.lit(1)).alias("_n"))
+    return _single(config.AUDIT_ORPHANS, F.sum("_n"), booked.join(property_ids, "property_id", "left_anti"))
 
 
 def audit_row_check(bookings: DataFrame, name: str, max_guests: int = config.MAX_GUESTS) -> DataFrame:

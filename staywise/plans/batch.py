@@ -1,17 +1,20 @@
 """The batch booking load: raw sheets in, modelled bookings, quarantine and
 quality summary out.
 
-Everything up to the writes is one lazy plan. The validated rows feed three
-outputs, so they are checkpointed once to the shared folder: the writes then
+Each stage is planned when it is first asked for, so cleaning a sheet never
+validates the bookings. Validation itself stores two small tables (the repeated
+booking ids and the listed property ids). The validated rows feed three
+outputs, so they are stored once in the shared folder: the writes then
 share the work and a lost executor cannot make two outputs disagree.
 """
 
 from __future__ import annotations
 
+from copy import copy
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from staywise import config
 from staywise.operators import cleaning, enrich, quality, validation
@@ -22,17 +25,33 @@ from staywise.sources.storage import commit_version, pin
 
 @dataclass
 class BookingLoad:
-    """The lazily planned stages of one load."""
+    """The stages of one load, each planned on first use."""
 
     raw: LandedTables
-    cleaned: DataFrame
-    properties: DataFrame
-    fx: DataFrame
-    property_ids: DataFrame
-    flagged: DataFrame
     max_nights: int = config.MAX_NIGHTS
     max_guests: int = config.MAX_GUESTS
 
+    @cached_property
+    def cleaned(self) -> DataFrame:
+        return with_extract_order(cleaning.clean_bookings(self.raw.bookings))
+
+    @cached_property
+    def properties(self) -> DataFrame:
+        return cleaning.clean_properties(self.raw.properties)
+
+    @cached_property
+    def fx(self) -> DataFrame:
+        return cleaning.clean_fx(self.raw.fx)
+
+    @cached_property
+    def property_ids(self) -> DataFrame:
+        return quality.distinct_property_ids(self.properties)
+
+    @cached_property
+    def flagged(self) -> DataFrame:
+        # The ids are stored, so that a property with very many bookings can be split in the join with them.
+        return validation.validate(self.cleaned, pin(self.property_ids), self.max_nights, self.max_guests)
+
     @property
     def accepted(self) -> DataFrame:
         return validation.accepted_rows(self.flagged)
@@ -45,9 +64,19 @@ class BookingLoad:
     def modelled(self) -> DataFrame:
         return enrich.transform_bookings(self.accepted, self.properties, self.fx)
 
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """Counts per rejection reason, a handful of rows stored for the summary and the stage counts."""
+        return pin(quality.outcome_counts(self.flagged, self.properties))
+
     @property
     def summary(self) -> DataFrame:
-        return quality.dq_summary(self.flagged, self.modelled)
+        return quality.dq_summary(self.outcomes)
+
+    @property
+    def stage_row_counts(self) -> DataFrame:
+        raw = {"raw_bookings": self.raw.bookings, "raw_properties": self.raw.properties, "raw_fx": self.raw.fx}
+        return quality.stage_row_counts(raw, self.outcomes)
 
     def rules(self) -> list[validation.Rule]:
         return validation.booking_rules(self.max_nights, self.max_guests)
@@ -58,20 +87,15 @@ class BookingLoad:
         The per-rule flag columns are left out; the reason is kept.
         """
         kept = [c for c in self.flagged.columns if not c.startswith(validation.HIT_PREFIX)]
-        return BookingLoad(self.raw, self.cleaned, self.properties, self.fx, self.property_ids,
-                           pin(self.flagged.select(*kept)), self.max_nights, self.max_guests)
+        load = copy(self)
+        load.flagged = pin(self.flagged.select(*kept))
+        return load
 
 
 def plan_load(raw: LandedTables, max_nights: int = config.MAX_NIGHTS,
               max_guests: int = config.MAX_GUESTS) -> BookingLoad:
-    """Plan cleaning and validation of one load (no action is run)."""
-    cleaned = with_extract_order(cleaning.clean_bookings(raw.bookings))
-    properties = cleaning.clean_properties(raw.properties)
-    fx = cleaning.clean_fx(raw.fx)
-    # Stored, so that a property with very many bookings can be split in the joins with it.
-    property_ids = pin(quality.distinct_property_ids(properties))
-    flagged = validation.validate(cleaned, property_ids, max_nights, max_guests)
-    return BookingLoad(raw, cleaned, properties, fx, property_ids, flagged, max_nights, max_guests)
+    """The load of ``raw``; nothing runs before a stage is used."""
+    return BookingLoad(raw, max_nights, max_guests)
 
 
 @dataclass
@@ -87,7 +111,6 @@ class StagedOutputs:
 
     folders: LoadOutputs
     versions: dict[str, str]
-    modelled_rows: int
 
     def publish(self, spark) -> LoadOutputs:
         for folder, version in self.versions.items():
@@ -96,26 +119,16 @@ class StagedOutputs:
 
 
 def stage_outputs(load: BookingLoad, out_dir: str) -> StagedOutputs:
-    """Write modelled bookings, quarantine and summary under ``out_dir`` without publishing.
-
-    The modelled rows are counted while they are written, so the summary's
-    kept total needs no second pass over them.
-    """
+    """Write modelled bookings, quarantine and summary under ``out_dir`` without publishing."""
     out_dir = out_dir.rstrip("/")
     folders = LoadOutputs(f"{out_dir}/bookings_clean", f"{out_dir}/bookings_quarantine",
                           f"{out_dir}/data_quality_summary")
-    written = Observation("modelled_rows")
-    versions = {
-        folders.modelled_folder: csv_files.write_modelled_csv(
-            load.modelled.observe(written, F.count(F.lit(1)).alias("rows")),
-            folders.modelled_folder, publish=False),
+    return StagedOutputs(folders, {
+        folders.modelled_folder: csv_files.write_modelled_csv(load.modelled, folders.modelled_folder, publish=False),
         folders.quarantine_folder: csv_files.write_quarantine_csv(
             load.quarantine, folders.quarantine_folder, publish=False),
-    }
-    kept = int(written.get["rows"])
-    versions[folders.summary_folder] = csv_files.write_dq_summary_csv(
-        quality.dq_summary(load.flagged, kept), folders.summary_folder, publish=False)
-    return StagedOutputs(folders, versions, kept)
+        folders.summary_folder: csv_files.write_dq_summary_csv(load.summary, folders.summary_folder, publish=False),
+    })
 
 
 def write_outputs(load: BookingLoad, out_dir: str) -> LoadOutputs:
@@ -142,13 +155,9 @@ def run_gated_load(raw: LandedTables, out_dir: str,
     """
     load = plan_load(raw).pinned()
     staged = stage_outputs(load, out_dir)
-    raw_counts = {"raw_bookings": raw.bookings, "raw_properties": raw.properties, "raw_fx": raw.fx}
-    kept = staged.modelled_rows
-    stages = quality.stage_row_counts(raw_counts, load.flagged, kept,
-                                      quality.dq_summary(load.flagged, kept))
     # The validated rows carry every cleaned column and are already materialised.
     audit = quality.audit_report(load.flagged, load.property_ids)
-    gates = pin(quality.quality_gates(load.flagged, stages, audit, max_quarantine_rate,
+    gates = pin(quality.quality_gates(load.flagged, load.stage_row_counts, audit, max_quarantine_rate,
                                       row_count_bounds))
     try:
         quality.enforce_gates(gates)

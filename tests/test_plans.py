@@ -1,5 +1,8 @@
 """Physical plan checks: no Python in the hot path, bounded broadcasts, pushdown."""
 
+import pytest
+
+from staywise import jobs
 from staywise.operators import reports
 from staywise.plans.batch import plan_load
 from staywise.sources.sheets import read_landed_tables
@@ -75,3 +78,19 @@ def test_broadcast_only_under_the_row_limit(spark):
     small = spark.range(3)
     assert "broadcast" in broadcast_if_small(small, max_rows=3)._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in broadcast_if_small(small, max_rows=2)._jdf.queryExecution().logical().toString().lower()
+
+
+@pytest.mark.parametrize("name", [
+    "clean_trim_nulls", "clean_mixed_dates", "clean_money", "clean_currency", "clean_channel", "clean_bookings",
+    "clean_country", "clean_numeric", "clean_properties", "clean_fx_code", "clean_fx", "derive_num_nights",
+    "join_fx_rate", "derive_revenue_zar", "join_properties", "distinct_property_ids", "audit_duplicate_ids",
+    "audit_date_order", "audit_orphans", "audit_revenue", "audit_guests_null", "audit_guests_max", "audit_currency",
+    "audit_report", "fx_rate_intervals", "late_landing_rows", "day_month_swap_candidates", "duplicate_conflicts",
+])
+def test_jobs_that_need_no_validation_are_lazy(spark, small_dir, name):
+    spark.sparkContext.setJobGroup(f"lazy-{name}", name)
+    try:
+        getattr(jobs, name)(spark, small_dir)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup(f"lazy-{name}")
+    finally:
+        spark.sparkContext.setJobGroup("tests", "tests")

@@ -177,8 +177,9 @@ def test_empty_load(spark):
     assert quality.reason_counts(load.flagged).count() == 0
     audit = quality.audit_report(load.cleaned, load.property_ids)
     assert sorted(r["issue_count"] for r in audit.collect()) == [0] * 7
-    stages = quality.stage_row_counts({"raw_bookings": load.raw.bookings}, load.flagged,
-                                      load.modelled, load.summary)
+    stages = load.stage_row_counts
+    assert {r["stage"]: r["row_count"] for r in stages.collect()} == {
+        "raw_bookings": 0, "raw_properties": 1, "raw_fx": 2, "accepted": 0, "quarantined": 0, "modelled": 0, "dq_summary": 3}
     gates = {r["gate"]: r["passed"] for r in quality.quality_gates(load.flagged, stages, audit).collect()}
     assert all(gates.values())
 
