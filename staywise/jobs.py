@@ -8,12 +8,17 @@ checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise import config
-from staywise.operators import analysis, cleaning, enrich, fx, occupancy, quality, reports, upsert, validation
+from staywise.operators import (
+    analysis, cleaning, enrich, fx, occupancy, pace, quality, recovery, reports, upsert, validation, version_history,
+)
 from staywise.plans import batch, current_state, layout, report_run
+from staywise.plans import version_history as stored_history
 from staywise.sources import csv_files
 from staywise.sources.sheets import read_landed_tables
 from staywise.sources.sheets import scan_booking_extract as _scan_extract
@@ -363,6 +368,39 @@ def duplicate_amendment_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.duplicate_amendment_diff(_cleaned(spark, tables_dir))
 
 
+def booking_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every booking's versions over all landed files, stored as a table that later files can extend."""
+    target = new_run_folder(spark, "version-history")
+    stored_history.extend_history(_cleaned(spark, tables_dir), target)
+    return stored_history.read_history(spark, target)
+
+
+def double_entered_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    load = _load(spark, tables_dir)
+    return analysis.double_entered_bookings(load.accepted, load.fx)
+
+
+def quarantine_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair quarantined bookings and tell which pass now; those are written apart, in the modelled layout."""
+    load = _load(spark, tables_dir)
+    rejected = pin(load.flagged.where(F.col(validation.REASON).isNotNull()))
+    repaired = pin(recovery.repaired_bookings(rejected, load.rules()))
+    recovered = enrich.transform_bookings(validation.accepted_rows(repaired), load.properties, load.fx)
+    csv_files.write_modelled_csv(recovered, new_run_folder(spark, "recovered-bookings"))
+    return recovery.recovery_report(repaired)
+
+
+def booking_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each arrival month was booked 180, 90, 60, 30 and 0 days before it began."""
+    load = _load(spark, tables_dir)
+    return pace.booking_pace(enrich.with_revenue_zar(enrich.with_fx_rate(load.accepted, load.fx)))
+
+
+def arrival_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings per channel for the six arrival months from July 2025, as forecast at their start."""
+    return pace.arrival_forecast(_load(spark, tables_dir).accepted, dt.date(2025, 7, 1))
+
+
 def property_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     load = _load(spark, tables_dir)
     with_zar = enrich.with_revenue_zar(enrich.with_fx_rate(load.flagged, load.fx))
@@ -748,6 +786,9 @@ FROM (SELECT booking_id, count(*) AS n FROM cb WHERE booking_id IS NOT NULL
     booking_channel, created_at) v
 GROUP BY booking_id HAVING sum(n) >= 2
 """
+BOOKING_VERSION_HISTORY_SQL = f"{_V} {version_history.VERSION_HISTORY_SQL}"
+DOUBLE_ENTERED_BOOKINGS_SQL = f"{_M}, {_VB_ZAR} {analysis.DOUBLE_ENTERED_SQL}"
+BOOKING_PACE_SQL = f"{_M}, {_VB_ZAR} {pace.BOOKING_PACE_SQL}"
 PROPERTY_QUALITY_SCORECARD_SQL = f"""{_M}, {_VB_ZAR}
 SELECT property_id, count(*) AS raw_rows,
   count(*) FILTER (WHERE rejection_reason IS NULL) AS accepted_rows,

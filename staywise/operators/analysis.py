@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywise.functions.dates import whole_days_between
-from staywise.functions.money import exact_cents_sum
+from staywise.functions.money import CENTS, exact_cents_sum, is_large
+from staywise.operators.enrich import with_fx_rate, with_revenue_zar
 from staywise.operators.quality import property_multiplicity
 from staywise.operators.validation import REASON
 from staywise.sources.sheets import ORDER, extract_order
@@ -53,45 +54,50 @@ def _swap_shift_days(ts: Column) -> Column:
     return F.when((day <= 12) & (day != month), F.datediff(swapped, ts.cast("date")))
 
 
-def day_month_swap_candidates(cleaned: DataFrame) -> DataFrame:
-    """Rows whose nights disagree with revenue / rate but agree after a day-month swap.
+def with_swap(cleaned: DataFrame, *kept: str) -> DataFrame:
+    """``kept`` columns with num_nights, billed_nights and the dates to swap (null: none).
 
-    Tries check_in alone, check_out alone, then both; reports the first that
-    works. Nothing is repaired. A swap moves a date by whole days and keeps
-    its time, so the swapped stay length is the stay length plus the shift of
+    billed_nights is revenue over room rate where that is a whole number.
+    Where the nights disagree with it, check_in alone is tried, then check_out
+    alone, then both; ``swapped`` names the first swap that makes them agree. A
+    swap moves a date by whole days (``_in_shift``, ``_out_shift``) and keeps its
+    time, so the swapped stay length is the stay length plus the shift of
     check_out minus the shift of check_in.
-
-    The matching rows are kept by exploding a one-element array filtered by
-    the condition, rather than by a filter: a filter would be pushed below
-    the projections and repeat the date parsing inside its condition.
     """
     ci, co = F.col("check_in"), F.col("check_out")
-    dates = cleaned.select("source_file", "sheet_row", "booking_id", ci, co,
+    dates = cleaned.select(*kept, ci.alias("_in"), co.alias("_out"),
                            F.try_divide(F.col("revenue"), F.col("room_rate")).alias("_ratio"),
-                           F.col("room_rate"))
-    ratio = F.col("_ratio")
+                           F.col("room_rate").alias("_rate"))
+    ci, co, ratio = F.col("_in"), F.col("_out"), F.col("_ratio")
     measured = dates.select(
-        "source_file", "sheet_row", "booking_id",
+        *kept,
         whole_days_between(ci, co).alias("num_nights"),
-        F.when((F.col("room_rate") > 0) & (ratio == F.floor(ratio)) & (ratio >= 1) & (ratio < 1e15),
+        F.when((F.col("_rate") > 0) & (ratio == F.floor(ratio)) & (ratio >= 1) & (ratio < 1e15),
                ratio.cast("long")).alias("billed_nights"),
         _swap_shift_days(ci).alias("_in_shift"),
         _swap_shift_days(co).alias("_out_shift"),
     )
     nights, b = F.col("num_nights"), F.col("billed_nights")
     swapped = (
-        F.when(nights - F.col("_in_shift") == b, F.lit("check_in"))
+        F.when(nights == b, F.lit(None))
+        .when(nights - F.col("_in_shift") == b, F.lit("check_in"))
         .when(nights + F.col("_out_shift") == b, F.lit("check_out"))
         .when(nights + F.col("_out_shift") - F.col("_in_shift") == b, F.lit("both"))
     )
-    row = F.struct("source_file", "sheet_row", "booking_id", "num_nights", "billed_nights",
-                   swapped.alias("swapped"))
-    keep = F.filter(
-        F.array(row),
-        lambda r: r["billed_nights"].isNotNull() & r["num_nights"].isNotNull()
-        & (r["billed_nights"] != r["num_nights"]) & r["swapped"].isNotNull(),
-    )
-    return measured.select(F.inline(keep))
+    return measured.withColumn("swapped", swapped)
+
+
+def day_month_swap_candidates(cleaned: DataFrame) -> DataFrame:
+    """Rows whose nights disagree with revenue / rate but agree after a day-month swap. Nothing is repaired.
+
+    The matching rows are kept by exploding a one-element array filtered by
+    the condition, rather than by a filter: a filter would be pushed below
+    the projections and repeat the date parsing inside its condition.
+    """
+    key = ("source_file", "sheet_row", "booking_id")
+    row = F.struct(*key, "num_nights", "billed_nights", "swapped")
+    found = F.filter(F.array(row), lambda r: r["swapped"].isNotNull())
+    return with_swap(cleaned, *key).select(F.inline(found))
 
 
 VERSION_COLUMNS = ("property_id", "check_in", "check_out", "num_guests", "room_rate", "currency",
@@ -117,6 +123,39 @@ def duplicate_conflicts(cleaned: DataFrame, content=VERSION_COLUMNS) -> DataFram
     )
 
 
+SAME_STAY = ("property_id", "check_in", "check_out", "num_guests", "currency", "revenue")
+
+
+def double_entered_bookings(accepted: DataFrame, clean_fx: DataFrame) -> DataFrame:
+    """Accepted bookings with different ids that describe the same stay, and the revenue counted too often.
+
+    One row per group of at least two, named by its first booking in extract
+    order. The bookings of a group earn the same, so the excess is one of them
+    times all but the first. Only groups are joined with the rates.
+    """
+    groups = (
+        accepted.where(F.col("booking_id").isNotNull())
+        .groupBy(*SAME_STAY)
+        .agg(F.min_by("booking_id", ORDER).alias("first_booking_id"), F.count(F.lit(1)).alias("n_bookings"))
+        .where("n_bookings > 1")
+    )
+    zar, surplus = F.col("revenue_zar"), F.col("n_bookings") - 1
+    excess = F.when(is_large(zar), zar * surplus).otherwise((zar.cast(CENTS) * surplus).cast("double"))
+    return with_revenue_zar(with_fx_rate(groups, clean_fx)).select(
+        "first_booking_id", *SAME_STAY, "n_bookings", excess.alias("excess_revenue_zar"))
+
+
+# DuckDB: double entries from CTEs vb (validated rows) with revenue_zar.
+DOUBLE_ENTERED_SQL = """
+SELECT list(booking_id ORDER BY landed_at, source_file, sheet_row)[1] AS first_booking_id,
+  property_id, check_in, check_out, num_guests, currency, revenue, count(*) AS n_bookings,
+  CAST(sum(CAST(revenue_zar AS DECIMAL(38, 2))) - any_value(CAST(revenue_zar AS DECIMAL(38, 2))) AS DOUBLE)
+    AS excess_revenue_zar
+FROM vbz WHERE rejection_reason IS NULL AND booking_id IS NOT NULL
+GROUP BY property_id, check_in, check_out, num_guests, currency, revenue HAVING count(*) > 1
+"""
+
+
 def property_quality_scorecard(flagged_with_zar: DataFrame) -> DataFrame:
     """Per booking property id: raw, accepted and quarantined rows, accepted revenue, listed."""
     accepted = F.col(REASON).isNull()

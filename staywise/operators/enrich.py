@@ -64,10 +64,21 @@ def with_property_attributes(df: DataFrame, clean_properties: DataFrame) -> Data
 
 def transform_bookings(accepted: DataFrame, clean_properties: DataFrame,
                        clean_fx: DataFrame) -> DataFrame:
-    """Modelled bookings: nights, FX rate, ZAR revenue, property attributes, 16 columns."""
-    enriched = with_revenue_zar(with_fx_rate(with_num_nights(accepted), clean_fx))
-    enriched = with_property_attributes(enriched, clean_properties)
-    return enriched.select(*config.MODELLED_COLUMNS)
+    """Modelled bookings: nights, FX rate, ZAR revenue, property attributes, in the modelled column order.
+
+    A step whose input columns are absent is left out, and so are the columns
+    of the layout that the bookings lack. Other columns are dropped.
+    """
+    enriched = accepted
+    if {"check_in", "check_out"} <= set(accepted.columns):
+        enriched = with_num_nights(enriched)
+    if "currency" in accepted.columns:
+        enriched = with_fx_rate(enriched, clean_fx)
+        if "revenue" in accepted.columns:
+            enriched = with_revenue_zar(enriched)
+    if "property_id" in accepted.columns:
+        enriched = with_property_attributes(enriched, clean_properties)
+    return enriched.select(*[c for c in config.MODELLED_COLUMNS if c in enriched.columns])
 
 
 # --------------------------------------------------------------------------

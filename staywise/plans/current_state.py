@@ -2,21 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from staywise.operators.upsert import STATE_COLUMNS, merge_latest
-from staywise.sources.storage import current_version, is_missing, write_new_version
-
-
-def _stored(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        folder = current_version(spark, target)
-    except AnalysisException as error:
-        if not is_missing(error):
-            raise
-        return None
-    return spark.read.parquet(folder)
+from staywise.sources.storage import current_version, stored_table, write_new_version
 
 
 def merge_into_current_state(updates: DataFrame, target: str) -> str:
@@ -26,7 +15,7 @@ def merge_into_current_state(updates: DataFrame, target: str) -> str:
     The table keeps each row's extract order, so that later merges settle ties
     as one merge of everything would. Returns the new version's folder.
     """
-    merged = merge_latest(_stored(updates.sparkSession, target), updates)
+    merged = merge_latest(stored_table(updates.sparkSession, target), updates)
     return write_new_version(merged, target, lambda writer, path: writer.parquet(path))
 
 

@@ -92,3 +92,14 @@ def current_version(spark: SparkSession, target: str) -> str:
     if latest is None or latest["v"] is None:
         raise FileNotFoundError(f"no committed version under {target}")
     return f"{target}/v-{latest['v']}"
+
+
+def stored_table(spark: SparkSession, target: str) -> DataFrame | None:
+    """The newest committed version of a Parquet table, or nothing if it was never written."""
+    try:
+        folder = current_version(spark, target)
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        return None
+    return spark.read.parquet(folder)

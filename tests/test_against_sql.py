@@ -54,12 +54,16 @@ CASES = {
     "load_reconciliation": (jobs.load_reconciliation, jobs.LOAD_RECONCILIATION_SQL),
     "property_sheet_conflicts": (jobs.property_sheet_conflicts, jobs.PROPERTY_SHEET_CONFLICTS_SQL),
     "fx_rate_gaps": (jobs.fx_rate_gaps, jobs.FX_RATE_GAPS_SQL),
+    "booking_version_history": (jobs.booking_version_history, jobs.BOOKING_VERSION_HISTORY_SQL),
+    "double_entered_bookings": (jobs.double_entered_bookings, jobs.DOUBLE_ENTERED_BOOKINGS_SQL),
+    "booking_pace": (jobs.booking_pace, jobs.BOOKING_PACE_SQL),
     "duplicate_amendment_diff": (jobs.duplicate_amendment_diff, jobs.DUPLICATE_AMENDMENT_DIFF_SQL),
 }
 ODD_CASES = ("clean_bookings", "validate_first_reason", "transform_bookings", "dq_summary",
              "channel_stats", "property_rank_in_country", "booking_upsert_latest",
              "duplicate_conflicts", "validate_with_property_limits", "load_reconciliation",
-             "property_sheet_conflicts", "duplicate_amendment_diff")
+             "property_sheet_conflicts", "duplicate_amendment_diff", "booking_version_history",
+             "double_entered_bookings", "booking_pace")
 
 
 def _norm(row):
