@@ -75,6 +75,11 @@ COMMIT_SCHEMA = T.StructType(
 LOG_SCHEMA = T.StructType([*COMMIT_SCHEMA.fields, T.StructField("stream", T.StringType())])
 
 
+def stream_name(checkpoint_dir: str) -> str:
+    """A stream is known by its checkpoint, which it keeps over restarts."""
+    return hashlib.sha256(checkpoint_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
 class StreamingBookingLoad:
     """Incremental load of booking rows into modelled and quarantine tables under ``out_dir``."""
 
@@ -121,20 +126,26 @@ class StreamingBookingLoad:
     def _write(self, df: DataFrame, table: str, batch_id: int, attempt: str) -> None:
         df.write.mode("append").parquet(f"{self._path(table)}/batch_id={batch_id}/attempt={attempt}")
 
-    def process_batch(self, batch: DataFrame, batch_id: int, stream: str = "") -> None:
+    def is_committed(self, spark: SparkSession, batch_id: int, stream: str) -> bool:
+        same = (F.col("batch_id") == batch_id) & (F.coalesce("stream", F.lit("")) == stream)
+        return not self.commits(spark).where(same).isEmpty()
+
+    def process_batch(self, batch: DataFrame, batch_id: int, stream: str = "", known_ids: DataFrame | None = None) -> None:
         """Validate one micro-batch against all earlier ones and commit its outputs.
 
-        ``stream`` tells streams apart that write to the same folder.
+        ``stream`` tells streams apart that write to the same folder. A caller
+        that keeps the seen booking ids itself passes those of the batch that
+        came before as ``known_ids``; otherwise they are kept beside the outputs.
         """
         spark = batch.sparkSession
-        same = (F.col("batch_id") == batch_id) & (F.coalesce("stream", F.lit("")) == stream)
-        if not self.commits(spark).where(same).isEmpty():
+        if self.is_committed(spark, batch_id, stream):
             return
         attempt = uuid.uuid4().hex
         cleaned = with_extract_order(cleaning.clean_bookings(batch))
 
         ids = cleaned.select(F.col("booking_id").alias("_batch_id")).distinct()
-        seen = self._seen_ids_in_range(spark, ids).select(
+        earlier = self._seen_ids_in_range(spark, ids) if known_ids is None else known_ids
+        seen = earlier.select(
             F.col("booking_id").alias("_seen_id"), F.lit(True).alias("_seen")
         )
         # Duplicates within the batch, then ids already seen in earlier batches.
@@ -175,7 +186,8 @@ class StreamingBookingLoad:
 
         self._write(modelled, "modelled", batch_id, attempt)
         self._write(validation.quarantine_rows(flagged), "quarantine", batch_id, attempt)
-        self._write(new_ids.sortWithinPartitions("booking_id"), "seen_ids", batch_id, attempt)
+        if known_ids is None:
+            self._write(new_ids.sortWithinPartitions("booking_id"), "seen_ids", batch_id, attempt)
         self._write(reasons, "reason_counts", batch_id, attempt)
         self._write(revenue, "revenue_by_month", batch_id, attempt)
         self._write(counts, "load_counts", batch_id, attempt)
@@ -210,9 +222,7 @@ class StreamingBookingLoad:
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(landing_glob)
         )
-        # A stream is known by its checkpoint, which it keeps over restarts.
-        name = hashlib.sha256(checkpoint_dir.rstrip("/").encode()).hexdigest()[:16]
-        writer = stream.writeStream.foreachBatch(partial(self.process_batch, stream=name)).option(
+        writer = stream.writeStream.foreachBatch(partial(self.process_batch, stream=stream_name(checkpoint_dir))).option(
             "checkpointLocation", checkpoint_dir
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -273,5 +283,3 @@ class StreamingBookingLoad:
             position.cast("long").alias("_pos"),
         )
         return head.unionByName(reasons).orderBy("_pos").drop("_pos")
-
-
