@@ -53,4 +53,4 @@ def test_workbooks_of_a_folder(spark, scratch, workbooks):
     raw = tables(spark, [])
     load = StreamingBookingLoad(raw.properties, raw.fx, f"{scratch}/out")
     WorkbookStream(load, f"{scratch}/stream").run_available(stream_workbook_folder(spark, str(Path(workbooks))))
-    assert sorted(r["booking_id"] or "" for r in load.modelled(spark).collect()) == ["", "a", "b", "c", "d"]
+    assert sorted(r["booking_id"] or "" for r in load.modelled(spark).collect()) == ["a", "b", "c", "d"]
