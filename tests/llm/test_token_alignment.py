@@ -36,17 +36,22 @@ def plain(texts):
             at = 0
             spans.append([(i, at, at := at + len(x)) for i, x in tokens])
         ends = sorted({end for *_, end in spans[0]} & {end for *_, end in spans[1]})
-        groups = ";".join(
-            "|".join(",".join(str(i) for i, start, stop in side if low <= start and stop <= high) for side in spans)
-            for low, high in zip([0, *ends], ends))
+        sides = [[[] for _ in ends] for _ in spans]
+        for side, tokens in zip(sides, spans):
+            group = 0
+            for i, start, _ in tokens:
+                while start >= ends[group]:
+                    group += 1
+                side[group].append(str(i))
+        groups = ";".join(",".join(a) + "|" + ",".join(b) for a, b in zip(*sides))
         links, first = [], 0
         for i, start, stop in spans[0]:
             while first < len(spans[1]) and spans[1][first][2] <= start:
                 first += 1
-            for j, low, high in spans[1][first:]:
-                if low >= stop:
-                    break
-                links.append((i, j))
+            at = first
+            while at < len(spans[1]) and spans[1][at][1] < stop:
+                links.append((i, spans[1][at][0]))
+                at += 1
         documents.append((len(a), len(b), len(ends), links, hashlib.sha256(groups.encode()).hexdigest() if a else ""))
     counts = Counter(pair for *_, links, _ in documents for pair in set(links))
     most = Counter()
@@ -89,7 +94,7 @@ def test_equals_a_plain_version_also_in_ranges(spark, monkeypatch, size):
                 counts = tuple(whole[name] for name in token_alignment.COUNTS) if whole["valid"] else (0,) * 4
                 assert (*counts, digest) == (*expected[:4], expected[6])
         return
-    texts += [texts[-2] * 60 + "x" * 70_000 + " end", texts[-2] * 20 + "½"]
+    texts += [texts[-2] * 60 + "x" * 70_000 + " end", texts[-2] * 20 + "▁"]
     assert min(len(texts[-2]) // 3, len(texts[-1])) > size
     docs = spark.createDataFrame([(i, text, "x") for i, text in enumerate(texts)], "doc_id long, text string, part string")
     got = {r[0]: tuple(r)[1:] for r in token_alignment.aligned_documents(docs.repartition(3)).select(
