@@ -16,13 +16,11 @@ repeated rows are packed each; an empty table gives an empty result.
 
 from __future__ import annotations
 
-import base64
 import hashlib
 import os
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import count, islice
 from typing import NamedTuple
@@ -30,19 +28,15 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staywise.llm.byte_tokens import load_byte_tokens
 from staywise.sources.storage import pin
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
-# Where a text has this string, it stands for the one token.
-SPECIAL_TOKENS = {"<|endoftext|>": 50256}
-# The split pattern that belongs to the vocabulary.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Nodes that the search for one filling may visit before it takes the best found.
 SEARCH_NODES = 1000
 # Steps that the search for a packing with fewer sequences may take: some ten seconds.
@@ -55,33 +49,25 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long,
 PIECE_COLUMNS = [column.split()[0] for column in PIECE_SCHEMA.split(", ")]
 
 
-@lru_cache(maxsize=2)
-def load_vocabulary(path: str) -> tiktoken.Encoding:
-    """Byte-level BPE from a file of ranks, with the special token of the vocabulary."""
-    with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
-
-
 def cut(length: int, limit: int = SEQUENCE_TOKENS) -> list[int]:
     """Bounds of a document's pieces: full ones, after a first one that takes the rest."""
     return [0, *range(length % limit or limit, length + 1, limit)] if length > limit else [0, length]
 
 
-def tokenised_pieces(docs: DataFrame, ranks_path: str, limit: int = SEQUENCE_TOKENS) -> DataFrame:
+def tokenised_pieces(docs: DataFrame, tokenizer_dir: str, limit: int = SEQUENCE_TOKENS) -> DataFrame:
     """The pieces of every document of (doc_id, text), with a checksum of their token ids.
 
     ``part`` is the task's part of the table, ``number`` counts its pieces of the same length.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = load_vocabulary(ranks_path)
+        vocabulary = load_byte_tokens(tokenizer_dir)
         end = np.array([SEPARATOR], dtype="<u4")
         part, seen = TaskContext.get().partitionId(), [0] * (limit + 1)
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.concatenate([vocabulary.encode_to_numpy(text or "", allowed_special="all"), end]).astype("<u4")
+                ids = np.concatenate([vocabulary.encode(text or ""), end]).astype("<u4")
                 bounds = cut(len(ids), limit)
                 for n, (start, stop) in enumerate(zip(bounds, bounds[1:])):
                     length = stop - start
@@ -248,17 +234,52 @@ def _choice(left: np.ndarray, rank: int, steps: Iterator[int]) -> tuple[list[int
         rank -= len(tries)
 
 
+def first_fit(counts: np.ndarray) -> Run | None:
+    """The packing that puts each piece, longest first, into the first sequence with room for it."""
+    fillings, times, room = [], [], np.empty(0, dtype=np.int64)
+    for length in np.flatnonzero(counts)[::-1].tolist():
+        left = int(counts[length])
+        for i in np.flatnonzero(room >= length).tolist():
+            each = int(room[i]) // length
+            # Of equal sequences, the first take as many pieces as fit, one may take the rest.
+            parts = [(each, min(times[i], left // each))]
+            left -= each * parts[0][1]
+            if parts[0][1] < times[i] and left:
+                parts.append((left, 1))
+                left = 0
+            parts.append((0, times[i] - sum(n for _, n in parts)))
+            made = [(fillings[i] + [length] * pieces, n, int(room[i]) - pieces * length) for pieces, n in parts if n]
+            fillings[i], times[i], room[i] = made[0]
+            for filling, n, rest in made[1:]:
+                fillings.append(filling)
+                times.append(n)
+                room = np.append(room, rest)
+            if not left:
+                break
+        each = (len(counts) - 1) // length
+        for pieces, n in ((each, left // each), (left % each, 1)):
+            if pieces and n:
+                fillings.append([length] * pieces)
+                times.append(n)
+                room = np.append(room, len(counts) - 1 - pieces * length)
+    run = None
+    for filling, n in zip(fillings, times):
+        run = Run(run, filling, n, n + (run.sequences if run else 0))
+    return run
+
+
 def best_runs(counts: np.ndarray) -> Run | None:
     """The packing with the fewest sequences that the search finds, as its last run.
 
-    The first packing takes the fullest sequence around the longest piece left,
+    First fit gives a packing to begin with. The next one takes the fullest sequence around the longest piece left,
     as often as pieces allow, until none is left. Further ones depart from an
     earlier packing at one place and go on in the same way; those with few and
     early departures come first. A packing is given up once it can't need fewer
     sequences than the best one. The search ends when that is proven for all,
     or after SEARCH_STEPS.
     """
-    best, fewest, least = None, int(counts.sum()) + 1, fewest_sequences(counts)
+    best, least = first_fit(counts), fewest_sequences(counts)
+    fewest = best.sequences if best else 0
     steps = iter(range(SEARCH_STEPS))
     seen: dict[bytes, int] = {}
     serial = count()
@@ -366,8 +387,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
     ``tokenizer_dir`` holds the vocabulary and defaults to TOKENIZER_DIR.
     """
-    ranks_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack(tokenised_pieces(docs.select("doc_id", "text"), ranks_path))
+    return pack(tokenised_pieces(docs.select("doc_id", "text"), tokenizer_dir or os.environ["TOKENIZER_DIR"]))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

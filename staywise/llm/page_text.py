@@ -162,8 +162,13 @@ class Labeller:
         self.weights += [random.normal(0, 0.2, 2 * HIDDEN), np.zeros(1)]
 
     @staticmethod
-    def _read(inputs: np.ndarray, mask: np.ndarray, weights: list[np.ndarray], order: range) -> tuple[np.ndarray, dict]:
-        """States at every step of ``inputs`` (steps, pages, values); padding keeps the state at zero."""
+    def _read(
+        inputs: np.ndarray, mask: np.ndarray, weights: list[np.ndarray], order: range, learning: bool
+    ) -> tuple[np.ndarray, dict]:
+        """States at every step of ``inputs`` (steps, pages, values); padding keeps the state at zero.
+
+        Only learning needs what the gates did at each step.
+        """
         given = inputs @ weights[0] + weights[2]
         state = memory = np.zeros((inputs.shape[1], HIDDEN))
         states, steps = np.zeros((*inputs.shape[:2], HIDDEN)), {}
@@ -176,12 +181,13 @@ class Labeller:
             memory = (keep * memory + new * value) * mask[t, :, None]
             state = show * np.tanh(memory) * mask[t, :, None]
             states[t] = state
-            steps[t] = new, keep, show, value, before, memory, came
+            if learning:
+                steps[t] = new, keep, show, value, before, memory, came
         return states, steps
 
-    def _states(self, inputs: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list[dict]]:
-        ahead, first = self._read(inputs, mask, self.weights[:3], range(len(inputs)))
-        back, second = self._read(inputs, mask, self.weights[3:6], range(len(inputs) - 1, -1, -1))
+    def _states(self, inputs: np.ndarray, mask: np.ndarray, learning: bool = False) -> tuple[np.ndarray, list[dict]]:
+        ahead, first = self._read(inputs, mask, self.weights[:3], range(len(inputs)), learning)
+        back, second = self._read(inputs, mask, self.weights[3:6], range(len(inputs) - 1, -1, -1), learning)
         return np.concatenate([ahead, back], axis=2), [first, second]
 
     def probabilities(self, inputs: np.ndarray, mask: np.ndarray) -> np.ndarray:
@@ -190,7 +196,7 @@ class Labeller:
 
     def gradients(self, inputs: np.ndarray, mask: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """Gradients of the mean log loss, by backpropagation through time."""
-        states, steps = self._states(inputs, mask)
+        states, steps = self._states(inputs, mask, learning=True)
         slope = (1 / (1 + np.exp(-(states @ self.weights[6] + self.weights[7]))) - labels) * mask / mask.sum()
         found: list[np.ndarray] = []
         for side, order in enumerate((range(len(inputs) - 1, -1, -1), range(len(inputs)))):
@@ -312,13 +318,19 @@ def fit_labeller(pages: list[str]) -> Labeller:
     return labeller
 
 
+# Blocks, with padding, that the network reads at a time.
+BLOCKS_AT_ONCE = 1 << 14
+
+
 def main_texts(pages: list[str], labeller: Labeller, hashes: dict[str, int]) -> list[str]:
-    """The main text of each page; pages of similar length are read together."""
+    """The main text of each page; pages of similar length are read together, as far as BLOCKS_AT_ONCE allows."""
     sequences = list(map(blocks, pages))
     texts = [""] * len(pages)
     order = sorted((i for i, sequence in enumerate(sequences) if sequence), key=lambda i: len(sequences[i]))
-    for start in range(0, len(order), 128):
-        chosen = order[start:start + 128]
+    while order:
+        # The longest page comes last, and the others are padded to its length.
+        chosen = order[-max(1, BLOCKS_AT_ONCE // len(sequences[order[-1]])):]
+        del order[-len(chosen):]
         chance = labeller.probabilities(*padded([describe(sequences[i], hashes) for i in chosen]))
         for column, i in enumerate(chosen):
             texts[i] = "\n".join(block.text for block, p in zip(sequences[i], chance[:, column]) if p >= 0.5)
