@@ -49,7 +49,7 @@ def pin(df: DataFrame) -> DataFrame:
     only load the columns they use.
     """
     path = new_run_folder(df.sparkSession, "pinned")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
