@@ -14,7 +14,8 @@ Sets that share a signature form a bucket. Each is compared with one leader of
 its bucket; only where a bucket then still holds unconnected sets are those
 compared with each other, in blocks. Before sets are read, their parity
 sketches give a lower bound of the differences. All remaining pairs are
-compared exactly, and connected components of the links give the classes.
+compared exactly within the tasks, which pass on only links that join groups: fewer
+than there are sets. Connected components of the links give the classes.
 
 Nulls and odd rows: a null text counts as empty; texts without words link with
 nothing; copies of a text link with each other; a null doc_id takes part but
@@ -47,8 +48,8 @@ PERCENT = 75
 # Signatures that a pair at the threshold shares on average, in bands from this size on.
 SHARED_SIGNATURES = 20
 LARGE_SET = 100
-# Sets of a bucket that are compared with each other in one piece of work.
-BLOCK_SETS = 4096
+# Sets of a bucket that are compared with each other in one piece of work, and their elements.
+BLOCK_SETS, BLOCK_SHINGLES = 4096, 1 << 22
 # Word hashes that a task remembers before it starts anew.
 REMEMBERED_WORDS = 200_000
 # Documents whose sets are made at a time.
@@ -263,11 +264,10 @@ def _joined(pairs: DataFrame, entries: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def _links(pairs: DataFrame, entries: DataFrame, sketched: bool = False) -> DataFrame:
+def _links(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     """The pairs (a, b) of ``pairs`` that are similar, stored."""
-    if not sketched:
-        close = _joined(pairs, entries, "sketch").filter(_may_be_similar("n_a", "x_a", "n_b", "x_b"))
-        pairs = pin(close.select("a", "b"))
+    close = _joined(pairs, entries, "sketch").filter(_may_be_similar("n_a", "x_a", "n_b", "x_b"))
+    pairs = pin(close.select("a", "b"))
     # Few sets are left to compare; the others need not be shuffled.
     needed = pin(pairs.select(F.explode(F.array("a", "b")).alias("entry_id")).distinct())
     entries = entries.join(broadcast_if_small(needed), "entry_id", "left_semi")
@@ -297,28 +297,42 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs within each (signature, low, high) whose labels differ and whose sketches allow it."""
-
-    def pairs(rows: pd.DataFrame) -> pd.DataFrame:
-        entry, label = rows["entry_id"].to_numpy(), rows["label"].to_numpy()
-        block, size = rows["block"].to_numpy(), rows["n_shingles"].to_numpy()
-        sketches = [np.frombuffer(x, dtype=np.uint64) for x in rows["sketch"]]
-        length = min(map(len, sketches))
-        bits = np.stack([_folded(x, length) for x in sketches])
-        # The most frequent label's sets need no comparison among themselves.
-        names, which, counts = np.unique(label, return_inverse=True, return_counts=True)
-        low, high = rows["low"].iloc[0], rows["high"].iloc[0]
-        found = []
-        for i in np.flatnonzero(which != counts.argmax()):
-            other = (label != label[i]) & ((block != block[i]) | (low == high))
-            other &= (which == counts.argmax()) | (entry > entry[i])
-            at = np.flatnonzero(other)
-            near = np.bitwise_count(bits[at] ^ bits[i]).sum(axis=1) <= most_differences(size[at], size[i])
-            found.append(np.stack([np.minimum(entry[at[near]], entry[i]), np.maximum(entry[at[near]], entry[i])]))
-        a, b = np.concatenate(found, axis=1) if found else np.empty((2, 0), dtype=np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+def _similar_to(one: np.ndarray, many: list[np.ndarray]) -> np.ndarray:
+    """Which of ``many`` sorted sets are similar enough to ``one``."""
+    lengths = np.array(list(map(len, many)))
+    elements = np.concatenate(many)
+    found = one[np.minimum(np.searchsorted(one, elements), len(one) - 1)] == elements
+    common = np.add.reduceat(found, np.cumsum(lengths) - lengths, dtype=np.int64)
+    return 100 * common >= PERCENT * (len(one) + lengths - common)
+
 
+def _joining_pairs(rows: pd.DataFrame) -> pa.RecordBatch:
+    """Pairs of one block that join sets with different labels, fewer than there are sets.
+
+    With the sets at hand, the pairs are similar; with only their sketches, they may be.
+    """
+    entry, block, size = (rows[name].to_numpy() for name in ("entry_id", "block", "n_shingles"))
+    sketches = [np.frombuffer(x, dtype=np.uint64) for x in rows["sketch"]]
+    length = min(map(len, sketches))
+    bits = np.stack([_folded(x, length) for x in sketches])
+    _, group, counts = np.unique(rows["label"].to_numpy(), return_inverse=True, return_counts=True)
+    # The most frequent label's sets need no comparison among themselves.
+    frequent, one_block = group == counts.argmax(), rows["low"].iloc[0] == rows["high"].iloc[0]
+    found = []
+    for i in np.flatnonzero(~frequent):
+        at = np.flatnonzero((group != group[i]) & ((block != block[i]) | one_block) & (frequent | (entry > entry[i])))
+        at = at[np.bitwise_count(bits[at] ^ bits[i]).sum(axis=1) <= most_differences(size[at], size[i])]
+        if len(at) and "shingles" in rows:
+            at = at[_similar_to(unpacked_set(rows["shingles"].iloc[i]), [unpacked_set(x) for x in rows["shingles"].iloc[at]])]
+        for joined, first in zip(*np.unique(group[at], return_index=True)):
+            found.append(sorted((entry[i], entry[at[first]])))
+            group[group == joined] = group[i]
+    a, b = np.array(found, dtype=np.int64).reshape(-1, 2).T
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The joining pairs of each (signature, low, high)."""
     held: pd.DataFrame | None = None
     keys = ["signature", "low", "high"]
     for batch in batches:
@@ -330,36 +344,51 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         key = rows[keys].to_numpy()
         starts = np.append(np.flatnonzero(np.append(True, (key[1:] != key[:-1]).any(axis=1))), len(rows))
         for start, stop in zip(starts[:-2], starts[1:-1]):
-            yield pairs(rows.iloc[start:stop])
+            yield _joining_pairs(rows.iloc[start:stop])
         held = rows.iloc[starts[-2]:]
     if held is not None:
-        yield pairs(held)
+        yield _joining_pairs(held)
 
 
-def _unconnected_pairs(buckets: DataFrame, labels: DataFrame, entries: DataFrame) -> DataFrame:
-    """Pairs that share a bucket, aren't connected yet and may be similar, each once."""
-    members = pin(
-        # With two members, the comparison with the leader was all there is.
-        buckets.filter("crowded").join(labels.withColumnRenamed("id", "entry_id"), "entry_id", "left")
-        .select("signature", "entry_id", F.coalesce("label", "entry_id").alias("label"))
-    )
+def _compared(members: DataFrame, entries: DataFrame, *columns: str) -> DataFrame:
+    """Joining pairs among the ``members`` (signature, entry_id, label) of each signature, stored.
+
+    ``columns`` of ``entries`` are compared: sketches, or sketches and sets.
+    """
+    members = pin(members.join(entries.select("entry_id", "n_shingles"), "entry_id"))
     mixed = pin(members.groupBy("signature").agg(
-        F.count(F.lit(1)).alias("members"), F.min("label").alias("least"), F.max("label").alias("most")
-    ).filter("least < most").select(
-        "signature", F.ceil(F.col("members") / BLOCK_SETS).cast("int").alias("blocks")))
+        F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES).alias("size"),
+        F.min("label").alias("least"), F.max("label").alias("most")
+    ).filter("least < most").select("signature", F.ceil("size").cast("int").alias("blocks")))
     placed = members.join(mixed, "signature").withColumn("block", F.pmod(F.xxhash64("entry_id"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    spread = placed.select("signature", "entry_id", "label", "block", other).select(
+    spread = placed.select("signature", "entry_id", "label", "n_shingles", "block", other).select(
         "signature", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        "entry_id", "label", "block")
-    sketched = spread.join(entries.select("entry_id", "n_shingles", "sketch"), "entry_id")
-    return (
-        sketched.select("signature", "low", "high", "entry_id", "label", "block", "n_shingles", "sketch")
+        "entry_id", "label", "n_shingles", "block")
+    return pin(
+        spread.join(entries.select("entry_id", *columns), "entry_id")
+        .select("signature", "low", "high", "entry_id", "label", "block", "n_shingles", *columns)
         .repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high")
         .mapInArrow(_compare_blocks, "a long, b long").distinct()
     )
 
 
+def _remaining_links(buckets: DataFrame, links: DataFrame, entries: DataFrame) -> DataFrame:
+    """Links that join sets which share a bucket but aren't connected by ``links``.
+
+    Sketches first tell which sets of a bucket may belong together. As these
+    pairs only join groups, a bucket gives fewer of them than it has sets. The
+    sets of each group that they make are then compared exactly, once.
+    """
+    label = F.coalesce("label", "entry_id").alias("label")
+    labels = connected(links).withColumnRenamed("id", "entry_id")
+    # With two members, the comparison with the leader was all there is.
+    crowded = buckets.filter("crowded").join(labels, "entry_id", "left").select("signature", "entry_id", label)
+    possible = _compared(crowded, entries, "sketch")
+    groups = connected(links.union(possible)).select(F.col("id").alias("entry_id"), F.col("label").alias("signature"))
+    return _compared(groups.join(labels, "entry_id", "left").select("signature", "entry_id", label), entries, "sketch", "shingles")
+
+
 def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For each row of ``docs``: doc_id, row_id, n_shingles, component_id and the class's first row (label)."""
     rows = pin(docs.select(F.col(f"`{id_col}`").cast("long"), F.col(f"`{text_col}`")).mapInArrow(_make_sets, SETS_SCHEMA))
@@ -372,8 +401,7 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     stars = buckets.filter("entry_id <> leader").select(
         F.least("entry_id", "leader").alias("a"), F.greatest("entry_id", "leader").alias("b")).distinct()
     links = _links(stars, entries)
-    more = _links(pin(_unconnected_pairs(buckets, connected(links), entries)), entries, sketched=True)
-    labels = connected(links.union(more)) if not more.isEmpty() else connected(links)
+    labels = connected(links.union(_remaining_links(buckets, links, entries)))
     labelled = pin(
         rows.select("doc_id", "row_id", "entry_id", "n_shingles")
         .join(labels.withColumnRenamed("id", "entry_id"), "entry_id", "left")
