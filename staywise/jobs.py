@@ -638,7 +638,9 @@ UNION ALL SELECT 'modelled', (SELECT count(*) FROM mb)
 UNION ALL SELECT 'dq_summary', (SELECT count(*) FROM summary)
 """
 
-_AUDIT_CTE = f"""audit AS (
+def _audit_cte(bookings: str) -> str:
+    """CTE audit: all checks over the table or CTE ``bookings``."""
+    return f"""audit AS (
 UNPIVOT (
   SELECT
     count_if(nth_row = 2) AS "{config.AUDIT_DUPLICATES}",
@@ -650,11 +652,14 @@ UNPIVOT (
     count_if(currency IS NULL) AS "{config.AUDIT_CURRENCY}"
   FROM (
     SELECT *, row_number() OVER (PARTITION BY booking_id) AS nth_row,
-      EXISTS (FROM cp WHERE cp.property_id = cb.property_id) AS listed
-    FROM cb)
+      EXISTS (FROM cp WHERE cp.property_id = {bookings}.property_id) AS listed
+    FROM {bookings})
 ) ON COLUMNS(*) INTO NAME check_name VALUE issue_count)"""
 
 
+_AUDIT_CTE = _audit_cte("cb")
+
+
 def _audit_sql(name: str) -> str:
     return f"{_V}, {_AUDIT_CTE} SELECT check_name, issue_count FROM audit WHERE check_name = '{name}'"
 
@@ -832,21 +837,7 @@ WHERE rn = 1
 PARTITIONED_BOOKING_WRITE_SQL = (
     f"{_M} SELECT *, CAST(date_trunc('month', check_in) AS DATE) AS check_in_month FROM mb"
 )
-REPORT_SCRIPT_RUN_SQL = f"""{_M}
-SELECT check_name, issue_count FROM (
-  SELECT 'Duplicate booking_id' AS check_name, (SELECT count(*) FROM (
-      SELECT booking_id FROM mb GROUP BY booking_id HAVING count(*) > 1) d) AS issue_count
-  UNION ALL SELECT 'check_out on or before check_in', (SELECT count(*) FROM mb WHERE check_out <= check_in)
-  UNION ALL SELECT 'Orphaned property_id (no match in properties)',
-    (SELECT count(*) FROM mb LEFT JOIN (SELECT DISTINCT property_id FROM cp) p
-       ON mb.property_id = p.property_id WHERE p.property_id IS NULL)
-  UNION ALL SELECT 'Missing or non-positive revenue', (SELECT count(*) FROM mb WHERE revenue IS NULL OR revenue <= 0)
-  UNION ALL SELECT 'Missing num_guests', (SELECT count(*) FROM mb WHERE num_guests IS NULL)
-  UNION ALL SELECT 'num_guests > 30 (implausible)', (SELECT count(*) FROM mb WHERE num_guests > 30)
-  UNION ALL SELECT 'Unknown/unmappable currency',
-    (SELECT count(*) FROM mb WHERE currency IS NULL OR currency NOT IN ('USD', 'EUR', 'GBP', 'ZAR'))
-) a ORDER BY issue_count DESC
-"""
+REPORT_SCRIPT_RUN_SQL = f"{_M}, {_audit_cte('mb')} SELECT check_name, issue_count FROM audit ORDER BY issue_count DESC"
 
 LOAD_RECONCILIATION_SQL = f"""{_V},
 mult AS (SELECT property_id AS mid, count(*) AS copies FROM cp WHERE property_id IS NOT NULL
