@@ -1,14 +1,21 @@
 """Join of texts whose sets of word shingles overlap, by PartEnum signatures.
 
-Two sets with a Jaccard similarity of at least 75 % differ in few elements. The
-domain of shingle hashes is cut into equal ranges, and the elements of a set in
-each range make one signature. With enough ranges, similar sets agree on at
-least one. How many are needed depends on the sizes, so signatures are made for
-bands of sizes; a set takes part in its own band and the next, where its larger
-partners are. The ranges of a small set outnumber the differences that it may
-have. For larger sets there are fewer ranges, so many that a pair at the very
-threshold shares 20 signatures on average and misses all with a probability
-near one in a billion, whatever the texts are.
+Two sets with a Jaccard similarity of at least 75 % differ in few elements. How
+many depends on the sizes, so signatures are made for bands of sizes; a set
+takes part in its own band and the next, where its larger partners are.
+
+The domain of shingle hashes is cut into ranges and each range into parts. If
+two sets differ in few elements, some range has few parts in which they differ,
+and they agree on the rest of it. So every subset of a range's parts that leaves
+out that many makes one signature, a hash of the elements in it. Subsets without
+elements say nothing and make none. A set whose elements lie so unevenly that it
+could miss a partner thereby is signed again with another cut of the domain, as
+is that partner, until no link can be lost.
+
+For sets of over a hundred elements these would be more signatures than elements.
+They have undivided ranges, so many that a pair at the very threshold shares 20
+signatures on average and misses all with a probability near one in a billion,
+whatever the texts are.
 
 Sets that share a signature form a bucket. Each is compared with one leader of
 its bucket; only where a bucket then still holds unconnected sets are those
@@ -28,6 +35,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -45,7 +54,7 @@ WORD = re.compile("[^\x20\x09-\x0D]+")
 LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 SHINGLE_WORDS = 5
 PERCENT = 75
-# Signatures that a pair at the threshold shares on average, in bands from this size on.
+# Signatures that a pair at the threshold shares on average, in bands that reach this size.
 SHARED_SIGNATURES = 20
 LARGE_SET = 100
 # Sets of a bucket that are compared with each other in one piece of work, and their elements.
@@ -129,11 +138,9 @@ def _bands() -> np.ndarray:
 
 @lru_cache(maxsize=None)
 def band_ranges(band: int) -> tuple[int, int]:
-    """Ranges of the domain for a band, and the least elements that make a signature."""
+    """Ranges of the domain for a band of large sets, and the least elements that make a signature."""
     largest = int(_bands()[band + 1]) - 1
     differences = int(most_differences(largest, largest))
-    if largest < LARGE_SET:
-        return differences + 1, 0
     ranges = max(1, largest // 100)
     while ranges <= differences:
         common = (largest - differences / 2) / ranges
@@ -144,14 +151,66 @@ def band_ranges(band: int) -> tuple[int, int]:
     return differences + 1, 1
 
 
+@lru_cache(maxsize=None)
+def band_subsets(band: int) -> tuple[int, np.ndarray]:
+    """Ranges of the domain for a band of small sets, and the subsets of a range's parts (rows of 0 and 1).
+
+    Of all cuts that give at most one signature for two elements of the largest
+    set, or as few as there can be, the one whose subsets cover most of the domain.
+    """
+    largest = int(_bands()[band + 1]) - 1
+    differences = int(most_differences(largest, largest))
+    cuts = []
+    for left_out in range(differences + 1):
+        ranges = differences // (left_out + 1) + 1
+        for parts in range(left_out + 1, largest + 1):
+            if ranges * comb(parts, left_out) <= max(differences + 1, largest // 2):
+                cuts.append(((parts - left_out) / (parts * ranges), ranges, parts, left_out))
+    _, ranges, parts, left_out = max(cuts, key=lambda cut: (cut[0], -cut[2]))
+    subsets = np.ones((comb(parts, left_out), parts), dtype=np.uint64)
+    for row, absent in zip(subsets, combinations(range(parts), left_out)):
+        row[list(absent)] = 0
+    return ranges, subsets
+
+
+def _subset_signatures(shingles: np.ndarray, band: int, differences: int) -> Iterator[np.ndarray]:
+    """Signatures that a small set shares with every set that differs from it in so many elements."""
+    ranges, subsets = band_subsets(band)
+    parts = subsets.shape[1]
+    left_out = parts - int(subsets[0].sum())
+    places = np.arange(ranges * len(subsets), dtype=np.uint64).reshape(ranges, -1)
+    cut = spoilt = 0
+    while spoilt <= differences:
+        name = np.uint64((band << 40) + (cut << 20))
+        mixed = _mix(shingles + _mix(np.array([name + np.uint64(1)])))
+        part = ((mixed >> np.uint64(32)) * np.uint64(ranges * parts) >> np.uint64(32)).astype(np.int64)
+        sums = np.zeros(ranges * parts, dtype=np.uint64)
+        np.add.at(sums, part, _mix(mixed))
+        filled = (np.bincount(part, minlength=len(sums)) > 0).astype(np.uint64).reshape(ranges, parts)
+        made = _mix(_mix(sums.reshape(ranges, parts) @ subsets.T) + places + name)
+        yield made[filled @ subsets.T > 0]
+        # Differences that it takes to change all signatures: in each range, as many
+        # parts as no subset can leave out, or all parts that have elements.
+        spoilt = int(np.minimum(filled.sum(axis=1), left_out + 1).sum())
+        cut += 1
+
+
 def signatures(shingles: np.ndarray) -> np.ndarray:
-    """Signatures of a set: a hash of its elements in each range, for its band and the next."""
+    """Signatures of a set for its band and the next, if partners can be there."""
     made = []
-    own = int(np.searchsorted(_bands(), len(shingles), side="right")) - 1
+    size = len(shingles)
+    largest_partner = size * 100 // PERCENT
+    own = int(np.searchsorted(_bands(), size, side="right")) - 1
     for band in (own, own + 1):
+        if largest_partner < _bands()[band]:
+            continue
+        largest = int(_bands()[band + 1]) - 1
+        if largest < LARGE_SET:
+            made += _subset_signatures(shingles, band, int(most_differences(size, min(largest, largest_partner))))
+            continue
         ranges, least = band_ranges(band)
         edges = (np.arange(1, ranges, dtype=np.float64) * (2.0**64 / ranges)).astype(np.uint64)
-        bounds = np.concatenate([[0], np.searchsorted(shingles, edges), [len(shingles)]])
+        bounds = np.concatenate([[0], np.searchsorted(shingles, edges), [size]])
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mix(shingles + np.uint64(band)))])
         parts = _mix(sums[bounds[1:]] - sums[bounds[:-1]]) + np.arange(ranges, dtype=np.uint64)
         made.append(_mix(parts + np.uint64(band << 40))[np.diff(bounds) >= least])
