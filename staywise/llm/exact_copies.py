@@ -34,6 +34,8 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 HASH_BITS = 63
 # Bytes of distinct text that a bucket may hold before it is split.
 BUCKET_BYTES = 16 * 1024 * 1024
+# Buckets at which they grow instead, so that the directory stays small. Their texts are read as a stream.
+MANY_BUCKETS = 1 << 16
 # Bytes of rows among which a task gathers copies at a time.
 GATHERED_BYTES = 32 * 1024 * 1024
 
@@ -99,15 +101,19 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _marked(held, next_row)
 
 
-def bucket_starts(entries: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> np.ndarray:
+def bucket_starts(
+    entries: DataFrame, bucket_bytes: int = BUCKET_BYTES, many_buckets: int = MANY_BUCKETS
+) -> np.ndarray:
     """Directory of the index: the least hash of each bucket, ascending.
 
     ``entries`` has hash and normal_bytes. The directory begins at the depth
     that the total size asks for. Buckets with too much distinct text are split
-    by one more bit of the hash until they fit or hold a single hash.
+    by one more bit of the hash until they fit or hold a single hash. What fits
+    grows with the total once that would fill ``many_buckets``.
     """
     keys = pin(entries.groupBy("hash").agg(F.max("normal_bytes").alias("normal_bytes")))
     total = keys.agg(F.sum("normal_bytes")).first()[0] or 0
+    bucket_bytes = max(bucket_bytes, total // many_buckets)
     depth = int(total // bucket_bytes).bit_length()
     depths = {i << (HASH_BITS - depth): depth for i in range(1 << depth)}
     while True:

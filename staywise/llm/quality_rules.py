@@ -33,6 +33,8 @@ MAX_REPEATED_PERCENT = 50
 CORE_SHARE = 0.75
 CORE_FACTOR = 1.49
 CONCENTRATION_STEPS = 3
+# Quantiles of each value at which the search for the least determinant starts.
+STARTS = (0.5, 0.25, 0.75)
 # A group's covariance is drawn towards that of all groups by this many documents.
 PRIOR_DOCUMENTS = 30
 # Differences in each value that are no sign of junk, as standard deviations:
@@ -43,6 +45,8 @@ MAX_DISTANCE_SQUARED = 23.5
 
 DIMS = range(len(TOLERANCES))
 PAIRS = [(i, j) for i in DIMS for j in range(i + 1)]
+# Columns of a group's centre and of its covariance's Cholesky factor.
+ESTIMATE = [f"_m{i}" for i in DIMS] + [f"_l{i}{j}" for i, j in PAIRS]
 
 
 def with_text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -132,32 +136,35 @@ def _with_factor(groups: DataFrame) -> DataFrame:
         for k in range(j):
             value = value - F.col(f"_l{i}{k}") * F.col(f"_l{j}{k}")
         groups = groups.withColumn(f"_l{i}{j}", F.sqrt(value) if i == j else value / F.col(f"_l{j}{j}"))
-    return groups.select("_lang", "_source", *[f"_m{i}" for i in DIMS], *[f"_l{i}{j}" for i, j in PAIRS])
+    return groups.select("_lang", "_source", "_start", *ESTIMATE)
 
 
 def robust_groups(vectors: DataFrame) -> DataFrame:
     """Centre and Cholesky factor of the covariance of each language and source.
 
-    Starts at the medians with the tolerances as spread. Each concentration
-    step takes the documents nearest to the present centre and estimates both
-    anew, which never raises the covariance's determinant. All sums are
-    aggregated before they are shuffled, so a source of any size is one row a
-    task.
+    Starts at the medians and at the quartiles, with the tolerances as spread.
+    Each concentration step takes the documents nearest to the present centre
+    and estimates both anew, which never raises the covariance's determinant.
+    Of the starts, the one that ends with the least determinant counts. All sums
+    are aggregated before they are shuffled, so a source of any size is a few
+    rows a task.
     """
     keys = ["_lang", "_source"]
+    each = [*keys, "_start"]
     zero = [F.lit(0.0).alias(f"_c{i}{j}") for i, j in PAIRS]
-    medians = vectors.groupBy(*keys).agg(*[F.percentile_approx(f"_x{i}", 0.5).alias(f"_m{i}") for i in DIMS])
-    groups = pin(_with_factor(medians.select("*", *zero)))
+    quantiles = vectors.groupBy(*keys).agg(*[F.percentile_approx(f"_x{i}", list(STARTS)).alias(f"_q{i}") for i in DIMS])
+    starts = quantiles.select("*", F.explode(F.sequence(F.lit(0), F.lit(len(STARTS) - 1))).alias("_start"))
+    groups = pin(_with_factor(starts.select(*each, *[F.get(f"_q{i}", F.col("_start")).alias(f"_m{i}") for i in DIMS], *zero)))
     for _ in range(CONCENTRATION_STEPS):
         measured = vectors.join(broadcast_if_small(groups), keys).withColumn("_d", _distance_squared())
-        reach = measured.groupBy(*keys).agg(F.percentile_approx("_d", CORE_SHARE).alias("_reach"))
-        core = measured.join(broadcast_if_small(pin(reach)), keys).filter("_d <= _reach")
-        moments = pin(core.groupBy(*keys).agg(
+        reach = measured.groupBy(*each).agg(F.percentile_approx("_d", CORE_SHARE).alias("_reach"))
+        core = measured.join(broadcast_if_small(pin(reach)), each).filter("_d <= _reach")
+        moments = pin(core.groupBy(*each).agg(
             F.count(F.lit(1)).alias("_n"),
             *[F.avg(f"_x{i}").alias(f"_m{i}") for i in DIMS],
             *[F.covar_pop(f"_x{i}", f"_x{j}").alias(f"_s{i}{j}") for i, j in PAIRS],
         ))
-        overall = moments.agg(*[
+        overall = moments.groupBy("_start").agg(*[
             (F.sum(F.col("_n") * F.col(f"_s{i}{j}")) / F.sum("_n")).alias(f"_o{i}{j}") for i, j in PAIRS
         ])
         drawn = [
@@ -165,10 +172,12 @@ def robust_groups(vectors: DataFrame) -> DataFrame:
              / (F.col("_n") + PRIOR_DOCUMENTS)).alias(f"_c{i}{j}")
             for i, j in PAIRS
         ]
-        one = F.lit(1).alias("_one")
-        with_overall = moments.select("*", one).join(F.broadcast(overall.select("*", one)), "_one")
-        groups = pin(_with_factor(with_overall.select(*keys, *[f"_m{i}" for i in DIMS], *drawn)))
-    return groups
+        with_overall = moments.join(F.broadcast(overall), "_start")
+        groups = pin(_with_factor(with_overall.select(*each, *[f"_m{i}" for i in DIMS], *drawn)))
+    log_determinant = sum((F.log(f"_l{i}{i}") for i in DIMS), F.lit(0.0))
+    best = groups.groupBy(*keys).agg(
+        F.min_by(F.struct(*ESTIMATE), F.struct(F.round(log_determinant, 9), "_start")).alias("best"))
+    return best.select(*keys, "best.*")
 
 
 def with_quality_verdict(counted: DataFrame, lang_col: str = "lang", source_col: str = "source") -> DataFrame:

@@ -5,7 +5,8 @@ Three kinds of secrets are looked for: values assigned to a telling name
 scanned as it is; then its encoded parts are decoded in place, and the new
 layer is scanned too, until nothing is left to decode or a layer comes back.
 URL escapes, Unicode escapes, base64, also wrapped into lines, and base64 of
-gzip or zlib data are decoded, in any nesting. Every character of a layer knows which characters of
+gzip or zlib data are decoded, in any nesting. Base64 is also found where letters,
+slashes or dashes before or after it could belong to it. Every character of a layer knows which characters of
 the original text it came from, so all spans refer to the original.
 
 Nulls and odd rows: a null text counts as empty and has no secrets; repeated
@@ -44,7 +45,12 @@ URL_ESCAPES = re.compile("(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile("[A-Za-z0-9+/_-]{16,}={0,2}")
 BASE64_LINES = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[A-Za-z0-9+/_-]{16,})*+(?:\r?\n[A-Za-z0-9+/_-]+)?={0,2}")
+# Plain text among other bytes, as long as the shortest assigned secret.
+PLAIN_RUN = re.compile(rb"[\t\n\r -~]{12,}")
+# How gzip members and zlib data begin.
+COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 GZIP_OR_ZLIB = 32 + zlib.MAX_WBITS
+READ_BYTES = 64 * 1024
 MAX_UNFOLDED_BYTES = 64 * 1024 * 1024
 # Larger data is read in pieces of so many bytes, with so many characters of the one before.
 PIECE_BYTES, OVERLAP = 4 * 1024 * 1024, 1024 * 1024
@@ -105,43 +111,99 @@ def _from_unicode(part: str) -> str | None:
         return None
 
 
-def _from_base64(part: str) -> str | None:
-    letters = part.rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
-    if len(letters) % 4 == 1:
-        return None
+def _base64_bytes(letters: str) -> bytes | None:
+    letters = letters.translate({ord("-"): "+", ord("_"): "/"})
     try:
-        data = base64.b64decode(letters + "=" * (-len(letters) % 4))
+        return base64.b64decode(letters + "=" * (-len(letters) % 4))
     except binascii.Error:
         return None
-    if data[:2] == b"\x1f\x8b" or (data[0] == 0x78 and int.from_bytes(data[:2], "big") % 31 == 0):
-        unfolding = zlib.decompressobj(GZIP_OR_ZLIB)
+
+
+def _from_base64(part: str) -> str | None:
+    data = _base64_bytes(part.rstrip("="))
+    if data is None:
+        return None
+    return (_from_compressed(data) if COMPRESSED.match(data) else None) or _readable(data)
+
+
+def _unfolded(data: bytes, at: int) -> Iterator[bytes]:
+    """Content of the compressed members of ``data`` from ``at`` on, in pieces; the first must be whole."""
+    first = at
+    while COMPRESSED.match(data, at):
+        start, unfolding = at, zlib.decompressobj(GZIP_OR_ZLIB)
         try:
-            unfolded = unfolding.decompress(data, MAX_UNFOLDED_BYTES)
-            if len(unfolded) == MAX_UNFOLDED_BYTES and not unfolding.eof:
-                del unfolded
-                return _secret_parts(data)
+            while not unfolding.eof:
+                part = data[at:at + READ_BYTES]
+                piece = unfolding.decompress(part, PIECE_BYTES)
+                at += len(part) - len(unfolding.unconsumed_tail) - len(unfolding.unused_data)
+                if piece:
+                    yield piece
+                elif not part and not unfolding.eof:
+                    raise zlib.error("incomplete data")
         except zlib.error:
-            return _readable(data)
-        return _readable(unfolded) if unfolding.eof else None
-    return _readable(data)
+            if start == first:
+                raise
+            return
 
 
-def _secret_parts(data: bytes) -> str | None:
-    """One part with a secret of each kind from large compressed data, as all of it has the same place in the text."""
-    unfolding = zlib.decompressobj(GZIP_OR_ZLIB)
-    piece = unfolding.decompress(data, PIECE_BYTES)
-    decoder = codecs.getincrementaldecoder(_encoding(piece, "replace") or "utf-8")("replace")
+def _from_compressed(data: bytes, at: int = 0) -> str | None:
+    """The text that ``data`` unfolds to from ``at`` on; of very much data, the parts with secrets."""
+    held, size = [], 0
+    try:
+        for piece in _unfolded(data, at):
+            held.append(piece)
+            size += len(piece)
+            if size > MAX_UNFOLDED_BYTES:
+                held.clear()
+                return _secret_parts(_unfolded(data, at))
+    except zlib.error:
+        return None
+    return _readable(b"".join(held))
+
+
+def _secret_parts(pieces: Iterator[bytes]) -> str | None:
+    """One part with a secret of each kind from large data, as all of it has the same place in the text."""
+    decoder = None
     found: dict[str, tuple[int, str]] = {}
     text = ""
-    while piece:
+    for piece in pieces:
+        decoder = decoder or codecs.getincrementaldecoder(_encoding(piece, "replace") or "utf-8")("replace")
         text = text[-OVERLAP:] + decoder.decode(piece)
         for kind, start, end, depth in scan(text):
             if kind not in found or depth < found[kind][0]:
                 found[kind] = depth, text[start:end]
-        piece = unfolding.decompress(unfolding.unconsumed_tail, PIECE_BYTES)
     return " ; ".join(part for _, part in found.values()) or None
 
 
+def _parts_within(letters: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and content of what is readable in base64 ``letters`` from any of the four places it may begin at."""
+    for first in range(4):
+        data = _base64_bytes(letters[first:len(letters) - (len(letters) - first) % 4]) or b""
+        for run in PLAIN_RUN.finditer(data):
+            yield first + run.start() * 4 // 3, first - (-run.end() * 4 // 3), run[0].decode()
+        for head in COMPRESSED.finditer(data):
+            decoded = _from_compressed(data, head.start())
+            if decoded:
+                yield first + head.start() * 4 // 3, len(letters), decoded
+
+
+def _base64(text: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and content of base64 on one line: a whole run of its letters, or else the readable parts of it."""
+    for match in BASE64.finditer(text):
+        decoded = _from_base64(match[0])
+        if decoded is not None:
+            yield *match.span(), decoded
+            continue
+        kept: list[tuple[int, int, str]] = []
+        for part in sorted(_parts_within(match[0].rstrip("="))):
+            if not kept or part[0] >= kept[-1][1]:
+                kept.append(part)
+            elif len(part[2]) > len(kept[-1][2]):
+                kept[-1] = part
+        for start, end, decoded in kept:
+            yield match.start() + start, match.start() + end, decoded
+
+
 def _wrapped_base64(text: str) -> Iterator[tuple[int, int, str]]:
     """Start, end and content of base64 that goes over several lines.
 
@@ -178,7 +240,7 @@ def _each(pattern: re.Pattern, decode: Callable[[str], str | None]) -> Callable[
 
 
 DECODERS = (("%", _each(URL_ESCAPES, _from_url)), ("\\", _each(UNICODE_ESCAPES, _from_unicode)), ("\n", _wrapped_base64),
-            ("", _each(BASE64, _from_base64)))
+            ("", _base64))
 
 
 def _decoded_layer(layer: Layer) -> Iterator[Layer]:
