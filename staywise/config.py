@@ -180,6 +180,7 @@ DQ_SUMMARY_SCHEMA = T.StructType(
     ]
 )
 
-# Largest dimension (in rows) that is shipped to every executor in a
-# broadcast join; anything larger is joined with a shuffle.
+# Largest dimension that is shipped to every executor in a broadcast join, in
+# rows and in bytes; anything larger is joined with a shuffle.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024

@@ -4,6 +4,7 @@ import pytest
 
 from staywise import jobs
 from staywise.operators import reports
+from staywise.operators.joins import broadcast_if_small
 from staywise.plans.batch import plan_load
 from staywise.sources.sheets import read_landed_tables
 
@@ -94,3 +95,13 @@ def test_jobs_that_need_no_validation_are_lazy(spark, small_dir, name):
         assert not spark.sparkContext.statusTracker().getJobIdsForGroup(f"lazy-{name}")
     finally:
         spark.sparkContext.setJobGroup("tests", "tests")
+
+
+def test_only_sides_with_few_rows_and_bytes_are_broadcast(spark):
+    side = spark.createDataFrame([(i, "x" * 1000, None) for i in range(20)], "id long, text string, other string")
+
+    def is_hinted(**limits):
+        return "broadcast" in broadcast_if_small(side, **limits)._jdf.queryExecution().logical().toString().lower()
+
+    assert is_hinted() and not is_hinted(max_rows=19) and not is_hinted(max_bytes=20_000)
+    assert "broadcast" in broadcast_if_small(side.limit(0))._jdf.queryExecution().logical().toString().lower()
