@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from staywise import config
+from staywise.operators.validation import with_duplicate_flag
 from staywise.streaming.load import StreamingBookingLoad
 from tests.helpers import booking, tables
 
@@ -47,3 +48,11 @@ def test_stream_keeps_seen_ids_across_batches_and_restarts(spark, scratch):
     other = [booking(2, booking_id="d", source_file="f3", landed_at=day2)]
     load.process_batch(spark.createDataFrame(other, config.BOOKING_ROWS_SCHEMA), last["batch_id"], "other")
     assert sorted(r["booking_id"] for r in load.modelled(spark).collect()) == ["a", "b", "d"]
+
+
+def test_ids_known_from_before_are_duplicates(spark):
+    rows = tables(spark, [booking(2, booking_id="a"), booking(3, booking_id="b"), booking(4, booking_id="b"),
+                          booking(5, booking_id=None), booking(6, booking_id="")]).bookings
+    known = spark.createDataFrame([("a",), (None,), ("z",)], "booking_id string")
+    flagged = with_duplicate_flag(rows, known_ids=known)
+    assert {r["sheet_row"]: r["_is_duplicate"] for r in flagged.collect()} == {2: True, 3: False, 4: True, 5: True, 6: False}
