@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from staywise import config
 from staywise.functions.money import CENTS, is_large, with_large
 from staywise.operators import cleaning, enrich, quality, validation
 from staywise.operators.joins import broadcast_if_small
-from staywise.sources.sheets import ORDER, with_extract_order
+from staywise.sources.sheets import ORDER, spread, with_extract_order
 from staywise.sources.storage import is_missing, pin
 
 COMMITS = "_commits"
@@ -87,11 +87,15 @@ class StreamingBookingLoad:
                  max_nights: int = config.MAX_NIGHTS, max_guests: int = config.MAX_GUESTS):
         self.properties = cleaning.clean_properties(properties_raw)
         self.fx = cleaning.clean_fx(fx_raw)
-        self.property_ids = quality.distinct_property_ids(self.properties)
         self.out_dir = out_dir.rstrip("/")
         self.max_nights = max_nights
         self.max_guests = max_guests
 
+    @cached_property
+    def property_ids(self) -> DataFrame:
+        # Stored once for all batches; a property with very many bookings can then be split in the join.
+        return pin(quality.distinct_property_ids(self.properties))
+
     # ------------------------------------------------------------ reading
 
     def _path(self, table: str) -> str:
@@ -123,8 +127,11 @@ class StreamingBookingLoad:
 
     # ------------------------------------------------------------ writing
 
-    def _write(self, df: DataFrame, table: str, batch_id: int, attempt: str) -> None:
-        df.write.mode("append").parquet(f"{self._path(table)}/batch_id={batch_id}/attempt={attempt}")
+    def _write(self, df: DataFrame, table: str, batch_id: int, attempt: str) -> DataFrame:
+        """Write one attempt's rows of ``table`` and return them as written."""
+        path = f"{self._path(table)}/batch_id={batch_id}/attempt={attempt}"
+        df.write.mode("append").parquet(path)
+        return df.sparkSession.read.schema(TABLE_SCHEMAS[table]).parquet(path)
 
     def is_committed(self, spark: SparkSession, batch_id: int, stream: str) -> bool:
         same = (F.col("batch_id") == batch_id) & (F.coalesce("stream", F.lit("")) == stream)
@@ -141,29 +148,23 @@ class StreamingBookingLoad:
         if self.is_committed(spark, batch_id, stream):
             return
         attempt = uuid.uuid4().hex
-        cleaned = with_extract_order(cleaning.clean_bookings(batch))
+        # Cleaned once, by all task slots even if the batch is a single file; later steps read only the columns they use.
+        cleaned = pin(with_extract_order(cleaning.clean_bookings(spread(batch))))
 
-        ids = cleaned.select(F.col("booking_id").alias("_batch_id")).distinct()
-        earlier = self._seen_ids_in_range(spark, ids) if known_ids is None else known_ids
-        seen = earlier.select(
-            F.col("booking_id").alias("_seen_id"), F.lit(True).alias("_seen")
-        )
-        # Duplicates within the batch, then ids already seen in earlier batches.
-        with_dups = (
-            validation.with_duplicate_flag(cleaned)
-            .join(seen, F.col("booking_id").eqNullSafe(F.col("_seen_id")), "left")
-            .withColumn("_is_duplicate",
-                        F.col("_is_duplicate") | F.coalesce(F.col("_seen"), F.lit(False)))
-            .drop("_seen_id", "_seen")
-        )
+        ids = cleaned.select("booking_id").distinct()
+        if known_ids is None:
+            seen = self._seen_ids_in_range(spark, ids).withColumnRenamed("booking_id", "_seen_id")
+            known = pin(ids.join(seen, F.col("booking_id").eqNullSafe(F.col("_seen_id")), "left_semi"))
+        else:
+            known = known_ids
         flagged = validation.apply_rules(
-            validation.with_listed_flag(with_dups, self.property_ids),
+            validation.with_listed_flag(validation.with_duplicate_flag(cleaned, known_ids=known), self.property_ids),
             validation.booking_rules(self.max_nights, self.max_guests),
         )
-        flagged = pin(flagged)
-        modelled = pin(enrich.transform_bookings(validation.accepted_rows(flagged), self.properties, self.fx))
-        new_ids = ids.join(seen, F.col("_batch_id").eqNullSafe(F.col("_seen_id")), "left_anti").select(
-            F.col("_batch_id").alias("booking_id")
+        flagged = pin(flagged.select(*[c for c in flagged.columns if not c.startswith(validation.HIT_PREFIX)]))
+        modelled = self._write(
+            enrich.transform_bookings(validation.accepted_rows(flagged), self.properties, self.fx),
+            "modelled", batch_id, attempt,
         )
         reasons = (
             flagged.where(F.col(validation.REASON).isNotNull())
@@ -184,9 +185,10 @@ class StreamingBookingLoad:
             F.count_if(F.col(validation.REASON).isNotNull()).alias("quarantined"),
         ).join(modelled.agg(one, F.count(F.lit(1)).alias("kept")), "_one").drop("_one")
 
-        self._write(modelled, "modelled", batch_id, attempt)
         self._write(validation.quarantine_rows(flagged), "quarantine", batch_id, attempt)
         if known_ids is None:
+            listed = known.withColumnRenamed("booking_id", "_known_id")
+            new_ids = ids.join(listed, F.col("booking_id").eqNullSafe(F.col("_known_id")), "left_anti")
             self._write(new_ids.sortWithinPartitions("booking_id"), "seen_ids", batch_id, attempt)
         self._write(reasons, "reason_counts", batch_id, attempt)
         self._write(revenue, "revenue_by_month", batch_id, attempt)
@@ -203,8 +205,8 @@ class StreamingBookingLoad:
         min/max statistics fall outside it; with ids issued roughly in time
         order, a batch reads a small part of the history.
         """
-        bounds = ids.agg(F.min("_batch_id").alias("lo"), F.max("_batch_id").alias("hi"),
-                         F.count_if(F.col("_batch_id").isNull()).alias("nulls")).first()
+        bounds = ids.agg(F.min("booking_id").alias("lo"), F.max("booking_id").alias("hi"),
+                         F.count_if(F.col("booking_id").isNull()).alias("nulls")).first()
         seen = self.committed(spark, "seen_ids")
         in_range = F.lit(False)
         if bounds["lo"] is not None:
@@ -213,15 +215,18 @@ class StreamingBookingLoad:
             in_range = in_range | F.col("booking_id").isNull()
         return seen.where(in_range)
 
-    def start(self, landing_glob: str, checkpoint_dir: str, max_files_per_trigger: int = 1,
+    def start(self, landing_glob: str, checkpoint_dir: str, max_files_per_trigger: int | None = 1,
               available_now: bool = True) -> StreamingQuery:
-        """Start reading landed booking files (in landing order) into the load."""
+        """Start reading landed booking files (in landing order) into the load.
+
+        Without ``max_files_per_trigger``, a batch takes every file that has landed. Deliveries
+        of many files need that: their files land at once, in any order, and are judged together.
+        """
         spark = self.properties.sparkSession
-        stream = (
-            spark.readStream.schema(config.BOOKING_ROWS_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing_glob)
-        )
+        reader = spark.readStream.schema(config.BOOKING_ROWS_SCHEMA)
+        if max_files_per_trigger is not None:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        stream = reader.parquet(landing_glob)
         writer = stream.writeStream.foreachBatch(partial(self.process_batch, stream=stream_name(checkpoint_dir))).option(
             "checkpointLocation", checkpoint_dir
         )

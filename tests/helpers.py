@@ -31,3 +31,14 @@ def tables(spark, bookings, properties=None, fx=None, limits=None) -> LandedTabl
         fx=spark.createDataFrame(fx, config.FX_SHEET_SCHEMA),
         limits=spark.createDataFrame(limits or [], config.STAY_LIMITS_SCHEMA),
     )
+
+
+def counted(df):
+    """The same rows, and a counter of how often one of them was computed."""
+    computed = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(row):
+        computed.add(1)
+        return row
+
+    return df.sparkSession.createDataFrame(df.rdd.map(count), df.schema), computed

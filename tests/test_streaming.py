@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from staywise import config
 from staywise.operators.validation import with_duplicate_flag
 from staywise.streaming.load import StreamingBookingLoad
-from tests.helpers import booking, tables
+from tests.helpers import booking, counted, tables
 
 
 def _land(spark, folder, rows):
@@ -50,6 +50,15 @@ def test_stream_keeps_seen_ids_across_batches_and_restarts(spark, scratch):
     assert sorted(r["booking_id"] for r in load.modelled(spark).collect()) == ["a", "b", "d"]
 
 
+def test_batch_is_read_once(spark, scratch):
+    raw = tables(spark, [booking(row, booking_id=str(row)) for row in range(2, 12)])
+    batch, computed = counted(raw.bookings)
+    load = StreamingBookingLoad(raw.properties, raw.fx, scratch)
+    load.process_batch(batch, 0)
+    assert load.modelled(spark).count() == 10
+    assert computed.value == 10
+
+
 def test_ids_known_from_before_are_duplicates(spark):
     rows = tables(spark, [booking(2, booking_id="a"), booking(3, booking_id="b"), booking(4, booking_id="b"),
                           booking(5, booking_id=None), booking(6, booking_id="")]).bookings
