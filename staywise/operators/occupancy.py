@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staywise.sources.storage import pin
+
+SPANS_PER_TASK = 250_000
+
 
 def room_counts(properties: DataFrame) -> DataFrame:
     """The largest room count that the property sheet states for each property."""
@@ -53,12 +57,23 @@ def overbooking_check(stays: DataFrame, properties: DataFrame) -> DataFrame:
     ``stays`` has property_id, check_in and num_nights. Properties within their
     capacity are listed too; nights_over is null where no room count is known.
     """
-    first = F.to_date("check_in")
-    dates = F.sequence(first, F.date_add(first, F.col("num_nights").cast("int") - 1))
-    in_use = stays.where("num_nights > 0").select("property_id", F.explode(dates).alias("date")).groupBy(
-        "property_id", "date").agg(F.count(F.lit(1)).alias("rooms"))
+    spans = pin(
+        stays.where("num_nights > 0").groupBy("property_id", F.to_date("check_in").alias("first"), "num_nights")
+        .agg(F.count(F.lit(1)).alias("rooms"))
+        .withColumn("last", F.date_add("first", F.col("num_nights").cast("int") - 1)).drop("num_nights")
+    )
+    # A task counts the nights of so many stays at most, however many there are in all.
+    parts = max(stays.sparkSession.sparkContext.defaultParallelism, -(-spans.count() // SPANS_PER_TASK))
+    months = F.sequence(F.trunc("first", "month"), F.trunc("last", "month"), F.expr("INTERVAL 1 MONTH"))
+    dates = F.sequence(F.greatest("first", "month"), F.least("last", F.last_day("month")))
+    in_use = (
+        spans.join(room_counts(properties), "property_id", "left").withColumn("month", F.explode(months))
+        .repartition(parts, "property_id", "room_count", "month")
+        .select("property_id", "room_count", "month", "rooms", F.explode(dates).alias("date"))
+        .groupBy("property_id", "room_count", "month", "date").agg(F.sum("rooms").alias("rooms"))
+    )
     over = F.when(F.col("room_count").isNotNull(), F.count_if(F.col("rooms") > F.col("room_count")))
-    return in_use.join(room_counts(properties), "property_id", "left").groupBy("property_id", "room_count").agg(
+    return in_use.groupBy("property_id", "room_count").agg(
         F.max("rooms").alias("peak_rooms"),
         F.max_by(F.col("date"), F.struct("rooms", -F.unix_date("date"))).alias("peak_date"),
         over.alias("nights_over"),

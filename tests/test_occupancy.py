@@ -1,4 +1,5 @@
 import datetime as dt
+from collections import Counter
 
 from staywise.operators import occupancy
 
@@ -34,3 +35,15 @@ def test_peak_of_rooms_in_use(spark):
     rooms = spark.createDataFrame([("P1", 1.0), ("P1", None), ("P2", None)], ROOMS)
     got = {tuple(r) for r in occupancy.overbooking_check(stays, rooms).collect()}
     assert got == {("P1", 1.0, 2, dt.date(2025, 1, 2), 2), ("P2", None, 1, dt.date(2025, 1, 1), None)}
+
+
+def test_tasks_grow_with_the_stays(spark, monkeypatch):
+    monkeypatch.setattr(occupancy, "SPANS_PER_TASK", 3)
+    stays = spark.createDataFrame([_stay("P1", 1 + i % 12, 1 + i % 28, 40, 1.0) for i in range(84)], STAYS)
+    checked = occupancy.overbooking_check(stays, spark.createDataFrame([("P1", 2.0)], ROOMS))
+    assert "RepartitionByExpression" in (plan := checked._jdf.queryExecution().optimizedPlan().toString())
+    assert ", 28" in next(line for line in plan.splitlines() if "RepartitionByExpression" in line)
+    nights = Counter(dt.date(2025, 1 + i % 12, 1 + i % 28) + dt.timedelta(n) for i in range(84) for n in range(40))
+    peak = max(nights.values())
+    assert [tuple(r) for r in checked.collect()] == [
+        ("P1", 2.0, peak, min(d for d in nights if nights[d] == peak), sum(n > 2 for n in nights.values()))]
