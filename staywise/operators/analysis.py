@@ -12,6 +12,7 @@ from staywise.operators.enrich import with_fx_rate, with_revenue_zar
 from staywise.operators.quality import property_multiplicity
 from staywise.operators.validation import REASON
 from staywise.sources.sheets import ORDER, extract_order
+from staywise.sources.storage import pin
 
 
 def quarantine_rate_by_file(flagged: DataFrame) -> DataFrame:
@@ -236,7 +237,9 @@ def booking_anomaly_scores(accepted_with_zar: DataFrame, min_group_rows: int = 2
         "nightly_price_zar",
         F.when(F.col("num_nights") > 0, F.col("revenue_zar") / F.col("num_nights")),
     )
+    # Five passes follow, so the bookings are validated once and stored with the columns these need.
     group = ["property_id", "booking_channel"]
+    rows = pin(rows.select("source_file", "sheet_row", "booking_id", *group, *ANOMALY_FEATURES))
 
     def medians(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
         aggs = [F.count(F.lit(1)).alias(f"{prefix}n")]
@@ -250,13 +253,15 @@ def booking_anomaly_scores(accepted_with_zar: DataFrame, min_group_rows: int = 2
               .cast("double").alias(f"{prefix}mad_{f}") for f in ANOMALY_FEATURES]
         )
 
-    with_group = rows.join(medians(rows, group, "g_"), group, "left")
-    with_group = with_group.join(spreads(with_group, group, "g_"), group, "left")
-    overall = medians(rows, [], "a_")
+    # The few statistics of each group are complete before they meet the bookings again.
+    typical = pin(medians(rows, group, "g_"))
+    stats = typical.join(spreads(rows.join(typical, group), group, "g_"), group)
     # The statistics over all bookings are one row, joined on a constant key.
     one = F.lit(0).alias("_all")
-    with_all = with_group.select("*", one).join(F.broadcast(overall.select("*", one)), "_all")
-    with_all = with_all.join(F.broadcast(spreads(with_all, ["_all"], "a_")), "_all")
+    every = rows.select("*", one)
+    overall = pin(medians(every, ["_all"], "a_"))
+    overall = overall.join(spreads(every.join(F.broadcast(overall), "_all"), ["_all"], "a_"), "_all")
+    with_all = every.join(pin(stats), group, "left").join(F.broadcast(pin(overall)), "_all")
 
     use_group = F.col("g_n") >= min_group_rows
     out = with_all.withColumn("stats_level", F.when(use_group, F.lit("property_channel"))
