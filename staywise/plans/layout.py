@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staywise import config
-from staywise.sources.storage import current_version, write_new_version
+from staywise.sources.storage import current_version, pin, write_new_version
 
 PARTITIONED_SCHEMA = T.StructType(
     list(config.MODELLED_SCHEMA.fields) + [T.StructField("check_in_month", T.DateType())]
@@ -23,10 +23,11 @@ def write_partitioned_bookings(modelled: DataFrame, target: str,
     a busy month, or one property's month, is spread over several tasks and
     files instead of one, and every file holds its rows in property order for efficient property filters.
     The new version replaces the whole table for readers; no stale month
-    survives. Returns the version folder.
+    survives. The rows are stored first: finding the ranges samples them, which
+    would otherwise run the whole load a second time. Returns the version folder.
     """
     month = F.trunc(F.col("check_in").cast("date"), "month")
-    rows = modelled.select(*config.MODELLED_COLUMNS).withColumn("check_in_month", month)
+    rows = pin(modelled.select(*config.MODELLED_COLUMNS)).withColumn("check_in_month", month)
     n = range_partitions or modelled.sparkSession.conf.get("spark.sql.shuffle.partitions")
     laid_out = rows.repartitionByRange(int(n), "check_in_month", "property_id", "booking_id").sortWithinPartitions(
         "check_in_month", "property_id"
