@@ -5,12 +5,19 @@ from __future__ import annotations
 import datetime as dt
 import re
 import zipfile
+from functools import lru_cache
 from xml.sax.saxutils import escape
 
 _CONTROL = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f]|_x[0-9A-Fa-f]{4}_")
 
 
+_PLAIN = re.compile(r"[^\x00-\x1f&<>_]*")
+
+
 def _escape_text(text: str) -> str:
+    if _PLAIN.fullmatch(text):
+        return text
+
     def repl(m):
         s = m.group(0)
         return "_x005F" + s if s.startswith("_x") else f"_x{ord(s):04X}_"
@@ -18,6 +25,7 @@ def _escape_text(text: str) -> str:
     return escape(_CONTROL.sub(repl, text)).replace("\r", "&#13;")
 
 
+@lru_cache(maxsize=None)
 def _col(i: int) -> str:
     name = ""
     i += 1
@@ -39,23 +47,23 @@ def write_xlsx(path: str, header: list[str], rows: list[list], date1904: bool =
             ref = f"{_col(c)}{r}"
             if v is None:
                 continue
-            if isinstance(v, bool):
+            if isinstance(v, str) and not (shared_first_column and c == 0):
+                cells.append(f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">'
+                             f'{_escape_text(v)}</t></is></c>')
+            elif isinstance(v, bool):
                 cells.append(f'<c r="{ref}" t="b"><v>{int(v)}</v></c>')
             elif isinstance(v, dt.datetime):
                 serial = (v - epoch).total_seconds() / 86400
                 cells.append(f'<c r="{ref}" s="1"><v>{serial!r}</v></c>')
             elif isinstance(v, (int, float)):
                 cells.append(f'<c r="{ref}"><v>{v!r}</v></c>')
-            elif shared_first_column and c == 0:
+            else:
                 shared.append(v)
                 cells.append(f'<c r="{ref}" t="s"><v>{len(shared) - 1}</v></c>')
-            else:
-                cells.append(f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">'
-                             f'{_escape_text(v)}</t></is></c>')
         lines.append(f'<row r="{r}">{"".join(cells)}</row>')
     main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
     rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as z:
         z.writestr("[Content_Types].xml", (
             '<?xml version="1.0" encoding="UTF-8"?><Types xmlns="http://schemas.openxmlformats.org/'
             'package/2006/content-types"><Default Extension="xml" ContentType="application/xml"/>'
