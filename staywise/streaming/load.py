@@ -151,26 +151,29 @@ class StreamingBookingLoad:
         # Cleaned once, by all task slots even if the batch is a single file; later steps read only the columns they use.
         cleaned = pin(with_extract_order(cleaning.clean_bookings(spread(batch))))
 
-        ids = cleaned.select("booking_id").distinct()
+        repeated = None
         if known_ids is None:
+            # One count per booking id serves all steps that look at ids.
+            ids = pin(cleaned.groupBy("booking_id").agg(F.count(F.lit(1)).alias("id_rows")))
+            repeated = ids.where("id_rows > 1")
             seen = self._seen_ids_in_range(spark, ids).withColumnRenamed("booking_id", "_seen_id")
-            known = pin(ids.join(seen, F.col("booking_id").eqNullSafe(F.col("_seen_id")), "left_semi"))
+            known = pin(ids.select("booking_id").join(seen, F.col("booking_id").eqNullSafe(F.col("_seen_id")), "left_semi"))
         else:
             known = known_ids
+        # Accepted and rejected rows are each judged from the cleaned ones, which costs less than storing all of them again.
         flagged = validation.apply_rules(
-            validation.with_listed_flag(validation.with_duplicate_flag(cleaned, known_ids=known), self.property_ids),
+            validation.with_listed_flag(
+                validation.with_duplicate_flag(cleaned, known_ids=known, repeated_ids=repeated), self.property_ids),
             validation.booking_rules(self.max_nights, self.max_guests),
         )
-        flagged = pin(flagged.select(*[c for c in flagged.columns if not c.startswith(validation.HIT_PREFIX)]))
         modelled = self._write(
             enrich.transform_bookings(validation.accepted_rows(flagged), self.properties, self.fx),
             "modelled", batch_id, attempt,
         )
-        reasons = (
-            flagged.where(F.col(validation.REASON).isNotNull())
-            .groupBy(F.col("landed_at").cast("date").alias("landing_day"), validation.REASON)
-            .agg(F.count(F.lit(1)).alias("quarantined_rows"), F.min(ORDER).alias("first_row"))
-        )
+        rejected = pin(flagged.where(F.col(validation.REASON).isNotNull()).select(*config.QUARANTINE_COLUMNS, ORDER))
+        reasons = rejected.groupBy(
+            F.col(f"{ORDER}.landed_at").cast("date").alias("landing_day"), validation.REASON
+        ).agg(F.count(F.lit(1)).alias("quarantined_rows"), F.min(ORDER).alias("first_row"))
         revenue = modelled.groupBy(
             F.trunc(F.col("check_in").cast("date"), "month").alias("check_in_month")
         ).agg(
@@ -178,17 +181,17 @@ class StreamingBookingLoad:
             F.sum(F.when(is_large(F.col("revenue_zar")), F.col("revenue_zar"))).alias("large_revenue"),
             F.count("booking_id").alias("num_bookings"),
         )
-        one = F.lit(0).alias("_one")
-        counts = flagged.agg(
-            one,
-            F.count(F.lit(1)).alias("raw"),
-            F.count_if(F.col(validation.REASON).isNotNull()).alias("quarantined"),
-        ).join(modelled.agg(one, F.count(F.lit(1)).alias("kept")), "_one").drop("_one")
-
-        self._write(validation.quarantine_rows(flagged), "quarantine", batch_id, attempt)
+        one, rows = F.lit(0).alias("_one"), F.count(F.lit(1))
+        counts = (
+            cleaned.agg(one, rows.alias("raw"))
+            .join(rejected.agg(one, rows.alias("quarantined")), "_one")
+            .join(modelled.agg(one, rows.alias("kept")), "_one").drop("_one")
+        )
+
+        self._write(validation.quarantine_rows(rejected), "quarantine", batch_id, attempt)
         if known_ids is None:
             listed = known.withColumnRenamed("booking_id", "_known_id")
-            new_ids = ids.join(listed, F.col("booking_id").eqNullSafe(F.col("_known_id")), "left_anti")
+            new_ids = ids.select("booking_id").join(listed, F.col("booking_id").eqNullSafe(F.col("_known_id")), "left_anti")
             self._write(new_ids.sortWithinPartitions("booking_id"), "seen_ids", batch_id, attempt)
         self._write(reasons, "reason_counts", batch_id, attempt)
         self._write(revenue, "revenue_by_month", batch_id, attempt)

@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from staywise import config
 from staywise.operators.validation import with_duplicate_flag
+from staywise.sources.storage import pin
+from staywise.streaming import load as load_module
 from staywise.streaming.load import StreamingBookingLoad
 from tests.helpers import booking, counted, tables
 
@@ -65,3 +67,25 @@ def test_ids_known_from_before_are_duplicates(spark):
     known = spark.createDataFrame([("a",), (None,), ("z",)], "booking_id string")
     flagged = with_duplicate_flag(rows, known_ids=known)
     assert {r["sheet_row"]: r["_is_duplicate"] for r in flagged.collect()} == {2: True, 3: False, 4: True, 5: True, 6: False}
+
+
+def test_accepted_rows_are_stored_once_besides_the_outputs(spark, scratch, monkeypatch):
+    stored = []
+
+    def noted(df):
+        table = pin(df)
+        if "revenue" in table.columns:
+            stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(load_module, "pin", noted)
+    day2 = dt.datetime(2025, 1, 2)
+    raw = tables(spark, [booking(2, booking_id="a"), booking(3, booking_id=None), booking(4, booking_id="a"),
+                         booking(5, booking_id=None), booking(6, booking_id="b", revenue="0", landed_at=day2)])
+    load = StreamingBookingLoad(raw.properties, raw.fx, scratch)
+    load.process_batch(raw.bookings, 0)
+    assert stored == [5, 3]
+    assert sorted(r["sheet_row"] for r in load.quarantine(spark).collect()) == [4, 5, 6]
+    assert {tuple(r) for r in load.reason_counts_by_landing_day(spark).collect()} == {
+        (dt.date(2025, 1, 1), config.REASON_DUPLICATE, 2), (day2.date(), config.REASON_REVENUE_NONPOSITIVE, 1)}
+    assert [r["count"] for r in load.dq_summary(spark).collect()] == [5, 2, 3, 2, 1]
