@@ -193,10 +193,11 @@ def distinct_texts(gathered: DataFrame, id_col: str = "doc_id", text_col: str =
     starts = bucket_starts(entries.select("hash", "normal_bytes"))
     text = F.coalesce(F.col(f"row.`{text_col}`"), F.lit(""))
     owned = (
-        entries.select("row", text.alias("text"), "hash", "row_id", "entry_id", "copies",
-                       F.col(f"row.`{id_col}`").cast("long").alias("id"))
-        .withColumn("bucket", _bucket_of(starts)("hash"))
+        entries.select("row", "hash", "row_id", "entry_id", "copies", _bucket_of(starts)("hash").alias("bucket"))
         .repartition("bucket")
+        # Taken from the row only here, so that each text is shuffled once.
+        .select("row", text.alias("text"), "hash", "row_id", "entry_id", "copies",
+                F.col(f"row.`{id_col}`").cast("long").alias("id"))
         .sortWithinPartitions("hash", F.length("text").desc(), F.col("id").asc_nulls_last(), "row_id")
     )
     schema = T.StructType([

@@ -323,13 +323,16 @@ def _joined(pairs: DataFrame, entries: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
+def _needed(entries: DataFrame, ids: DataFrame) -> DataFrame:
+    """``entries`` with one of ``ids``. As these are few, the sets of the others need not be shuffled."""
+    return entries.join(broadcast_if_small(pin(ids.distinct())), "entry_id", "left_semi")
+
+
 def _links(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     """The pairs (a, b) of ``pairs`` that are similar, stored."""
     close = _joined(pairs, entries, "sketch").filter(_may_be_similar("n_a", "x_a", "n_b", "x_b"))
     pairs = pin(close.select("a", "b"))
-    # Few sets are left to compare; the others need not be shuffled.
-    needed = pin(pairs.select(F.explode(F.array("a", "b")).alias("entry_id")).distinct())
-    entries = entries.join(broadcast_if_small(needed), "entry_id", "left_semi")
+    entries = _needed(entries, pairs.select(F.explode(F.array("a", "b")).alias("entry_id")))
     return pin(_joined(pairs, entries, "shingles").filter(_is_similar("x_a", "x_b")).select("a", "b"))
 
 
@@ -425,7 +428,7 @@ def _compared(members: DataFrame, entries: DataFrame, *columns: str) -> DataFram
         "signature", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
         "entry_id", "label", "n_shingles", "block")
     return pin(
-        spread.join(entries.select("entry_id", *columns), "entry_id")
+        spread.join(_needed(entries, placed.select("entry_id")).select("entry_id", *columns), "entry_id")
         .select("signature", "low", "high", "entry_id", "label", "block", "n_shingles", *columns)
         .repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high")
         .mapInArrow(_compare_blocks, "a long, b long").distinct()

@@ -42,3 +42,14 @@ def counted(df):
         return row
 
     return df.sparkSession.createDataFrame(df.rdd.map(count), df.schema), computed
+
+
+def shuffled_bytes(spark, action):
+    """Bytes of the shuffle files that ``action`` adds to a local session."""
+    def files():
+        kept = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
+        return {kept.apply(i).getPath(): kept.apply(i).length() for i in range(kept.size())}
+
+    before = files()
+    action()
+    return sum(size for path, size in files().items() if path not in before and path.endswith(".data"))
